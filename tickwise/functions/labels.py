@@ -30,8 +30,23 @@ def plain_price(price: Column | str) -> Column:
 
 
 def time_label(ts_ms: Column | str) -> Column:
-    """Hour and minute on a 12-hour clock in UTC, such as 12:05 AM or 3:30 PM."""
-    return F.date_format(F.timestamp_millis(_col(ts_ms)), "h:mm a")
+    """Hour and minute on a 12-hour clock in UTC, such as 12:05 AM or 3:30 PM.
+
+    Computed from epoch milliseconds directly, so the session time zone does
+    not matter.
+    """
+    ms = _col(ts_ms)
+    minute_of_day = F.pmod(F.floor(ms / 60_000), F.lit(1440))
+    hour = F.floor(minute_of_day / 60).cast("int")
+    minute = (minute_of_day % 60).cast("int")
+    hour12 = F.pmod(hour + 11, F.lit(12)) + 1
+    return F.concat(hour12.cast("string"), F.lit(":"), F.lpad(minute.cast("string"), 2, "0"),
+                    F.when(hour < 12, F.lit(" AM")).otherwise(F.lit(" PM")))
+
+
+def utc_date(ts_ms: Column | str) -> Column:
+    """The UTC calendar date of epoch milliseconds, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(_col(ts_ms) / 86_400_000).cast("int"))
 
 
 def candle_color(open_: Column | str, close: Column | str) -> Column:

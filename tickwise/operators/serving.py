@@ -104,5 +104,5 @@ def routed(stored: DataFrame, series_defs: DataFrame) -> DataFrame:
     else:
         kinds = series_defs.select("series", "kind").dropDuplicates(["series"])
         with_kind = stored.join(kinds, "series")
-    return with_kind.select("series", F.to_date(F.timestamp_millis("ts")).alias("date"), "tick", "ts", "kind",
+    return with_kind.select("series", labels.utc_date("ts").alias("date"), "tick", "ts", "kind",
                             *DOC_FIELDS)

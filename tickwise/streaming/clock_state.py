@@ -1,0 +1,40 @@
+"""Per-ticker arrival clocks carried across micro-batches.
+
+The state holds, per ticker, the greatest event time seen (``clock_ms``) and
+the greatest offset seen (``max_offset``). A row whose offset is not above
+its ticker's ``max_offset`` was delivered before and is skipped, so
+redelivered copies in later batches are never counted twice; the state is
+one row per ticker rather than one per offset.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickwise.operators.clock import usable_ticks, with_clock
+from tickwise.operators.scan import chunk_width
+
+CLOCK_SCHEMA = "ticker string, clock_ms bigint, max_offset bigint"
+
+
+def advance(batch: DataFrame, prior: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Clock a micro-batch of ticks against the prior state.
+
+    Returns (usable new ticks with ``clock_ms``, state after the batch).
+    """
+    seen = prior.select("ticker", F.col("clock_ms").alias("_prior_clock"),
+                        F.col("max_offset").alias("_prior_offset"))
+    fresh_rows = (batch.join(seen, "ticker", "left")
+                  .where(F.col("_prior_offset").isNull() | (F.col("offset") > F.col("_prior_offset"))))
+    fresh = usable_ticks(fresh_rows).join(seen, "ticker", "left")
+    width = chunk_width(fresh_rows.select("offset"), "offset")
+    clocked = (with_clock(fresh, width)
+               .withColumn("clock_ms", F.greatest("clock_ms", "_prior_clock"))
+               .drop("_prior_clock", "_prior_offset"))
+    batch_state = fresh_rows.groupBy("ticker").agg(
+        F.max(F.when(F.col("price").isNotNull(), F.col("ts_ms"))).alias("clock_ms"),
+        F.max("offset").alias("max_offset"))
+    state = (prior.unionByName(batch_state).groupBy("ticker")
+             .agg(F.max("clock_ms").alias("clock_ms"), F.max("max_offset").alias("max_offset")))
+    return clocked, state
