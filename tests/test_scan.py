@@ -55,8 +55,26 @@ def test_chunked_scan_equals_plain_window(rows, width):
 
 
 def test_chunk_width_from_rows(rows):
-    assert chunk_width(rows, "o", rows_per_chunk=100) >= 1
-    assert chunk_width(rows.limit(0), "o", rows_per_chunk=100) == 1
+    c = chunk_width(rows, "o", rows_per_chunk=100)
+    assert c.chunks == 6 and c.width >= 1
+    assert chunk_width(rows.limit(0), "o", rows_per_chunk=100).chunks == 1
+
+
+@pytest.mark.parametrize("rows_per_chunk", [50, 600, 10_000])
+def test_measured_chunks_equal_plain_window(rows, rows_per_chunk):
+    chunking = chunk_width(rows.where("o > 300"), "o", rows_per_chunk=rows_per_chunk)
+    got = prefix_scan(rows, ["k"], "o", scans(), chunking).select(
+        "k", "o", "v", "run_max", "run_min", "run_sum", "first_v", "prev_v", "prev_max")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, plain(rows).collect()))
+
+
+@pytest.mark.parametrize("width", [5, 10_000])
+def test_copies_are_dropped_inside_the_scan(rows, width):
+    doubled = rows.unionByName(rows.where("o % 3 = 0"))
+    got = prefix_scan(doubled, ["k"], "o", [Scan("run_max", F.col("v"), "max")], width, drop_repeats=True)
+    expected = plain(rows).select("k", "o", "v", "run_max")
+    assert sorted(map(tuple, got.select("k", "o", "v", "run_max").collect())) == \
+        sorted(map(tuple, expected.collect()))
 
 
 def test_clock_is_the_same_whatever_the_chunking(spark, data_dir):

@@ -14,7 +14,7 @@ pane route gives the same numbers as summing ticks directly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.numbers import PRICE_SCALE, mean_of_scaled, scaled_price
@@ -42,17 +42,20 @@ def window_sums(clocked: DataFrame, minutes: int, grace_ms: int = 0, scale: int
 
 
 def moving_average(clocked: DataFrame, minutes: int, grace_ms: int = 0, final_only: bool = True,
-                   scale: int = PRICE_SCALE) -> DataFrame:
+                   scale: int = PRICE_SCALE, stream_time: Column | None = None) -> DataFrame:
     """Mean price per ticker and window end, every tick weighted equally.
 
     With ``final_only`` a window is reported only once the table's event time
     has reached its end (``e <= max(ts_ms)``), as an append-mode stream would.
+    Pass ``stream_time`` (for example ``clock.event_time_high(ticks)``) to read
+    that maximum from a plain scan instead of from the clocked ticks.
     """
     sums = window_sums(clocked, minutes, grace_ms, scale)
     out = sums.select(F.col("ticker").alias("tick"), (F.col("e") * MINUTE_MS).alias("ts"),
                       mean_of_scaled("s", "n", scale).alias("price"))
     if final_only:
-        stream_time = clocked.agg(F.max("ts_ms")).scalar()
+        if stream_time is None:
+            stream_time = clocked.agg(F.max("ts_ms")).scalar()
         out = out.where(F.col("ts") <= stream_time)
     return out
 

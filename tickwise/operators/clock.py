@@ -11,29 +11,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.operators.scan import Scan, chunk_width, prefix_scan
+from tickwise.operators.scan import Chunking, Scan, chunk_width, prefix_scan
 
 DAY_MS = 24 * 60 * 60 * 1000
 MINUTE_MS = 60 * 1000
 
 
 def usable_ticks(ticks: DataFrame) -> DataFrame:
-    """One row per offset, without ticks lacking a price or an event time."""
+    """Ticks with a price and an event time (copies sharing an offset still included)."""
     return (ticks.select("offset", "ticker", "price", "ts_ms")
-            .where(F.col("price").isNotNull() & F.col("ts_ms").isNotNull() & F.col("offset").isNotNull())
-            .dropDuplicates(["offset"]))
+            .where(F.col("price").isNotNull() & F.col("ts_ms").isNotNull() & F.col("offset").isNotNull()))
 
 
-def with_clock(ticks: DataFrame, width: int | None = None) -> DataFrame:
-    """Add ``clock_ms``: the ticker's greatest ``ts_ms`` over offsets up to this one.
+def with_clock(ticks: DataFrame, width: int | Chunking | None = None) -> DataFrame:
+    """One row per offset with ``clock_ms``: the ticker's greatest ``ts_ms`` over offsets up to this one.
 
-    ``ticks`` must already hold one row per offset. ``width`` is the offset span
-    of one scan chunk; by default it is sized from the input.
+    Rows sharing an offset are copies of one tick; the first is kept, inside
+    the same shuffle and window that compute the clock. ``width`` sets the
+    scan chunks; by default they are sized from the input.
     """
     if width is None:
         width = chunk_width(ticks.select("offset"), "offset")
     return prefix_scan(ticks, ["ticker"], "offset",
-                       [Scan("clock_ms", F.col("ts_ms"), "max")], width)
+                       [Scan("clock_ms", F.col("ts_ms"), "max")], width, drop_repeats=True)
 
 
 def clocked_ticks(ticks: DataFrame, width: int | None = None) -> DataFrame:
@@ -43,6 +43,11 @@ def clocked_ticks(ticks: DataFrame, width: int | None = None) -> DataFrame:
     return with_clock(usable_ticks(ticks), width)
 
 
+def event_time_high(ticks: DataFrame):
+    """The greatest event time among usable ticks, as a scalar subquery over a plain scan."""
+    return usable_ticks(ticks).agg(F.max("ts_ms")).scalar()
+
+
 def window_start(ts_ms: str, size_ms: int):
     """Start of the epoch-aligned window of ``size_ms`` holding ``ts_ms``."""
     return F.col(ts_ms) - F.pmod(F.col(ts_ms), F.lit(size_ms))

@@ -42,8 +42,28 @@ class Scan:
     exclusive: bool = False
 
 
-def chunk_width(df: DataFrame, order_col: str, rows_per_chunk: int | None = None) -> int:
-    """Width, in units of ``order_col``, of chunks holding about ``rows_per_chunk`` rows.
+@dataclass(frozen=True)
+class Chunking:
+    """Chunks of ``width`` consecutive order values starting at ``lo``.
+
+    With ``chunks`` set, chunk ids are clamped to ``[0, chunks)``: order
+    values outside the measured range join the first or last chunk, which
+    keeps chunks contiguous. A single chunk needs no carry rows at all.
+    """
+
+    lo: int
+    width: int
+    chunks: int | None = None
+
+    def chunk_of(self, order: Column) -> Column:
+        chunk = F.floor((order - F.lit(self.lo)) / F.lit(self.width)).cast("long")
+        if self.chunks is not None:
+            chunk = F.least(F.greatest(chunk, F.lit(0)), F.lit(self.chunks - 1))
+        return chunk
+
+
+def chunk_width(df: DataFrame, order_col: str, rows_per_chunk: int | None = None) -> Chunking:
+    """Chunks of ``order_col`` holding about ``rows_per_chunk`` rows each.
 
     Runs one small aggregate (min, max, count of one column), so pass a plain
     scan of the input here rather than a shuffled result.
@@ -52,9 +72,9 @@ def chunk_width(df: DataFrame, order_col: str, rows_per_chunk: int | None = None
         rows_per_chunk = int(df.sparkSession.conf.get(ROWS_PER_CHUNK_CONF, str(DEFAULT_ROWS_PER_CHUNK)))
     lo, hi, n = df.agg(F.min(order_col), F.max(order_col), F.count(order_col)).first()
     if not n:
-        return 1
+        return Chunking(0, 1, 1)
     chunks = max(1, math.ceil(n / rows_per_chunk))
-    return max(1, math.ceil((hi - lo + 1) / chunks))
+    return Chunking(lo, max(1, math.ceil((hi - lo + 1) / chunks)), chunks)
 
 
 def _chunk_agg(s: Scan, value: str, order: str) -> Column:
@@ -85,18 +105,30 @@ def _window_agg(how: str, value: str) -> Column:
     raise ValueError(f"unknown scan: {how}")
 
 
-def prefix_scan(df: DataFrame, keys: list[str], order: str, scans: list[Scan], width: int,
-                tiebreak: list[Column] | None = None) -> DataFrame:
+def prefix_scan(df: DataFrame, keys: list[str], order: str, scans: list[Scan], width: int | Chunking,
+                tiebreak: list[Column] | None = None, drop_repeats: bool = False) -> DataFrame:
     """Add one column per ``Scan``, computed over rows of the same ``keys`` ordered by ``order``.
 
     ``order`` must be a non-null integral column; rows tied on it are ordered by
     ``tiebreak`` (they always fall in the same chunk). Inclusive scans cover all
     earlier rows and the row itself; exclusive scans only the earlier rows.
+    ``width`` is a ``Chunking`` or a plain chunk width in order units.
+
+    With ``drop_repeats``, rows repeating an earlier row's ``keys`` and
+    ``order`` are copies: only the first is kept, inside the same window stage
+    rather than with a separate shuffle. Copies do not change a min, max,
+    first or last, so those are the only scans allowed then.
     """
     tiebreak = tiebreak or []
+    chunking = width if isinstance(width, Chunking) else Chunking(0, width)
+    if drop_repeats and any(s.how == "sum" for s in scans):
+        raise ValueError("drop_repeats needs scans that copies cannot change")
     inputs = {f"__in_{s.name}": s.value for s in scans}
-    d = df.withColumn(_CHUNK, F.floor(F.col(order) / F.lit(width)).cast("long"))
+    d = df.withColumn(_CHUNK, chunking.chunk_of(F.col(order)))
     d = d.select("*", *[v.alias(k) for k, v in inputs.items()])
+    if chunking.chunks == 1:
+        ordered = Window.partitionBy(*keys, _CHUNK).orderBy(F.col(order), *tiebreak)
+        return _scan_rows(d, ordered, order, scans, drop_repeats).drop(_CHUNK, *inputs.keys())
 
     # One summary row per (group, chunk), then the summary of all earlier chunks.
     chunk = d.groupBy(*keys, _CHUNK).agg(
@@ -110,11 +142,21 @@ def prefix_scan(df: DataFrame, keys: list[str], order: str, scans: list[Scan], w
 
     rows = d.withColumn(_CARRY, F.lit(False)).unionByName(carry, allowMissingColumns=True)
     ordered = Window.partitionBy(*keys, _CHUNK).orderBy(F.col(_CARRY).desc(), F.col(order), *tiebreak)
+    out = _scan_rows(rows, ordered, order, scans, drop_repeats)
+    return out.where(~F.col(_CARRY)).drop(_CHUNK, _CARRY, *inputs.keys())
+
+
+def _scan_rows(rows: DataFrame, ordered, order: str, scans: list[Scan], drop_repeats: bool) -> DataFrame:
     upto_self = ordered.rowsBetween(Window.unboundedPreceding, 0)
     before_self = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    extra = [F.lag(F.col(order)).over(ordered).alias("__prev_order")] if drop_repeats else []
     out = rows.select(
         "*",
         *[_window_agg(s.how, f"__in_{s.name}").over(before_self if s.exclusive else upto_self).alias(s.name)
           for s in scans],
+        *extra,
     )
-    return out.where(~F.col(_CARRY)).drop(_CHUNK, _CARRY, *inputs.keys())
+    if drop_repeats:
+        out = out.where(F.col("__prev_order").isNull() | (F.col("__prev_order") != F.col(order))) \
+            .drop("__prev_order")
+    return out

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators import averages, candles
-from tickwise.operators.clock import DAY_MS, clocked_ticks
+from tickwise.operators.clock import DAY_MS, clocked_ticks, event_time_high
 from tickwise.sources.tables import read_table
 
 SERIES_CANDLE_MINUTES = {"STATS_1M": 1, "STATS_5M": 5, "STATS_30M": 30, "STATS_60M": 60}
@@ -55,17 +55,20 @@ def candle_changes_1m(spark: SparkSession, root: str) -> DataFrame:
 
 def moving_avg_5m(spark: SparkSession, root: str) -> DataFrame:
     """Final 5-minute moving averages, zero grace."""
-    return averages.moving_average(_clocked(spark, root), 5)
+    ticks = read_table(spark, root, "ticks")
+    return averages.moving_average(clocked_ticks(ticks), 5, stream_time=event_time_high(ticks))
 
 
 def moving_avg_15m(spark: SparkSession, root: str) -> DataFrame:
     """Final 15-minute moving averages, zero grace."""
-    return averages.moving_average(_clocked(spark, root), 15)
+    ticks = read_table(spark, root, "ticks")
+    return averages.moving_average(clocked_ticks(ticks), 15, stream_time=event_time_high(ticks))
 
 
 def moving_avg_30m(spark: SparkSession, root: str) -> DataFrame:
     """Final 30-minute moving averages, zero grace."""
-    return averages.moving_average(_clocked(spark, root), 30)
+    ticks = read_table(spark, root, "ticks")
+    return averages.moving_average(clocked_ticks(ticks), 30, stream_time=event_time_high(ticks))
 
 
 def moving_avg_5m_all_windows(spark: SparkSession, root: str) -> DataFrame:
@@ -78,7 +81,8 @@ def latest_price_from_ticks(spark: SparkSession, root: str) -> DataFrame:
     return candles.latest_close(_clocked(spark, root))
 
 
-def series_from_clocked(clocked: DataFrame, candle_grace_ms: int = DAY_MS, average_grace_ms: int = 0) -> DataFrame:
+def series_from_clocked(clocked: DataFrame, candle_grace_ms: int = DAY_MS, average_grace_ms: int = 0,
+                        stream_time=None) -> DataFrame:
     """The four candle series and three final average series as one long table.
 
     All seven read the same clocked ticks; Spark reuses that shuffle's output
@@ -89,7 +93,7 @@ def series_from_clocked(clocked: DataFrame, candle_grace_ms: int = DAY_MS, avera
         parts.append(candles.candles(clocked, minutes, candle_grace_ms)
                      .withColumn("series", F.lit(series)))
     for series, minutes in SERIES_AVERAGE_MINUTES.items():
-        parts.append(averages.moving_average(clocked, minutes, average_grace_ms)
+        parts.append(averages.moving_average(clocked, minutes, average_grace_ms, stream_time=stream_time)
                      .withColumn("series", F.lit(series)))
     out = parts[0]
     for p in parts[1:]:
@@ -99,4 +103,5 @@ def series_from_clocked(clocked: DataFrame, candle_grace_ms: int = DAY_MS, avera
 
 def all_series(spark: SparkSession, root: str) -> DataFrame:
     """All seven served series computed from ticks, with a series column."""
-    return series_from_clocked(_clocked(spark, root))
+    ticks = read_table(spark, root, "ticks")
+    return series_from_clocked(clocked_ticks(ticks), stream_time=event_time_high(ticks))
