@@ -47,7 +47,7 @@ def rebuild_serving_from_bronze(spark: SparkSession, root: str) -> DataFrame:
     defs = read_table(spark, root, "series_defs")
     ticks = decode.to_ticks(raw)
     clocked = with_clock(ticks, chunk_width(raw.select("offset"), "offset"))
-    rows = series_from_clocked(clocked)
+    rows = series_from_clocked(clocked, stream_time=ticks.agg(F.max("ts_ms")).scalar())
     path = f"{job_folder(spark, 'rebuild_serving_from_bronze', root)}/table"
     write_routed(serving.routed(rows, defs), path)
     return read_routed(spark, path).drop("date", "kind")

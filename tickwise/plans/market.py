@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.operators import averages, candles
+from tickwise.operators import averages, candles, series
 from tickwise.operators.clock import DAY_MS, clocked_ticks, event_time_high
+from tickwise.operators.scan import chunk_width
 from tickwise.sources.tables import read_table
 
-SERIES_CANDLE_MINUTES = {"STATS_1M": 1, "STATS_5M": 5, "STATS_30M": 30, "STATS_60M": 60}
-SERIES_AVERAGE_MINUTES = {"MOVING_5M_AVG": 5, "MOVING_15M_AVG": 15, "MOVING_30M_AVG": 30}
-SERIES_COLUMNS = ["series", "tick", "ts", "low", "high", "open", "close", "intra_avg", "price"]
 
 
 def _clocked(spark: SparkSession, root: str) -> DataFrame:
@@ -50,7 +48,9 @@ def late_tick_drops(spark: SparkSession, root: str) -> DataFrame:
 
 def candle_changes_1m(spark: SparkSession, root: str) -> DataFrame:
     """The 1-minute candle change stream replayed from the tick history."""
-    return candles.candle_changes(_clocked(spark, root), 1)
+    ticks = read_table(spark, root, "ticks")
+    width = chunk_width(ticks.select("offset"), "offset")
+    return candles.candle_changes(clocked_ticks(ticks, width), 1, width=width)
 
 
 def moving_avg_5m(spark: SparkSession, root: str) -> DataFrame:
@@ -83,22 +83,8 @@ def latest_price_from_ticks(spark: SparkSession, root: str) -> DataFrame:
 
 def series_from_clocked(clocked: DataFrame, candle_grace_ms: int = DAY_MS, average_grace_ms: int = 0,
                         stream_time=None) -> DataFrame:
-    """The four candle series and three final average series as one long table.
-
-    All seven read the same clocked ticks; Spark reuses that shuffle's output
-    across the seven branches.
-    """
-    parts = []
-    for series, minutes in SERIES_CANDLE_MINUTES.items():
-        parts.append(candles.candles(clocked, minutes, candle_grace_ms)
-                     .withColumn("series", F.lit(series)))
-    for series, minutes in SERIES_AVERAGE_MINUTES.items():
-        parts.append(averages.moving_average(clocked, minutes, average_grace_ms, stream_time=stream_time)
-                     .withColumn("series", F.lit(series)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out.select(*SERIES_COLUMNS)
+    """The four candle series and three final average series as one long table, in one pass."""
+    return series.all_series(clocked, candle_grace_ms, average_grace_ms, stream_time)
 
 
 def all_series(spark: SparkSession, root: str) -> DataFrame:
