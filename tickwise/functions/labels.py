@@ -15,8 +15,10 @@ def rounded_price(price: Column | str) -> Column:
 
     Casting the double to a decimal goes through its shortest spelling, so
     41250.005 rounds to 41250.01 although its binary value lies just below.
+    Eighteen decimals keep every spelling a price can have without rounding
+    twice; a magnitude beyond 10**20 gives null rather than an error.
     """
-    return F.round(_col(price).cast("decimal(38,10)"), 2)
+    return F.round(_col(price).try_cast("decimal(38,18)"), 2)
 
 
 def grouped_price(price: Column | str) -> Column:

@@ -8,7 +8,7 @@ WITH w AS (
     QUALIFY row_number() OVER (PARTITION BY series, tick, ts ORDER BY seq DESC) = 1 AND doc IS NOT NULL
 ), p AS (
     SELECT tick AS ticker, close AS price,
-           round(CAST(CAST(close AS VARCHAR) AS DECIMAL(38, 10)), 2) AS r
+           round(TRY_CAST(CAST(close AS VARCHAR) AS DECIMAL(38, 18)), 2) AS r
     FROM s
     QUALIFY row_number() OVER (PARTITION BY tick ORDER BY ts DESC) = 1
 )

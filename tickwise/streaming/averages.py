@@ -25,17 +25,19 @@ PENDING_SCHEMA = "ticker string, e bigint, s bigint, n bigint, emitted boolean"
 TIME_SCHEMA = "stream_time bigint"
 
 
-def process_batch(batch: DataFrame, batch_id: int, *, minutes: int, root: str, scale: int = PRICE_SCALE) -> None:
-    spark = batch.sparkSession
-    prior_clock = read_generation(spark, f"{root}/state/clock", batch_id - 1, clock_state.CLOCK_SCHEMA)
+def apply_clocked(clocked: DataFrame, clock: DataFrame, batch_id: int, *, minutes: int, root: str,
+                  scale: int = PRICE_SCALE) -> None:
+    """Advance the pending windows under ``root`` by a micro-batch of already clocked ticks.
+
+    ``clock`` is the per-ticker clock state after the batch; stream time is its
+    greatest clock.
+    """
+    spark = clocked.sparkSession
     prior_pending = read_generation(spark, f"{root}/state/pending", batch_id - 1, PENDING_SCHEMA)
     prior_time = read_generation(spark, f"{root}/state/time", batch_id - 1, TIME_SCHEMA)
-    clocked, clock = clock_state.advance(batch, prior_clock)
-    clock = clock.persist()
     stream_time = (prior_time.unionByName(clock.select(F.col("clock_ms").alias("stream_time")))
                    .agg(F.max("stream_time").alias("stream_time"))).persist()
     now = stream_time.scalar()
-
     delta = window_sums(clocked, minutes, 0, scale).withColumn("emitted", F.lit(None).cast("boolean"))
     both = prior_pending.withColumn("_src", F.lit(0)).unionByName(delta.withColumn("_src", F.lit(1)))
     merged = both.groupBy("ticker", "e").agg(
@@ -60,11 +62,20 @@ def process_batch(batch: DataFrame, batch_id: int, *, minutes: int, root: str, s
                .select("ticker", "e", "s", "n", (F.col("was_emitted") | F.col("emit")).alias("emitted")))
     write_generation(pending, f"{root}/state/pending", batch_id)
     write_generation(stream_time, f"{root}/state/time", batch_id)
-    write_generation(clock, f"{root}/state/clock", batch_id)
-    for df in (merged, stream_time, clock):
+    for df in (merged, stream_time):
         df.unpersist()
 
 
+def process_batch(batch: DataFrame, batch_id: int, *, minutes: int, root: str, scale: int = PRICE_SCALE) -> None:
+    spark = batch.sparkSession
+    prior_clock = read_generation(spark, f"{root}/state/clock", batch_id - 1, clock_state.CLOCK_SCHEMA)
+    clocked, clock = clock_state.advance(batch, prior_clock)
+    clock = clock.persist()
+    apply_clocked(clocked, clock, batch_id, minutes=minutes, root=root, scale=scale)
+    write_generation(clock, f"{root}/state/clock", batch_id)
+    clock.unpersist()
+
+
 def start(ticks: DataFrame, root: str, checkpoint: str, minutes: int, available_now: bool = True,
           scale: int = PRICE_SCALE) -> StreamingQuery:
     """Start emitting final ``minutes`` moving averages from a tick stream under ``root``."""

@@ -65,22 +65,32 @@ def as_changes(merged: DataFrame, scale: int = PRICE_SCALE) -> DataFrame:
                     "low", "high", "open", "close", mean_of_scaled("s", "n", scale).alias("intra_avg")))
 
 
-def process_batch(batch: DataFrame, batch_id: int, *, minutes: int, grace_ms: int, root: str,
-                  scale: int = PRICE_SCALE) -> None:
-    spark = batch.sparkSession
+def apply_clocked(clocked: DataFrame, clock: DataFrame, batch_id: int, *, minutes: int, grace_ms: int,
+                  root: str, scale: int = PRICE_SCALE) -> None:
+    """Advance the open candles under ``root`` by a micro-batch of already clocked ticks.
+
+    ``clock`` is the per-ticker clock state after the batch.
+    """
+    spark = clocked.sparkSession
     size = minutes * MINUTE_MS
-    prior_clock = read_generation(spark, f"{root}/state/clock", batch_id - 1, clock_state.CLOCK_SCHEMA)
     prior_open = read_generation(spark, f"{root}/state/open", batch_id - 1, OPEN_SCHEMA)
-    clocked, clock = clock_state.advance(batch, prior_clock)
-    clock = clock.persist()
     merged = merge(prior_open, batch_aggregates(admitted(clocked, minutes, grace_ms), scale)).persist()
     write_batch(as_changes(merged, scale), f"{root}/changes", batch_id)
     still_open = (merged.join(clock.select("ticker", "clock_ms"), "ticker")
                   .where(F.col("ts") + (size + grace_ms) > F.col("clock_ms"))
                   .select(*[c.split()[0] for c in OPEN_SCHEMA.split(", ")]))
     write_generation(still_open, f"{root}/state/open", batch_id)
-    write_generation(clock, f"{root}/state/clock", batch_id)
     merged.unpersist()
+
+
+def process_batch(batch: DataFrame, batch_id: int, *, minutes: int, grace_ms: int, root: str,
+                  scale: int = PRICE_SCALE) -> None:
+    spark = batch.sparkSession
+    prior_clock = read_generation(spark, f"{root}/state/clock", batch_id - 1, clock_state.CLOCK_SCHEMA)
+    clocked, clock = clock_state.advance(batch, prior_clock)
+    clock = clock.persist()
+    apply_clocked(clocked, clock, batch_id, minutes=minutes, grace_ms=grace_ms, root=root, scale=scale)
+    write_generation(clock, f"{root}/state/clock", batch_id)
     clock.unpersist()
 
 

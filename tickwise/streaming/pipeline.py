@@ -1,10 +1,11 @@
 """The whole continuous job: bronze quotes to the seven served series.
 
 One query reads bronze records. Each micro-batch decodes them once into
-silver ticks (and dead letters), then advances four updating candle tables
-and three final-only moving averages from those ticks, each with its own
-state generations under a folder named after its series. The serving store
-is the set of those folders: per series and key, the latest change.
+silver ticks (and dead letters), clocks the new ticks once against the
+per-ticker clock state, then advances four updating candle tables and three
+final-only moving averages from those clocked ticks, each with its own state
+generations under a folder named after its series. The serving store is the
+set of those folders: per series and key, the latest change.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tickwise.operators import decode
 from tickwise.operators.clock import DAY_MS
 from tickwise.operators.store import DOC_FIELDS
-from tickwise.streaming import averages, candles, silver
-from tickwise.streaming.state import read_batches
+from tickwise.streaming import averages, candles, clock_state, silver
+from tickwise.streaming.state import read_batches, read_generation, write_generation
 
 CANDLE_SERIES = {"STATS_1M": 1, "STATS_5M": 5, "STATS_30M": 30, "STATS_60M": 60}
 AVERAGE_SERIES = {"MOVING_5M_AVG": 5, "MOVING_15M_AVG": 15, "MOVING_30M_AVG": 30}
@@ -31,13 +32,18 @@ def process_batch(batch: DataFrame, batch_id: int, *, root: str, candle_grace_ms
     ticks = read_batches(spark, f"{root}/bronze/silver")
     if ticks is None:
         return
-    fresh = ticks.where(F.col("batch_id") == batch_id).select(*decode.TICK_COLUMNS).persist()
+    fresh = ticks.where(F.col("batch_id") == batch_id).select(*decode.TICK_COLUMNS)
+    prior_clock = read_generation(spark, f"{root}/state/clock", batch_id - 1, clock_state.CLOCK_SCHEMA)
+    clocked, clock = clock_state.advance(fresh, prior_clock)
+    clocked, clock = clocked.persist(), clock.persist()
     for series, minutes in CANDLE_SERIES.items():
-        candles.process_batch(fresh, batch_id, minutes=minutes, grace_ms=candle_grace_ms,
+        candles.apply_clocked(clocked, clock, batch_id, minutes=minutes, grace_ms=candle_grace_ms,
                               root=f"{root}/store/{series}")
     for series, minutes in AVERAGE_SERIES.items():
-        averages.process_batch(fresh, batch_id, minutes=minutes, root=f"{root}/store/{series}")
-    fresh.unpersist()
+        averages.apply_clocked(clocked, clock, batch_id, minutes=minutes, root=f"{root}/store/{series}")
+    write_generation(clock, f"{root}/state/clock", batch_id)
+    clocked.unpersist()
+    clock.unpersist()
 
 
 def start(raw: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
