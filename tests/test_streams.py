@@ -78,11 +78,14 @@ def test_serving_sink_replays_and_resumes(spark, root, scratch):
     writers = write_parts(records, "seq", scratch, 4, "sink_records")
     for w in writers[:2]:
         w()
-    run(sink.start(stream_table(spark, scratch, "sink_records", 1), names, f"{scratch}/s", f"{scratch}/s/ck"))
+    run(sink.start(stream_table(spark, scratch, "sink_records", 1), names, f"{scratch}/s", f"{scratch}/s/ck",
+                   compact_every=2))
     writers[1]()  # a retried batch: the same writes delivered again
     for w in writers[2:]:
         w()
-    run(sink.start(stream_table(spark, scratch, "sink_records", 1), names, f"{scratch}/s", f"{scratch}/s/ck"))
+    run(sink.start(stream_table(spark, scratch, "sink_records", 1), names, f"{scratch}/s", f"{scratch}/s/ck",
+                   compact_every=2))
+    assert sink._latest_snapshot(spark, f"{scratch}/s", 100) == 3
     valid = store.valid_writes(records, defs)
     expected = store.present(valid).select("series", "tick", "ts", *store.DOC_FIELDS)
     assert same_rows(rows(sink.tables(spark, f"{scratch}/s")), rows(expected)) is None

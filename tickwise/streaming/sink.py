@@ -10,7 +10,12 @@ series' table is the last write per key in that series' folder, and the
 change feed is the log's labelled rows.
 
 Only the (series, date) folders a batch touches are read back to label it,
-so a batch costs what it touches, not the whole history.
+so a batch costs what it touches, not the whole history. Every
+``compact_every`` batches the log is folded into a snapshot holding one row
+per key ever written (its last write, tombstones included); later batches
+read the newest snapshot plus the log written after it. A write whose seq is
+not above its key's last applied seq is a copy or an outdated write and
+changes nothing.
 """
 
 from __future__ import annotations
@@ -27,18 +32,74 @@ from tickwise.operators.scan import chunk_width
 from tickwise.streaming.state import path_exists, read_batches, write_batch
 
 MAX_TOUCHED_PARTITIONS = 100_000
+LAST_COLUMNS = ["series", "tick", "ts", "seq", "doc", "written_at"]
 
 
-def _prior_log(spark: SparkSession, log_root: str, touched: list, batch_id: int) -> DataFrame | None:
-    paths = [f"{log_root}/series={s}/date={d}" for s, d in touched]
-    paths = [p for p in paths if path_exists(spark, p)]
+def _latest_snapshot(spark: SparkSession, root: str, before_batch: int) -> int | None:
+    """The newest compacted snapshot taken after a batch below ``before_batch``."""
+    folder = f"{root}/compacted"
+    if not path_exists(spark, folder):
+        return None
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            upto = int(name[len("upto="):])
+            if upto < before_batch:
+                done.append(upto)
+    return max(done) if done else None
+
+
+def _read_parts(spark: SparkSession, base: str, touched: list | None) -> DataFrame | None:
+    if touched is None:
+        return spark.read.parquet(base) if path_exists(spark, base) else None
+    paths = [p for p in (f"{base}/series={s}/date={d}" for s, d in touched) if path_exists(spark, p)]
     if not paths:
         return None
-    return (spark.read.option("basePath", log_root).parquet(*paths)
-            .where(F.col("batch_id") < batch_id))
+    return spark.read.option("basePath", base).parquet(*paths)
+
+
+def last_writes(spark: SparkSession, root: str, before_batch: int, touched: list | None = None) -> DataFrame | None:
+    """Per key, the last write applied by batches below ``before_batch`` (tombstones included).
+
+    Reads the newest snapshot and the log written after it, restricted to the
+    (series, date) folders in ``touched`` when given.
+    """
+    upto = _latest_snapshot(spark, root, before_batch)
+    parts = []
+    if upto is not None:
+        snap = _read_parts(spark, f"{root}/compacted/upto={upto}", touched)
+        if snap is not None:
+            parts.append(snap.select(*LAST_COLUMNS))
+    log_rows = _read_parts(spark, f"{root}/log", touched)
+    if log_rows is not None:
+        recent = log_rows.where(F.col("batch_id") < before_batch)
+        if upto is not None:
+            recent = recent.where(F.col("batch_id") > upto)
+        parts.append(recent.select(*LAST_COLUMNS))
+    if not parts:
+        return None
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return (rows.groupBy(*store.KEY)
+            .agg(F.max_by(F.struct("seq", "doc", "written_at"), "seq").alias("_l"))
+            .select(*store.KEY, "_l.*"))
+
+
+def compact(spark: SparkSession, root: str, upto_batch: int) -> None:
+    """Fold the log up to ``upto_batch`` into a snapshot of each key's last write."""
+    last = last_writes(spark, root, upto_batch + 1)
+    if last is None:
+        return
+    (last.withColumn("date", utc_date("ts").cast("string"))
+     .write.mode("overwrite").partitionBy("series", "date")
+     .parquet(f"{root}/compacted/upto={upto_batch}"))
 
 
-def process_batch(batch: DataFrame, batch_id: int, *, root: str, series: list[str]) -> None:
+def process_batch(batch: DataFrame, batch_id: int, *, root: str, series: list[str],
+                  compact_every: int | None = None) -> None:
     spark = batch.sparkSession
     log_root = f"{root}/log"
     known = F.col("series").isin(series) if series else F.lit(False)
@@ -52,20 +113,15 @@ def process_batch(batch: DataFrame, batch_id: int, *, root: str, series: list[st
             .withColumn("date", utc_date("ts").cast("string")))
     touched = [(r.series, r.date) for r in
                good.select("series", "date").distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()]
-    if len(touched) > MAX_TOUCHED_PARTITIONS:
-        prior = read_batches(spark, log_root)
-        prior = prior.where(F.col("batch_id") < batch_id) if prior is not None else None
-    else:
-        prior = _prior_log(spark, log_root, touched, batch_id)
-
-    if prior is not None:
-        fresh = good.join(prior.select("seq"), "seq", "left_anti")
-        last = (prior.groupBy(*store.KEY)
-                .agg(F.max_by(F.struct("seq", "doc", "written_at", "batch_id"), "seq").alias("_l"))
-                .select(*store.KEY, "_l.*")
-                .withColumn("date", utc_date("ts").cast("string"))
-                .withColumn("_carry", F.lit(True)))
-        rows = fresh.withColumn("_carry", F.lit(False)).unionByName(last, allowMissingColumns=True)
+    last = last_writes(spark, root, batch_id, None if len(touched) > MAX_TOUCHED_PARTITIONS else touched)
+    if last is not None:
+        seen = last.select(*store.KEY, F.col("seq").alias("_last_seq"))
+        fresh = (good.join(seen, store.KEY, "left")
+                 .where(F.col("_last_seq").isNull() | (F.col("seq") > F.col("_last_seq")))
+                 .drop("_last_seq"))
+        carry = (last.withColumn("date", utc_date("ts").cast("string"))
+                 .withColumn("_carry", F.lit(True)))
+        rows = fresh.withColumn("_carry", F.lit(False)).unionByName(carry, allowMissingColumns=True)
     else:
         rows = good.withColumn("_carry", F.lit(False))
     width = chunk_width(rows.select("seq"), "seq")
@@ -73,13 +129,15 @@ def process_batch(batch: DataFrame, batch_id: int, *, root: str, series: list[st
                 .select("seq", "series", "tick", "ts", "date", "op", "doc", "written_at"))
     write_batch(labelled, log_root, batch_id, partition_by=["series", "date"])
     checked.unpersist()
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        compact(spark, root, batch_id)
 
 
 def start(records: DataFrame, series: list[str], root: str, checkpoint: str,
-          available_now: bool = True) -> StreamingQuery:
+          available_now: bool = True, compact_every: int | None = 100) -> StreamingQuery:
     """Start applying a stream of keyed writes to the serving store under ``root``."""
     writer = (records.writeStream
-              .foreachBatch(partial(process_batch, root=root, series=series))
+              .foreachBatch(partial(process_batch, root=root, series=series, compact_every=compact_every))
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -100,14 +158,14 @@ def feed(spark: SparkSession, root: str) -> DataFrame:
 
 def tables(spark: SparkSession, root: str, series: str | None = None) -> DataFrame:
     """The stored rows (all series, or one by name): last write per key, tombstoned keys absent."""
-    lg = log(spark, root)
-    if lg is None:
+    last = last_writes(spark, root, 2 ** 62)
+    if last is None:
         return spark.createDataFrame([], "series string, tick string, ts bigint, low double, high double, "
                                          "open double, close double, intra_avg double, price double")
     if series is not None:
-        lg = lg.where(F.col("series") == series)
-    return (store.present(lg.select("seq", "series", "tick", "ts", "doc"))
-            .select("series", "tick", "ts", *store.DOC_FIELDS))
+        last = last.where(F.col("series") == series)
+    return (last.where(F.col("doc").isNotNull())
+            .select("series", "tick", "ts", *store.doc_columns()))
 
 
 def dead_letters(spark: SparkSession, root: str) -> DataFrame | None:
