@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickwise.operators import averages, candles, series
 from tickwise.operators.clock import DAY_MS, clocked_ticks, event_time_high

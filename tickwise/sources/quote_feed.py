@@ -13,10 +13,12 @@ Registered as the Python data source ``quote_feed``. Options:
 
 A feed counts as enabled unless ``enabled`` is false. Feeds registered twice
 for the same (ticker, venue) are polled once, under the smaller ``feed_id``.
-URLs are trimmed, with scheme and host lower-cased. Each fetch lands one bronze row: the body
-unparsed (null when the endpoint could not be reached), the feed's ticker,
-and an arrival sequence number ``offset = round * 2**40 + feed_id`` that rises
-with the poll round.
+URLs are trimmed, with scheme and host lower-cased. Each fetch lands one
+bronze row: the body unparsed (null when the endpoint could not be reached),
+the feed's ticker, and an arrival sequence number
+``offset = round * 2**24 + rank`` that rises with the poll round, where
+``rank`` is the feed's position among all polled feeds by ``feed_id`` (at
+most 2**24 feeds).
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 BRONZE_SCHEMA = "offset bigint, feed_id bigint, ticker string, value string, received_at timestamp"
-ROUND_SHIFT = 2 ** 40
+ROUND_SHIFT = 2 ** 24
 DEFAULT_POLL_MS = 1000
 
 
@@ -51,8 +53,8 @@ def normalize_url(url: str | None) -> str:
                                     parts.fragment))
 
 
-def _feeds_of_bucket(path: str, bucket: int, buckets: int) -> list[tuple[int, str, str, int]]:
-    """(feed_id, ticker, url, poll_ms) of the enabled feeds this task polls."""
+def _feeds_of_bucket(path: str, bucket: int, buckets: int) -> list[tuple[int, int, str, str, int]]:
+    """(rank, feed_id, ticker, url, poll_ms) of the enabled feeds this task polls."""
     import pyarrow.compute as pc
     import pyarrow.parquet as pq
 
@@ -64,7 +66,10 @@ def _feeds_of_bucket(path: str, bucket: int, buckets: int) -> list[tuple[int, st
         key = (ticker, venue)
         if key not in chosen or feed_id < chosen[key][0]:
             chosen[key] = (feed_id, ticker, normalize_url(url), poll_ms or DEFAULT_POLL_MS)
-    return sorted(f for f in chosen.values() if f[0] % buckets == bucket)
+    ranked = sorted(chosen.values())
+    if len(ranked) > ROUND_SHIFT:
+        raise ValueError(f"at most {ROUND_SHIFT} feeds can be polled")
+    return [(rank, *f) for rank, f in enumerate(ranked) if f[0] % buckets == bucket]
 
 
 def _fetch(url: str, timeout_s: float) -> str | None:
@@ -83,12 +88,12 @@ def _poll(options: dict, partition: PollPartition):
     timeout_s = float(options.get("timeout_s", 5))
     feeds = _feeds_of_bucket(options["feeds"], partition.bucket, buckets)
     for rnd in range(partition.first_round, partition.last_round):
-        for feed_id, ticker, url, poll_ms in feeds:
+        for rank, feed_id, ticker, url, poll_ms in feeds:
             every = max(1, poll_ms // interval)
             if rnd % every:
                 continue
             body = _fetch(url, timeout_s)
-            yield (rnd * ROUND_SHIFT + feed_id, feed_id, ticker, body, dt.datetime.now(dt.timezone.utc))
+            yield (rnd * ROUND_SHIFT + rank, feed_id, ticker, body, dt.datetime.now(dt.timezone.utc))
 
 
 class QuoteFeedBatchReader(DataSourceReader):
