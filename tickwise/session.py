@@ -4,23 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Settings every tickwise job relies on: UTC times and adaptive execution
-# (partition coalescing and skew-join splitting for the hot tickers).
+# Settings the jobs are designed around: adaptive execution (partition
+# coalescing and skew-join splitting for hot tickers) and UTC as the session
+# zone for anything a user formats. The jobs' own time handling does not
+# depend on the session zone.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+}
+
+# Settings to give a new cluster session (they cannot change on a running one):
+# RocksDB keeps streaming state off the JVM heap.
+CLUSTER_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings tickwise needs to an existing session."""
+    """Apply the runtime settings tickwise is designed around to an existing session."""
     for key, value in SESSION_DEFAULTS.items():
-        if key == "spark.sql.streaming.stateStore.providerClass":
-            continue  # fixed per checkpoint; left to the cluster's choice
         spark.conf.set(key, value)
     return spark
 

@@ -1,4 +1,9 @@
-"""Publish the silver tick stream as keyed JSON records."""
+"""Publish derived streams as keyed JSON records.
+
+A record is a key column and a JSON object of chosen fields, with nulls
+written as JSON null so every record carries the same fields. Ticks are
+keyed by ticker; candle and average changes by tick.
+"""
 
 from __future__ import annotations
 
@@ -13,11 +18,18 @@ from tickwise.streaming.state import read_batches, read_generation, write_batch,
 SEEN_SCHEMA = "ticker string, max_offset bigint"
 
 
+TICK_FIELDS = ["ticker", "price", "ts_ms"]
+
+
+def to_records(df: DataFrame, key: str, fields: list[str], keep: list[str] | None = None) -> DataFrame:
+    """``keep`` columns, ``key`` as the record key and ``fields`` as a JSON object ``value``."""
+    value = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    return df.select(*(keep or []), F.col(key).alias("key"), value.alias("value"))
+
+
 def keyed_json(ticks: DataFrame) -> DataFrame:
-    """offset, key = ticker, value = {"ticker", "price", "ts_ms"} as JSON, nulls written as null."""
-    value = F.to_json(F.struct("ticker", "price", "ts_ms"), {"ignoreNullFields": "false"})
-    return ticks.where(F.col("ts_ms").isNotNull()).select("offset", F.col("ticker").alias("key"),
-                                                          value.alias("value"))
+    """Ticks with an event time as records: offset, key = ticker, value = {ticker, price, ts_ms}."""
+    return to_records(ticks.where(F.col("ts_ms").isNotNull()), "ticker", TICK_FIELDS, keep=["offset"])
 
 
 def process_batch(batch: DataFrame, batch_id: int, *, root: str) -> None:
