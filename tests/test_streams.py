@@ -13,7 +13,7 @@ from tickwise.operators.averages import moving_average
 from tickwise.operators.clock import clocked_ticks
 from tickwise.sources.tables import read_table, stream_table
 from tickwise.streaming import averages, candles, price, silver, sink
-from tickwise.streaming.state import read_batches
+from tickwise.streaming.state import latest_snapshot, read_batches
 
 
 def write_parts(df, order_col, folder, parts, name):
@@ -53,13 +53,14 @@ def test_candles_and_averages_resume_across_batches(spark, root, scratch):
         w()
     for minutes in (1, 60):
         run(candles.start(stream_table(spark, scratch, "ticks", 1), f"{scratch}/c{minutes}",
-                          f"{scratch}/c{minutes}/ck", minutes))
+                          f"{scratch}/c{minutes}/ck", minutes, compact_every=2))
     run(averages.start(stream_table(spark, scratch, "ticks", 1), f"{scratch}/a5", f"{scratch}/a5/ck", 5))
     for w in writers[3:]:
         w()
     for minutes in (1, 60):
         run(candles.start(stream_table(spark, scratch, "ticks", 1), f"{scratch}/c{minutes}",
-                          f"{scratch}/c{minutes}/ck", minutes))
+                          f"{scratch}/c{minutes}/ck", minutes, compact_every=2))
+        assert latest_snapshot(spark, f"{scratch}/c{minutes}/compacted", 100) == 3
         got = candles.stored(spark, f"{scratch}/c{minutes}")
         assert read_batches(spark, f"{scratch}/c{minutes}/changes").select("batch_id").distinct().count() == 5
         expected = batch_candles.candles(clocked_ticks(ticks), minutes)
@@ -85,7 +86,7 @@ def test_serving_sink_replays_and_resumes(spark, root, scratch):
         w()
     run(sink.start(stream_table(spark, scratch, "sink_records", 1), names, f"{scratch}/s", f"{scratch}/s/ck",
                    compact_every=2))
-    assert sink._latest_snapshot(spark, f"{scratch}/s", 100) == 3
+    assert latest_snapshot(spark, f"{scratch}/s/compacted", 100) == 3
     valid = store.valid_writes(records, defs)
     expected = store.present(valid).select("series", "tick", "ts", *store.DOC_FIELDS)
     assert same_rows(rows(sink.tables(spark, f"{scratch}/s")), rows(expected)) is None

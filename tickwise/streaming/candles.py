@@ -5,7 +5,9 @@ admitted ticks per (ticker, window), merges them into the open candles (those
 whose window end plus grace is still ahead of the ticker's clock), writes the
 updated candles as that batch's changes, and keeps the still-open candles as
 the next state generation. A closed window can never admit another tick, so
-evicting it loses nothing. The stored table is the latest change per key.
+evicting it loses nothing. The stored table is the latest change per key;
+every ``compact_every`` batches the changes are folded into a snapshot of
+that table, so reading it costs the snapshot plus the changes since.
 """
 
 from __future__ import annotations
@@ -20,7 +22,8 @@ from tickwise.functions.numbers import PRICE_SCALE, mean_of_scaled, scaled_price
 from tickwise.operators.candles import CANDLE_COLUMNS, admitted
 from tickwise.operators.clock import DAY_MS, MINUTE_MS
 from tickwise.streaming import clock_state
-from tickwise.streaming.state import read_batches, read_generation, write_batch, write_generation
+from tickwise.streaming.state import (latest_snapshot, read_batches, read_generation, write_batch,
+                                      write_generation)
 
 OPEN_SCHEMA = ("ticker string, ts bigint, low double, high double, open_offset bigint, open double, "
                "close_offset bigint, close double, s bigint, n bigint")
@@ -84,7 +87,7 @@ def apply_clocked(clocked: DataFrame, clock: DataFrame, batch_id: int, *, minute
 
 
 def process_batch(batch: DataFrame, batch_id: int, *, minutes: int, grace_ms: int, root: str,
-                  scale: int = PRICE_SCALE) -> None:
+                  scale: int = PRICE_SCALE, compact_every: int | None = None) -> None:
     spark = batch.sparkSession
     prior_clock = read_generation(spark, f"{root}/state/clock", batch_id - 1, clock_state.CLOCK_SCHEMA)
     clocked, clock = clock_state.advance(batch, prior_clock)
@@ -92,13 +95,16 @@ def process_batch(batch: DataFrame, batch_id: int, *, minutes: int, grace_ms: in
     apply_clocked(clocked, clock, batch_id, minutes=minutes, grace_ms=grace_ms, root=root, scale=scale)
     write_generation(clock, f"{root}/state/clock", batch_id)
     clock.unpersist()
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        compact(spark, root, batch_id)
 
 
 def start(ticks: DataFrame, root: str, checkpoint: str, minutes: int, grace_ms: int = DAY_MS,
-          available_now: bool = True, scale: int = PRICE_SCALE) -> StreamingQuery:
+          available_now: bool = True, scale: int = PRICE_SCALE, compact_every: int | None = 100) -> StreamingQuery:
     """Start maintaining ``minutes`` candles from a tick stream under ``root``."""
     writer = (ticks.select("offset", "ticker", "price", "ts_ms").writeStream
-              .foreachBatch(partial(process_batch, minutes=minutes, grace_ms=grace_ms, root=root, scale=scale))
+              .foreachBatch(partial(process_batch, minutes=minutes, grace_ms=grace_ms, root=root, scale=scale,
+                                    compact_every=compact_every))
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -110,12 +116,40 @@ def changes(spark: SparkSession, root: str) -> DataFrame | None:
     return read_batches(spark, f"{root}/changes")
 
 
+STORED_SCHEMA = ("tick string, ts bigint, low double, high double, open double, close double, "
+                 "intra_avg double")
+
+
+def _latest(spark: SparkSession, root: str, before_batch: int) -> DataFrame | None:
+    """Per key, the latest candle written by batches below ``before_batch``, with that batch id."""
+    upto = latest_snapshot(spark, f"{root}/compacted", before_batch)
+    parts = []
+    if upto is not None:
+        parts.append(spark.read.parquet(f"{root}/compacted/upto={upto}"))
+    ch = changes(spark, root)
+    if ch is not None:
+        recent = ch.where(F.col("batch_id") < before_batch)
+        if upto is not None:
+            recent = recent.where(F.col("batch_id") > upto)
+        parts.append(recent.select("tick", "ts", *CANDLE_COLUMNS[2:], "batch_id"))
+    if not parts:
+        return None
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    latest = rows.groupBy("tick", "ts").agg(
+        F.max_by(F.struct(*CANDLE_COLUMNS[2:], "batch_id"), "batch_id").alias("_c"))
+    return latest.select("tick", "ts", "_c.*")
+
+
+def compact(spark: SparkSession, root: str, upto_batch: int) -> None:
+    """Fold the changes of batches up to ``upto_batch`` into a snapshot of the candle table."""
+    latest = _latest(spark, root, upto_batch + 1)
+    if latest is not None:
+        latest.write.mode("overwrite").parquet(f"{root}/compacted/upto={upto_batch}")
+
+
 def stored(spark: SparkSession, root: str) -> DataFrame:
     """The candle table: per key, the latest change."""
-    ch = changes(spark, root)
-    if ch is None:
-        return spark.createDataFrame([], "tick string, ts bigint, low double, high double, open double, "
-                                         "close double, intra_avg double")
-    latest = ch.groupBy("tick", "ts").agg(
-        F.max_by(F.struct("low", "high", "open", "close", "intra_avg"), "batch_id").alias("_c"))
-    return latest.select("tick", "ts", *[F.col(f"_c.{c}").alias(c) for c in CANDLE_COLUMNS[2:]])
+    latest = _latest(spark, root, 2 ** 62)
+    if latest is None:
+        return spark.createDataFrame([], STORED_SCHEMA)
+    return latest.select("tick", "ts", *CANDLE_COLUMNS[2:])

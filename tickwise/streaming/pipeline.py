@@ -26,7 +26,8 @@ CANDLE_SERIES = {"STATS_1M": 1, "STATS_5M": 5, "STATS_30M": 30, "STATS_60M": 60}
 AVERAGE_SERIES = {"MOVING_5M_AVG": 5, "MOVING_15M_AVG": 15, "MOVING_30M_AVG": 30}
 
 
-def process_batch(batch: DataFrame, batch_id: int, *, root: str, candle_grace_ms: int = DAY_MS) -> None:
+def process_batch(batch: DataFrame, batch_id: int, *, root: str, candle_grace_ms: int = DAY_MS,
+                  compact_every: int | None = None) -> None:
     silver.process_batch(batch, batch_id, root=f"{root}/bronze")
     spark = batch.sparkSession
     ticks = read_batches(spark, f"{root}/bronze/silver")
@@ -44,12 +45,16 @@ def process_batch(batch: DataFrame, batch_id: int, *, root: str, candle_grace_ms
     write_generation(clock, f"{root}/state/clock", batch_id)
     clocked.unpersist()
     clock.unpersist()
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        for series in CANDLE_SERIES:
+            candles.compact(spark, f"{root}/store/{series}", batch_id)
 
 
-def start(raw: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start(raw: DataFrame, root: str, checkpoint: str, available_now: bool = True,
+          compact_every: int | None = 100) -> StreamingQuery:
     """Start the continuous job over a bronze stream, keeping everything under ``root``."""
     writer = (decode.classify(raw).writeStream
-              .foreachBatch(partial(process_batch, root=root))
+              .foreachBatch(partial(process_batch, root=root, compact_every=compact_every))
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -29,30 +29,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tickwise.functions.labels import utc_date
 from tickwise.operators import store
 from tickwise.operators.scan import chunk_width
-from tickwise.streaming.state import path_exists, read_batches, write_batch
+from tickwise.streaming.state import latest_snapshot, path_exists, read_batches, write_batch
 
 MAX_TOUCHED_PARTITIONS = 100_000
 LAST_COLUMNS = ["series", "tick", "ts", "seq", "doc", "written_at"]
 
 
-def _latest_snapshot(spark: SparkSession, root: str, before_batch: int) -> int | None:
-    """The newest compacted snapshot taken after a batch below ``before_batch``."""
-    folder = f"{root}/compacted"
-    if not path_exists(spark, folder):
-        return None
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            upto = int(name[len("upto="):])
-            if upto < before_batch:
-                done.append(upto)
-    return max(done) if done else None
-
-
 def _read_parts(spark: SparkSession, base: str, touched: list | None) -> DataFrame | None:
     if touched is None:
         return spark.read.parquet(base) if path_exists(spark, base) else None
@@ -68,7 +50,7 @@ def last_writes(spark: SparkSession, root: str, before_batch: int, touched: list
     Reads the newest snapshot and the log written after it, restricted to the
     (series, date) folders in ``touched`` when given.
     """
-    upto = _latest_snapshot(spark, root, before_batch)
+    upto = latest_snapshot(spark, f"{root}/compacted", before_batch)
     parts = []
     if upto is not None:
         snap = _read_parts(spark, f"{root}/compacted/upto={upto}", touched)

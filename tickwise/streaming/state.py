@@ -47,3 +47,20 @@ def read_batches(spark: SparkSession, root: str, schema: StructType | str | None
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(root)
+
+
+def latest_snapshot(spark: SparkSession, folder: str, before_batch: int) -> int | None:
+    """The newest finished snapshot ``folder/upto=N`` with ``N < before_batch``, or None."""
+    if not path_exists(spark, folder):
+        return None
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            upto = int(name[len("upto="):])
+            if upto < before_batch:
+                done.append(upto)
+    return max(done) if done else None
