@@ -87,3 +87,15 @@ def test_clock_is_the_same_whatever_the_chunking(spark, data_dir):
     one = clocked_ticks(ticks, width=10**18).select("offset", "clock_ms")
     many = clocked_ticks(ticks, width=10**9).select("offset", "clock_ms")
     assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+
+
+def test_fixed_chunk_width_setting(spark, rows):
+    spark.conf.set("tickwise.scan.chunkWidth", "40")
+    try:
+        chunking = chunk_width(rows, "o")
+        assert chunking.width == 40 and chunking.chunks is None
+        got = prefix_scan(rows, ["k"], "o", scans(), chunking).select(
+            "k", "o", "v", "run_max", "run_min", "run_sum", "first_v", "prev_v", "prev_max")
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, plain(rows).collect()))
+    finally:
+        spark.conf.unset("tickwise.scan.chunkWidth")

@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 
 ROWS_PER_CHUNK_CONF = "tickwise.scan.rowsPerChunk"
 DEFAULT_ROWS_PER_CHUNK = 4_000_000
+# A fixed chunk width in order units (for example offsets per hour of arrivals);
+# when set, chunks are not measured, which saves a pass over the order column.
+CHUNK_WIDTH_CONF = "tickwise.scan.chunkWidth"
 
 _CHUNK = "__chunk"
 _CARRY = "__is_carry"
@@ -66,8 +69,13 @@ def chunk_width(df: DataFrame, order_col: str, rows_per_chunk: int | None = None
     """Chunks of ``order_col`` holding about ``rows_per_chunk`` rows each.
 
     Runs one small aggregate (min, max, count of one column), so pass a plain
-    scan of the input here rather than a shuffled result.
+    scan of the input here rather than a shuffled result. With
+    ``tickwise.scan.chunkWidth`` set, that width is used instead and nothing
+    is measured.
     """
+    fixed = df.sparkSession.conf.get(CHUNK_WIDTH_CONF, None)
+    if fixed and rows_per_chunk is None:
+        return Chunking(0, max(1, int(fixed)))
     if rows_per_chunk is None:
         rows_per_chunk = int(df.sparkSession.conf.get(ROWS_PER_CHUNK_CONF, str(DEFAULT_ROWS_PER_CHUNK)))
     lo, hi, n = df.agg(F.min(order_col), F.max(order_col), F.count(order_col)).first()
