@@ -78,3 +78,24 @@ def test_panes_equal_direct_expansion(spark, clocked):
     d = {r.e: r.p for r in direct.collect()}
     p = {r.ts: r.price for r in panes.collect()}
     assert d == pytest.approx(p)
+
+
+def test_absurd_prices_fall_back_to_a_plain_mean(spark, scratch):
+    from tickwise.operators.series import all_series
+    from tickwise.streaming import candles as stream_candles
+
+    # Made-up dirty ticks: prices too large to scale into a long must not fail the job.
+    rows = [(0, "X", 1.0, BASE), (1, "X", 1e300, BASE + 1000), (2, "X", 3.0, BASE + 2000),
+            (3, "Y", 2.5, BASE), (4, "Y", 1e17, BASE + 500)]
+    ticks = spark.createDataFrame(rows, "offset long, ticker string, price double, ts_ms long")
+    clocked = clocked_ticks(ticks, width=2)
+    got = {r.tick: r.intra_avg for r in candles.candles(clocked, 1).collect()}
+    assert got == {"X": (1.0 + 1e300 + 3.0) / 3, "Y": (2.5 + 1e17) / 2}
+    changes = {r.seq: r.intra_avg for r in candles.candle_changes(clocked, 1, width=2).collect()}
+    assert changes[0] == 1.0 and changes[1] == (1.0 + 1e300) / 2
+    avg = {(r.tick, r.ts): r.price for r in averages.moving_average_all_windows(clocked, 5).collect()}
+    assert avg[("Y", BASE + 60000)] == (2.5 + 1e17) / 2
+    fanned = {(r.series, r.tick, r.ts): (r.intra_avg, r.price) for r in all_series(clocked).collect()}
+    assert fanned[("STATS_1M", "X", BASE)][0] == (1.0 + 1e300 + 3.0) / 3
+    stream_candles.process_batch(ticks, 0, minutes=1, grace_ms=86400000, root=f"{scratch}/c")
+    assert {r.tick: r.intra_avg for r in stream_candles.stored(spark, f"{scratch}/c").collect()} == got

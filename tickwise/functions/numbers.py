@@ -18,13 +18,44 @@ def _col(c: Column | str) -> Column:
 
 
 def scaled_price(price: Column | str, scale: int = PRICE_SCALE) -> Column:
-    """The price as an integer count of 10**-scale units."""
-    return F.round(_col(price) * (10 ** scale)).cast("long")
+    """The price as an integer count of 10**-scale units; null if it does not fit a long."""
+    return F.round(_col(price) * (10 ** scale)).try_cast("long")
 
 
-def mean_of_scaled(total: Column | str, count: Column | str, scale: int = PRICE_SCALE) -> Column:
-    """Mean price from an exact scaled sum and a count: one rounding, at the end."""
-    return _col(total).cast("double") / (_col(count) * (10 ** scale)).cast("double")
+# Mean parts, carried through every level of aggregation:
+#   s  exact sum of scaled prices (null once it overflows)
+#   k  ticks whose scaled price fits a long
+#   n  ticks
+#   d  plain double sum of prices, the fallback for groups that cannot be exact
+MEAN_PARTS = ["s", "k", "n", "d"]
+
+
+def price_sums(price: Column | str = "price", scale: int = PRICE_SCALE) -> list[Column]:
+    """Aggregates of raw prices into the mean parts."""
+    scaled = scaled_price(price, scale)
+    return [F.try_sum(scaled).alias("s"), F.count(scaled).alias("k"),
+            F.count(F.lit(1)).alias("n"), F.sum(_col(price)).alias("d")]
+
+
+def combined_sums() -> list[Column]:
+    """Aggregates that combine mean parts of several groups.
+
+    A part whose exact sum already overflowed makes the combined sum null too.
+    """
+    overflowed = F.max(F.col("s").isNull() & (F.col("n") > 0))
+    return [F.when(overflowed, None).otherwise(F.try_sum("s")).alias("s"), F.sum("k").alias("k"),
+            F.sum("n").alias("n"), F.sum("d").alias("d")]
+
+
+def mean_price(scale: int = PRICE_SCALE, s: str = "s", k: str = "k", n: str = "n", d: str = "d") -> Column:
+    """Mean price from its parts: exact (one rounding, at the end) whenever every price scaled.
+
+    An absurd price that cannot be scaled, or a sum that overflows, makes that
+    group fall back to the plain double mean instead of failing the job.
+    """
+    exact = F.col(s).isNotNull() & (F.col(k) == F.col(n))
+    return (F.when(exact, F.col(s).cast("double") / (F.col(n) * (10 ** scale)).cast("double"))
+            .otherwise(F.col(d) / F.col(n)))
 
 
 # A JSON string counts as a price when it spells a plain decimal number.

@@ -17,28 +17,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions.numbers import PRICE_SCALE, mean_of_scaled, scaled_price
+from tickwise.functions.numbers import MEAN_PARTS, PRICE_SCALE, combined_sums, mean_price, price_sums
 from tickwise.operators.clock import DAY_MS, MINUTE_MS
 
 AVERAGE_COLUMNS = ["tick", "ts", "price"]
 
 
 def window_sums(clocked: DataFrame, minutes: int, grace_ms: int = 0, scale: int = PRICE_SCALE) -> DataFrame:
-    """Per (ticker, window end in minutes): exact scaled sum and count of counted ticks."""
+    """Per (ticker, window end in minutes): the mean parts of the counted ticks."""
     minute = F.floor(F.col("ts_ms") / MINUTE_MS).cast("long")
     # first whole minute e with e * 60000 + grace > clock
     first_open = F.floor((F.col("clock_ms") - grace_ms) / MINUTE_MS).cast("long") + 1
     panes = (clocked
              .select("ticker", minute.alias("m"), "price", "clock_ms")
-             .select("ticker", "m", F.greatest(F.col("m") + 1, first_open).alias("f"),
-                     scaled_price("price", scale).alias("s"))
+             .select("ticker", "m", F.greatest(F.col("m") + 1, first_open).alias("f"), "price")
              .where(F.col("f") <= F.col("m") + minutes)
              .groupBy("ticker", "m", "f")
-             .agg(F.sum("s").alias("s"), F.count(F.lit(1)).alias("n")))
+             .agg(*price_sums("price", scale)))
     return (panes
-            .select("ticker", F.explode(F.sequence("f", F.col("m") + minutes)).alias("e"), "s", "n")
+            .select("ticker", F.explode(F.sequence("f", F.col("m") + minutes)).alias("e"), *MEAN_PARTS)
             .groupBy("ticker", "e")
-            .agg(F.sum("s").alias("s"), F.sum("n").alias("n")))
+            .agg(*combined_sums()))
 
 
 def moving_average(clocked: DataFrame, minutes: int, grace_ms: int = 0, final_only: bool = True,
@@ -52,7 +51,7 @@ def moving_average(clocked: DataFrame, minutes: int, grace_ms: int = 0, final_on
     """
     sums = window_sums(clocked, minutes, grace_ms, scale)
     out = sums.select(F.col("ticker").alias("tick"), (F.col("e") * MINUTE_MS).alias("ts"),
-                      mean_of_scaled("s", "n", scale).alias("price"))
+                      mean_price(scale).alias("price"))
     if final_only:
         if stream_time is None:
             stream_time = clocked.agg(F.max("ts_ms")).scalar()

@@ -34,8 +34,9 @@ _CARRY = "__is_carry"
 class Scan:
     """One scanned output column.
 
-    how: ``min``, ``max``, ``sum``, ``first`` (value at the smallest order) or
-    ``last`` (value at the largest order). With ``exclusive`` the row itself is
+    how: ``min``, ``max``, ``sum`` (null rather than an error if an integral
+    sum overflows), ``first`` (value at the smallest order) or ``last`` (value
+    at the largest order). With ``exclusive`` the row itself is
     left out, so ``last`` becomes the previous row's value.
     """
 
@@ -91,7 +92,7 @@ def _chunk_agg(s: Scan, value: str, order: str) -> Column:
     if s.how == "max":
         return F.max(value)
     if s.how == "sum":
-        return F.sum(value)
+        return F.try_sum(value)
     if s.how == "first":
         return F.min_by(value, order)
     if s.how == "last":
@@ -105,7 +106,7 @@ def _window_agg(how: str, value: str) -> Column:
     if how == "max":
         return F.max(value)
     if how == "sum":
-        return F.sum(value)
+        return F.try_sum(value)
     if how == "first":
         return F.first(value)
     if how == "last":

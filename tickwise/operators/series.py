@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions.numbers import PRICE_SCALE, mean_of_scaled, scaled_price
+from tickwise.functions.numbers import MEAN_PARTS, PRICE_SCALE, combined_sums, mean_price, price_sums
 from tickwise.operators.clock import DAY_MS, MINUTE_MS
 
 CANDLE_SERIES = {"STATS_1M": 1, "STATS_5M": 5, "STATS_30M": 30, "STATS_60M": 60}
@@ -51,25 +51,25 @@ def all_series(clocked: DataFrame, candle_grace_ms: int = DAY_MS, average_grace_
     combined = fanned.groupBy("series", "ticker", "k1", "k2").agg(
         F.min("price").alias("low"), F.max("price").alias("high"),
         F.min_by("price", "offset").alias("open"), F.max_by("price", "offset").alias("close"),
-        F.sum(scaled_price("price", scale)).alias("s"), F.count(F.lit(1)).alias("n"))
+        *price_sums("price", scale))
 
     candles = combined.where(F.col("series") != "").select(
         "series", F.col("ticker").alias("tick"), F.col("k1").alias("ts"), "low", "high", "open", "close",
-        mean_of_scaled("s", "n", scale).alias("intra_avg"), F.lit(None).cast("double").alias("price"))
+        mean_price(scale).alias("intra_avg"), F.lit(None).cast("double").alias("price"))
 
-    sizes = F.array(*[F.struct(F.lit(name).alias("series"), F.lit(n).cast("long").alias("n"))
+    sizes = F.array(*[F.struct(F.lit(name).alias("series"), F.lit(n).cast("long").alias("minutes"))
                       for name, n in average_series.items()])
     panes = (combined.where(F.col("series") == "")
-             .select("ticker", F.col("k1").alias("m"), F.col("k2").alias("f"), "s", "n",
+             .select("ticker", F.col("k1").alias("m"), F.col("k2").alias("f"), *MEAN_PARTS,
                      F.explode(sizes).alias("size"))
-             .where(F.col("f") <= F.col("m") + F.col("size.n")))
+             .where(F.col("f") <= F.col("m") + F.col("size.minutes")))
     windows = (panes.select(F.col("size.series").alias("series"), "ticker",
-                            F.explode(F.sequence("f", F.col("m") + F.col("size.n"))).alias("e"), "s", "n")
+                            F.explode(F.sequence("f", F.col("m") + F.col("size.minutes"))).alias("e"), *MEAN_PARTS)
                .where(F.col("e") * MINUTE_MS <= stream_time)
                .groupBy("series", "ticker", "e")
-               .agg(F.sum("s").alias("s"), F.sum("n").alias("n")))
+               .agg(*combined_sums()))
     averages = windows.select(
         "series", F.col("ticker").alias("tick"), (F.col("e") * MINUTE_MS).alias("ts"),
         *[F.lit(None).cast("double").alias(c) for c in ["low", "high", "open", "close", "intra_avg"]],
-        mean_of_scaled("s", "n", scale).alias("price"))
+        mean_price(scale).alias("price"))
     return candles.unionByName(averages).select(*SERIES_COLUMNS)

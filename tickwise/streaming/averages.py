@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickwise.functions.numbers import PRICE_SCALE, mean_of_scaled
+from tickwise.functions.numbers import MEAN_PARTS, PRICE_SCALE, mean_price
 from tickwise.operators.averages import window_sums
 from tickwise.operators.clock import MINUTE_MS
 from tickwise.streaming import clock_state
 from tickwise.streaming.state import read_batches, read_generation, write_batch, write_generation
 
-PENDING_SCHEMA = "ticker string, e bigint, s bigint, n bigint, emitted boolean"
+PENDING_SCHEMA = "ticker string, e bigint, s bigint, k bigint, n bigint, d double, emitted boolean"
 TIME_SCHEMA = "stream_time bigint"
 
 
@@ -42,24 +42,27 @@ def apply_clocked(clocked: DataFrame, clock: DataFrame, batch_id: int, *, minute
     both = prior_pending.withColumn("_src", F.lit(0)).unionByName(delta.withColumn("_src", F.lit(1)))
     merged = both.groupBy("ticker", "e").agg(
         F.coalesce(F.max(F.when(F.col("_src") == 0, F.col("emitted"))), F.lit(False)).alias("was_emitted"),
-        F.sum(F.when(F.col("_src") == 0, F.col("s"))).alias("prior_s"),
-        F.sum(F.when(F.col("_src") == 0, F.col("n"))).alias("prior_n"),
-        F.sum(F.when(F.col("_src") == 1, F.col("s"))).alias("new_s"),
-        F.sum(F.when(F.col("_src") == 1, F.col("n"))).alias("new_n"))
-    keep_new = ~F.col("was_emitted")
-    merged = merged.select(
-        "ticker", "e", "was_emitted",
-        (F.coalesce("prior_s", F.lit(0)) + F.when(keep_new, F.coalesce("new_s", F.lit(0))).otherwise(0)).alias("s"),
-        (F.coalesce("prior_n", F.lit(0)) + F.when(keep_new, F.coalesce("new_n", F.lit(0))).otherwise(0)).alias("n"),
-    ).withColumn("emit", F.coalesce(~F.col("was_emitted") & (F.col("n") > 0) & (F.col("e") * MINUTE_MS <= now),
+        *[F.max(F.when(F.col("_src") == src, F.col(part))).alias(f"{side}_{part}")
+          for src, side in ((0, "prior"), (1, "new")) for part in MEAN_PARTS],
+        *[F.max(F.when(F.col("_src") == src, F.lit(True))).alias(f"{side}_seen")
+          for src, side in ((0, "prior"), (1, "new"))])
+    keep_new = ~F.col("was_emitted") & F.coalesce("new_seen", F.lit(False))
+    has_prior = F.coalesce("prior_seen", F.lit(False))
+
+    def total(part: str):
+        prior = F.when(has_prior, F.col(f"prior_{part}")).otherwise(F.lit(0))
+        new = F.when(keep_new, F.col(f"new_{part}")).otherwise(F.lit(0))
+        return F.try_add(prior, new) if part == "s" else prior + new
+
+    merged = merged.select("ticker", "e", "was_emitted", *[total(p).alias(p) for p in MEAN_PARTS]).withColumn("emit", F.coalesce(~F.col("was_emitted") & (F.col("n") > 0) & (F.col("e") * MINUTE_MS <= now),
                                     F.lit(False))).persist()
 
     out = merged.where("emit").select(F.col("ticker").alias("tick"), (F.col("e") * MINUTE_MS).alias("ts"),
-                                      mean_of_scaled("s", "n", scale).alias("price"))
+                                      mean_price(scale).alias("price"))
     write_batch(out, f"{root}/emitted", batch_id)
     pending = (merged.join(clock.select("ticker", "clock_ms"), "ticker")
                .where(F.col("e") * MINUTE_MS > F.col("clock_ms"))
-               .select("ticker", "e", "s", "n", (F.col("was_emitted") | F.col("emit")).alias("emitted")))
+               .select("ticker", "e", *MEAN_PARTS, (F.col("was_emitted") | F.col("emit")).alias("emitted")))
     write_generation(pending, f"{root}/state/pending", batch_id)
     write_generation(stream_time, f"{root}/state/time", batch_id)
     for df in (merged, stream_time):

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickwise.functions.numbers import PRICE_SCALE, mean_of_scaled, scaled_price
+from tickwise.functions.numbers import MEAN_PARTS, PRICE_SCALE, combined_sums, mean_price, price_sums
 from tickwise.operators.candles import CANDLE_COLUMNS, admitted
 from tickwise.operators.clock import DAY_MS, MINUTE_MS
 from tickwise.streaming import clock_state
@@ -26,7 +26,7 @@ from tickwise.streaming.state import (latest_snapshot, read_batches, read_genera
                                       write_generation)
 
 OPEN_SCHEMA = ("ticker string, ts bigint, low double, high double, open_offset bigint, open double, "
-               "close_offset bigint, close double, s bigint, n bigint")
+               "close_offset bigint, close double, s bigint, k bigint, n bigint, d double")
 
 
 def batch_aggregates(kept: DataFrame, scale: int = PRICE_SCALE) -> DataFrame:
@@ -35,12 +35,11 @@ def batch_aggregates(kept: DataFrame, scale: int = PRICE_SCALE) -> DataFrame:
     last = F.max_by(F.struct("offset", "price"), "offset")
     return (kept.groupBy("ticker", "ts")
             .agg(F.min("price").alias("low"), F.max("price").alias("high"),
-                 first.alias("_first"), last.alias("_last"),
-                 F.sum(scaled_price("price", scale)).alias("s"), F.count(F.lit(1)).alias("n"))
+                 first.alias("_first"), last.alias("_last"), *price_sums("price", scale))
             .select("ticker", "ts", "low", "high",
                     F.col("_first.offset").alias("open_offset"), F.col("_first.price").alias("open"),
                     F.col("_last.offset").alias("close_offset"), F.col("_last.price").alias("close"),
-                    "s", "n"))
+                    *MEAN_PARTS))
 
 
 def merge(prior: DataFrame, delta: DataFrame) -> DataFrame:
@@ -51,13 +50,13 @@ def merge(prior: DataFrame, delta: DataFrame) -> DataFrame:
             .agg(F.min("low").alias("low"), F.max("high").alias("high"),
                  F.min_by(F.struct("open_offset", "open"), "open_offset").alias("_first"),
                  F.max_by(F.struct("close_offset", "close"), "close_offset").alias("_last"),
-                 F.sum("s").alias("s"), F.sum("n").alias("n"),
+                 *combined_sums(),
                  F.max(F.col("_src") == 1).alias("touched"),
                  F.max(F.col("_src") == 0).alias("was_open"))
             .select("ticker", "ts", "low", "high",
                     F.col("_first.open_offset").alias("open_offset"), F.col("_first.open").alias("open"),
                     F.col("_last.close_offset").alias("close_offset"), F.col("_last.close").alias("close"),
-                    "s", "n", "touched", "was_open"))
+                    *MEAN_PARTS, "touched", "was_open"))
 
 
 def as_changes(merged: DataFrame, scale: int = PRICE_SCALE) -> DataFrame:
@@ -65,7 +64,7 @@ def as_changes(merged: DataFrame, scale: int = PRICE_SCALE) -> DataFrame:
     return (merged.where(F.col("touched"))
             .select(F.col("ticker").alias("tick"), "ts",
                     F.when(F.col("was_open"), "replace").otherwise("insert").alias("op"),
-                    "low", "high", "open", "close", mean_of_scaled("s", "n", scale).alias("intra_avg")))
+                    "low", "high", "open", "close", mean_price(scale).alias("intra_avg")))
 
 
 def apply_clocked(clocked: DataFrame, clock: DataFrame, batch_id: int, *, minutes: int, grace_ms: int,
