@@ -99,3 +99,21 @@ def test_absurd_prices_fall_back_to_a_plain_mean(spark, scratch):
     assert fanned[("STATS_1M", "X", BASE)][0] == (1.0 + 1e300 + 3.0) / 3
     stream_candles.process_batch(ticks, 0, minutes=1, grace_ms=86400000, root=f"{scratch}/c")
     assert {r.tick: r.intra_avg for r in stream_candles.stored(spark, f"{scratch}/c").collect()} == got
+
+
+def test_absurd_event_times_do_not_fail(spark):
+    from tickwise.functions.labels import utc_date, utc_timestamp
+    from tickwise.operators.series import all_series
+
+    # Made-up dirty ticks with event times near the long range.
+    big = 9_223_372_036_854_775_000
+    rows = [(0, "X", 1.0, big), (1, "X", 2.0, BASE), (2, "Y", 3.0, big - 10 ** 15)]
+    ticks = spark.createDataFrame(rows, "offset long, ticker string, price double, ts_ms long")
+    clocked = clocked_ticks(ticks, width=2)
+    # the tick at BASE arrives after its ticker saw the huge time, so it is late
+    assert candles.candles(clocked, 60).count() == 2
+    assert candles.late_drops(clocked).count() >= 0
+    assert all_series(clocked).count() > 0
+    assert averages.moving_average(clocked, 5).count() >= 0
+    got = ticks.select(utc_timestamp("ts_ms").alias("t"), utc_date("ts_ms").alias("d")).collect()
+    assert got[0].t is None and got[0].d is None and got[1].t is not None

@@ -46,9 +46,19 @@ def time_label(ts_ms: Column | str) -> Column:
                     F.when(hour < 12, F.lit(" AM")).otherwise(F.lit(" PM")))
 
 
+# Greatest epoch milliseconds a timestamp can hold (microseconds in a long).
+MAX_TIMESTAMP_MS = 9_223_372_036_854_775
+
+
+def utc_timestamp(ts_ms: Column | str) -> Column:
+    """Epoch milliseconds as a timestamp; null beyond the timestamp range instead of an error."""
+    ms = _col(ts_ms)
+    return F.when(ms.between(-MAX_TIMESTAMP_MS, MAX_TIMESTAMP_MS), F.timestamp_millis(ms))
+
+
 def utc_date(ts_ms: Column | str) -> Column:
     """The UTC calendar date of epoch milliseconds, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(_col(ts_ms) / 86_400_000).cast("int"))
+    return F.date_from_unix_date(F.floor(_col(ts_ms) / 86_400_000).try_cast("int"))
 
 
 def candle_color(open_: Column | str, close: Column | str) -> Column:

@@ -50,7 +50,7 @@ def moving_average(clocked: DataFrame, minutes: int, grace_ms: int = 0, final_on
     that maximum from a plain scan instead of from the clocked ticks.
     """
     sums = window_sums(clocked, minutes, grace_ms, scale)
-    out = sums.select(F.col("ticker").alias("tick"), (F.col("e") * MINUTE_MS).alias("ts"),
+    out = sums.select(F.col("ticker").alias("tick"), F.try_multiply(F.col("e"), F.lit(MINUTE_MS)).alias("ts"),
                       mean_price(scale).alias("price"))
     if final_only:
         if stream_time is None:

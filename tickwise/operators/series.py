@@ -35,8 +35,8 @@ def all_series(clocked: DataFrame, candle_grace_ms: int = DAY_MS, average_grace_
     minute = F.floor(F.col("ts_ms") / MINUTE_MS).cast("long")
     first_open = F.greatest(minute + 1, F.floor((F.col("clock_ms") - average_grace_ms) / MINUTE_MS).cast("long") + 1)
     copies = [
-        F.when(F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(n * MINUTE_MS)) + (n * MINUTE_MS + candle_grace_ms)
-               > F.col("clock_ms"),
+        F.when(F.coalesce(F.try_add(F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(n * MINUTE_MS)),
+                                    F.lit(n * MINUTE_MS + candle_grace_ms)) > F.col("clock_ms"), F.lit(True)),
                F.struct(F.lit(name).alias("series"),
                         (F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(n * MINUTE_MS))).alias("k1"),
                         F.lit(0).cast("long").alias("k2")))
@@ -65,11 +65,11 @@ def all_series(clocked: DataFrame, candle_grace_ms: int = DAY_MS, average_grace_
              .where(F.col("f") <= F.col("m") + F.col("size.minutes")))
     windows = (panes.select(F.col("size.series").alias("series"), "ticker",
                             F.explode(F.sequence("f", F.col("m") + F.col("size.minutes"))).alias("e"), *MEAN_PARTS)
-               .where(F.col("e") * MINUTE_MS <= stream_time)
+               .where(F.try_multiply(F.col("e"), F.lit(MINUTE_MS)) <= stream_time)
                .groupBy("series", "ticker", "e")
                .agg(*combined_sums()))
     averages = windows.select(
-        "series", F.col("ticker").alias("tick"), (F.col("e") * MINUTE_MS).alias("ts"),
+        "series", F.col("ticker").alias("tick"), F.try_multiply(F.col("e"), F.lit(MINUTE_MS)).alias("ts"),
         *[F.lit(None).cast("double").alias(c) for c in ["low", "high", "open", "close", "intra_avg"]],
         mean_price(scale).alias("price"))
     return candles.unionByName(averages).select(*SERIES_COLUMNS)
