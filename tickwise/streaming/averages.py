@@ -54,14 +54,17 @@ def apply_clocked(clocked: DataFrame, clock: DataFrame, batch_id: int, *, minute
         new = F.when(keep_new, F.col(f"new_{part}")).otherwise(F.lit(0))
         return F.try_add(prior, new) if part == "s" else prior + new
 
-    merged = merged.select("ticker", "e", "was_emitted", *[total(p).alias(p) for p in MEAN_PARTS]).withColumn("emit", F.coalesce(~F.col("was_emitted") & (F.col("n") > 0) & (F.col("e") * MINUTE_MS <= now),
-                                    F.lit(False))).persist()
+    end_ms = F.try_multiply(F.col("e"), F.lit(MINUTE_MS))
+    due = ~F.col("was_emitted") & (F.col("n") > 0) & (end_ms <= now)
+    merged = (merged.select("ticker", "e", "was_emitted", *[total(p).alias(p) for p in MEAN_PARTS])
+              .withColumn("emit", F.coalesce(due, F.lit(False)))
+              .persist())
 
-    out = merged.where("emit").select(F.col("ticker").alias("tick"), (F.col("e") * MINUTE_MS).alias("ts"),
+    out = merged.where("emit").select(F.col("ticker").alias("tick"), end_ms.alias("ts"),
                                       mean_price(scale).alias("price"))
     write_batch(out, f"{root}/emitted", batch_id)
     pending = (merged.join(clock.select("ticker", "clock_ms"), "ticker")
-               .where(F.col("e") * MINUTE_MS > F.col("clock_ms"))
+               .where(F.coalesce(end_ms > F.col("clock_ms"), F.lit(True)))
                .select("ticker", "e", *MEAN_PARTS, (F.col("was_emitted") | F.col("emit")).alias("emitted")))
     write_generation(pending, f"{root}/state/pending", batch_id)
     write_generation(stream_time, f"{root}/state/time", batch_id)

@@ -79,7 +79,8 @@ def apply_clocked(clocked: DataFrame, clock: DataFrame, batch_id: int, *, minute
     merged = merge(prior_open, batch_aggregates(admitted(clocked, minutes, grace_ms), scale)).persist()
     write_batch(as_changes(merged, scale), f"{root}/changes", batch_id)
     still_open = (merged.join(clock.select("ticker", "clock_ms"), "ticker")
-                  .where(F.col("ts") + (size + grace_ms) > F.col("clock_ms"))
+                  .where(F.coalesce(F.try_add(F.col("ts"), F.lit(size + grace_ms)) > F.col("clock_ms"),
+                                    F.lit(True)))
                   .select(*[c.split()[0] for c in OPEN_SCHEMA.split(", ")]))
     write_generation(still_open, f"{root}/state/open", batch_id)
     merged.unpersist()
