@@ -36,11 +36,17 @@ def with_clock(ticks: DataFrame, width: int | Chunking | None = None) -> DataFra
                        [Scan("clock_ms", F.col("ts_ms"), "max")], width, drop_repeats=True)
 
 
-def clocked_ticks(ticks: DataFrame, width: int | None = None) -> DataFrame:
-    """Usable ticks of a raw ``ticks`` table, each with its arrival clock."""
+def one_per_offset(ticks: DataFrame) -> DataFrame:
+    """One row per offset. The map-side partial aggregate collapses copies before any
+    shuffle, so even a record delivered millions of times costs one row per task."""
+    return ticks.dropDuplicates(["offset"])
+
+
+def clocked_ticks(ticks: DataFrame, width: int | Chunking | None = None) -> DataFrame:
+    """Usable ticks of a raw ``ticks`` table, one per offset, each with its arrival clock."""
     if width is None:
         width = chunk_width(ticks.select("offset"), "offset")
-    return with_clock(usable_ticks(ticks), width)
+    return with_clock(one_per_offset(usable_ticks(ticks)), width)
 
 
 def event_time_high(ticks: DataFrame):

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.operators.clock import usable_ticks, with_clock
+from tickwise.operators.clock import one_per_offset, usable_ticks, with_clock
 from tickwise.operators.scan import chunk_width
 
 CLOCK_SCHEMA = "ticker string, clock_ms bigint, max_offset bigint"
@@ -27,7 +27,7 @@ def advance(batch: DataFrame, prior: DataFrame) -> tuple[DataFrame, DataFrame]:
                         F.col("max_offset").alias("_prior_offset"))
     fresh_rows = (batch.join(seen, "ticker", "left")
                   .where(F.col("_prior_offset").isNull() | (F.col("offset") > F.col("_prior_offset"))))
-    fresh = usable_ticks(fresh_rows).join(seen, "ticker", "left")
+    fresh = one_per_offset(usable_ticks(fresh_rows)).join(seen, "ticker", "left")
     width = chunk_width(fresh_rows.select("offset"), "offset")
     clocked = (with_clock(fresh, width)
                .withColumn("clock_ms", F.greatest("clock_ms", "_prior_clock"))
