@@ -66,24 +66,45 @@ class Chunking:
         return chunk
 
 
+# Measured chunkings per (input files, column, rows per chunk). Any chunking
+# gives exact scan results, so reusing one measured on the same files only
+# saves the pass over the order column.
+_MEASURED: dict[tuple, Chunking] = {}
+
+
+def _input_files(df: DataFrame) -> frozenset[str]:
+    try:
+        return frozenset(df.inputFiles())
+    except Exception:
+        return frozenset()
+
+
 def chunk_width(df: DataFrame, order_col: str, rows_per_chunk: int | None = None) -> Chunking:
     """Chunks of ``order_col`` holding about ``rows_per_chunk`` rows each.
 
     Runs one small aggregate (min, max, count of one column), so pass a plain
-    scan of the input here rather than a shuffled result. With
-    ``tickwise.scan.chunkWidth`` set, that width is used instead and nothing
-    is measured.
+    scan of the input here rather than a shuffled result; a scan of the same
+    files is measured once per process. With ``tickwise.scan.chunkWidth`` set,
+    that width is used instead and nothing is measured.
     """
     fixed = df.sparkSession.conf.get(CHUNK_WIDTH_CONF, None)
     if fixed and rows_per_chunk is None:
         return Chunking(0, max(1, int(fixed)))
     if rows_per_chunk is None:
         rows_per_chunk = int(df.sparkSession.conf.get(ROWS_PER_CHUNK_CONF, str(DEFAULT_ROWS_PER_CHUNK)))
+    files = _input_files(df)
+    key = (files, order_col, rows_per_chunk)
+    if files and key in _MEASURED:
+        return _MEASURED[key]
     lo, hi, n = df.agg(F.min(order_col), F.max(order_col), F.count(order_col)).first()
     if not n:
-        return Chunking(0, 1, 1)
-    chunks = max(1, math.ceil(n / rows_per_chunk))
-    return Chunking(lo, max(1, math.ceil((hi - lo + 1) / chunks)), chunks)
+        chunking = Chunking(0, 1, 1)
+    else:
+        chunks = max(1, math.ceil(n / rows_per_chunk))
+        chunking = Chunking(lo, max(1, math.ceil((hi - lo + 1) / chunks)), chunks)
+    if files:
+        _MEASURED[key] = chunking
+    return chunking
 
 
 def _chunk_agg(s: Scan, value: str, order: str) -> Column:
