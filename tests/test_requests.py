@@ -64,3 +64,22 @@ def test_snapshot_sees_only_writes_made_by_request_time(spark):
     assert got == {-10: (1, 1.0), -2: (6, 4.0)}
     latest = requests.latest_at_request(reqs, valid).collect()
     assert [(r.ts - t) // 60000 for r in latest] == [-2]
+
+
+def test_keys_labelled_far_ahead_of_their_writes_are_still_probed(spark):
+    schema = ("seq long, batch_id long, series string, tick string, ts long, "
+              "doc struct<low:double,high:double,open:double,close:double,intra_avg:double,price:double>, "
+              "written_at timestamp")
+    t = int(T0.timestamp() * 1000)
+    d = (1.0, 2.0, 1.0, 1.5, 1.5, None)
+    # Made-up writes: one key labelled three days after it was written, one absurdly far ahead.
+    writes = spark.createDataFrame([
+        (1, 1, "STATS_1M", "X", t + 3 * 86_400_000, d, T0 - dt.timedelta(seconds=5)),
+        (2, 1, "STATS_1M", "X", 9_000_000_000_000_000_000, d, T0 - dt.timedelta(seconds=4)),
+        (3, 1, "STATS_1M", "X", t - 60_000, d, T0 - dt.timedelta(seconds=3)),
+    ], schema)
+    reqs = spark.createDataFrame([(1, "STATS_1M", "X", T0, t, t - 60 * 60000)],
+                                 "request_id long, series string, tick string, requested_at timestamp, "
+                                 "requested_ms long, cutoff_ms long")
+    got = sorted(r.seq for r in requests.snapshot(reqs, store.valid_writes(writes, series=["STATS_1M"])).collect())
+    assert got == [1, 2, 3]
