@@ -83,3 +83,19 @@ def test_keys_labelled_far_ahead_of_their_writes_are_still_probed(spark):
                                  "requested_ms long, cutoff_ms long")
     got = sorted(r.seq for r in requests.snapshot(reqs, store.valid_writes(writes, series=["STATS_1M"])).collect())
     assert got == [1, 2, 3]
+
+
+def test_follow_and_fold_with_a_row_labelled_far_ahead(spark):
+    t = int(T0.timestamp() * 1000)
+    stored = spark.createDataFrame([
+        ("STATS_1M", "X", t - 30 * 60000, 1.0),
+        ("STATS_1M", "X", t + 2 * 86_400_000, 2.0),
+        # made-up row with a label near the long range
+        ("STATS_1M", "X", 9_000_000_000_000_000_000, 3.0),
+        ("STATS_1M", "X", t - 3 * 3600000, 4.0),
+    ], "series string, tick string, ts long, close double")
+    reqs = spark.createDataFrame([(1, "STATS_1M", "X", T0, t, t - 60 * 60000)],
+                                 "request_id long, series string, tick string, requested_at timestamp, "
+                                 "requested_ms long, cutoff_ms long")
+    got = sorted(r.close for r in requests.fold(reqs, stored).collect())
+    assert got == [1.0, 2.0, 3.0]
