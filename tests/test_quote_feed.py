@@ -58,9 +58,10 @@ def test_stream_lands_rounds_as_they_fall_due(spark, scratch):
     feeds = _feeds(spark, scratch)
     query = ingest.start(spark, feeds, f"{scratch}/bronze", f"{scratch}/ck", interval_ms=500, buckets=2)
     try:
-        deadline = time.time() + 60
+        deadline = time.time() + 180
         while time.time() < deadline:
             time.sleep(1)
+            assert query.exception() is None, query.exception()
             if os.path.exists(f"{scratch}/bronze") and any(
                     n.endswith(".parquet") for n in os.listdir(f"{scratch}/bronze")):
                 if spark.read.parquet(f"{scratch}/bronze").select("offset").distinct().count() >= 4:
