@@ -19,13 +19,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.llm.storage import stored
 from tickwise.llm.words import Words, whole_windows, window_hashes, word_hashes, word_slices
 
 INNER_WORDS = 5
+HASH_ROWS = "key long, hash long, doc_id long, state int"
+ALONE, FIRST, LATER = range(3)
 
 
 def inner_hashes(hashes: np.ndarray, length: int, inner: int = INNER_WORDS) -> np.ndarray:
@@ -56,26 +57,47 @@ def _slices(batch: pa.RecordBatch, length: int) -> Iterator[tuple[Words, np.ndar
 
 
 def _hash_rows(length: int, pick: Callable) -> Callable:
-    """Rows (hash, doc_id): of each text the hashes that ``pick`` gives for its windows, neighbours that agree once."""
+    """Rows (key, hash, doc_id, state) of the hashes that ``pick`` gives for the windows of each text.
+
+    Documents of a slice that share a hash are told apart here: ALONE has no other, FIRST is the first of
+    several and LATER is one of the rest. Only the first two must meet the rest of the table under their
+    hash; later ones have a key of their own, so a passage in a large part of all documents sends one row
+    per slice to one key.
+    """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch["doc_id"].to_numpy(zero_copy_only=False)
+            ids, named = batch["doc_id"].fill_null(0).to_numpy(), batch["doc_id"].is_valid().to_numpy(zero_copy_only=False)
             for words, starts, text, hashes in _slices(batch, length):
                 found, text = pick(batch, words, starts, text, hashes)
-                new = np.ones(len(found), bool)
-                new[1:] = (found[1:] != found[:-1]) | (text[1:] != text[:-1])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found[new].view(np.int64)), pa.array(ids[words.first_row + text[new]].astype(np.int64))], ["hash", "doc_id"])
+                new = named[words.first_row + text]
+                new[1:] &= (found[1:] != found[:-1]) | (text[1:] != text[:-1])
+                found, docs = found[new].view(np.int64), ids[words.first_row + text[new]]
+                order = np.lexsort((docs, found))
+                found, docs = found[order], docs[order]
+                again = np.zeros(len(found), bool)
+                again[1:] = found[1:] == found[:-1]
+                copy = again.copy()
+                copy[1:] &= docs[1:] == docs[:-1]
+                first = np.maximum.accumulate(np.where(again, 0, np.arange(len(found))))
+                found, docs, later = found[~copy], docs[~copy], (docs > docs[first])[~copy]
+                shared = np.append(later[1:] & (found[1:] == found[:-1]), False) & ~later if len(later) else later
+                state = np.where(later, LATER, np.where(shared, FIRST, ALONE)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(np.where(later, docs, found)), pa.array(found), pa.array(docs), pa.array(state)],
+                                                 ["key", "hash", "doc_id", "state"])
     return rows
 
 
-def _shared(rows: DataFrame, only_later: bool) -> DataFrame:
-    """(of_doc, hashes): per document its hashes that other documents have too, or that earlier ones have."""
-    several = rows.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    kept = rows.join(several, "hash")
-    if only_later:
-        kept = kept.where("doc_id > first")
-    return kept.groupBy(F.col("doc_id").alias("of_doc")).agg(F.sort_array(F.collect_set("hash")).alias("hashes"))
+def _shared(rows: DataFrame, first_too: bool) -> DataFrame:
+    """(of_doc, hashes): per document its hashes that earlier documents have too; with ``first_too`` also
+    those that only later ones have."""
+    of_key = Window.partitionBy("key", "apart")
+    seen = rows.withColumn("apart", F.col("state") == LATER)
+    seen = seen.withColumn("first", F.min("doc_id").over(of_key)) \
+        .withColumn("last", F.max("doc_id").over(of_key))
+    shared = (F.col("state") != ALONE) | (F.col("first") < F.col("last"))
+    earlier = (F.col("state") == LATER) | (F.col("first") < F.col("doc_id"))
+    return seen.where(shared if first_too else earlier) \
+        .groupBy(F.col("doc_id").alias("of_doc")).agg(F.sort_array(F.collect_set("hash")).alias("hashes"))
 
 
 def _joined(documents: DataFrame, lists: DataFrame) -> DataFrame:
@@ -94,7 +116,6 @@ def remove_repeats(documents: DataFrame, window_words: int) -> DataFrame:
     are one document: they don't take words from each other.
     """
     docs = documents.select(F.col("doc_id").cast("long"), "text")
-    named = docs.where("doc_id is not null")
 
     def inner(batch, words, starts, text, hashes):
         return inner_hashes(hashes, window_words)[starts], text
@@ -113,10 +134,9 @@ def remove_repeats(documents: DataFrame, window_words: int) -> DataFrame:
                 removed = np.cumsum(depth)[:-1] > 0
                 yield pa.RecordBatch.from_arrays(_results(batch, words, removed), ["doc_id", "n_words", "n_removed", "removed", "kept_sha256"])
 
-    pair = "hash long, doc_id long"
-    several = stored(_shared(named.mapInArrow(_hash_rows(window_words, inner), pair), False), "several")
-    windows = _joined(named, several).mapInArrow(_hash_rows(window_words, candidates), pair)
-    earlier = stored(_shared(windows, True), "earlier")
+    # Both joins read the same texts, which are dealt out by doc_id once.
+    several = _shared(docs.mapInArrow(_hash_rows(window_words, inner), HASH_ROWS), first_too=True)
+    earlier = _shared(_joined(docs, several).mapInArrow(_hash_rows(window_words, candidates), HASH_ROWS), first_too=False)
     return _joined(docs, earlier).mapInArrow(
         digests, "doc_id long, n_words long, n_removed long, removed array<array<long>>, kept_sha256 string")
 
