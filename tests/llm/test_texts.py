@@ -163,13 +163,23 @@ def test_simple8b_round_trip():
     assert len(simple8b.pack(np.zeros(1024, np.uint64))[0]) == 5
 
 
+def test_pieces_encode_like_whole_texts():
+    rng = random.Random(12)
+    parts = ["a", "Bc", "é", " ", "  ", "\n", "\t", "\u00a0", "\u2003", "'", "s", ",", "!?", "7", "\x1c", "\x00", "漢", "\r\n", "…"]
+    rows = ["".join(rng.choice(parts) for _ in range(rng.randrange(12))) for _ in range(20_000)]
+    encoder = TextEncoder(jobs.byte_tokenizer())
+    whole = encoder.tokenizer.encode_batch(rows, add_special_tokens=False)
+    for text, found, expected in zip(rows, encoder.encode(pa.array(rows)), whole):
+        assert found.tolist() == expected.ids, repr(text)
+
+
 def test_token_files_give_back_the_tokenizer_ids(spark, scratch):
     data, df = documents(spark, texts(9))
     tokenizer = Tokenizer.from_file(jobs.byte_tokenizer())
     tokenizer.encode_special_tokens = True
     plain = [r[1] or "" for r in data]
     whole = [e.ids for e in tokenizer.encode_batch(plain, add_special_tokens=False)]
-    assert [list(ids) for ids in TextEncoder(jobs.byte_tokenizer()).encode(plain)] == whole
+    assert [list(ids) for ids in TextEncoder(jobs.byte_tokenizer()).encode(pa.array(plain))] == whole
     token_files.write_token_files(df, jobs.byte_tokenizer(), 2, f"{scratch}/tokens")
     rows = token_files.read_token_files(spark, f"{scratch}/tokens").orderBy("start").collect()
     crc = lambda ids: zlib.crc32(np.array([*ids, 2], "<u4").tobytes())

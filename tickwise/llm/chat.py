@@ -48,7 +48,7 @@ def format_chat(turns: DataFrame, tokenizer_path: str) -> DataFrame:
             for lo in range(0, whole.num_rows, _TURNS_AT_ONCE):
                 batch = whole.slice(lo, _TURNS_AT_ONCE)
                 roles = batch["role"].to_pylist()
-                role_ids, text_ids = (encoder.encode([escape(t) for t in batch[name].to_pylist()]) for name in ("role", "text"))
+                role_ids, text_ids = (encoder.encode(pa.array([escape(t) for t in batch[name].to_pylist()], pa.string())) for name in ("role", "text"))
                 parts = [x for role, text in zip(role_ids, text_ids) for x in (start, role, separator, text, end)]
                 ids = np.concatenate(parts)
                 ends = np.cumsum([len(x) for x in parts])

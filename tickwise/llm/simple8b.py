@@ -20,11 +20,8 @@ _COUNTS = np.array([count for count, _ in SELECTORS])
 
 
 def _bit_lengths(values: np.ndarray) -> np.ndarray:
-    out = np.zeros(values.shape, np.uint8)
-    for _, bits in SELECTORS[2:]:  # only the widths that selectors tell apart matter
-        out[values >> np.uint64(bits) > 0] = bits + 1
-    out[(out == 0) & (values > 0)] = 1
-    return out
+    """Bits that each value needs; rounding to a float may add one to values of more than 53 bits."""
+    return np.frexp(values.astype(np.float64))[1].astype(np.uint8)
 
 
 def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -67,14 +64,17 @@ def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     row, start = row[order], start[order]
     selector = choice[row, start]
     words = selector.astype(np.uint64) << np.uint64(60)
+    flat, place = padded.reshape(-1), row * padded.shape[1] + start
     for s, (count, bits) in enumerate(SELECTORS):
         at = np.flatnonzero(selector == s)
         if s == _ESCAPE:
             words[at] |= np.arange(len(at), dtype=np.uint64)
-            aside = padded[row[at], start[at]]
+            aside = flat[place[at]]
         elif bits and len(at):
+            packed, first = words[at], place[at]
             for k in range(count):
-                words[at] |= padded[row[at], start[at] + k] << np.uint64(bits * k)
+                packed |= flat[first + k] << np.uint64(bits * k)
+            words[at] = packed
     return words, np.searchsorted(row, np.arange(blocks)), aside
 
 

@@ -23,7 +23,7 @@ from tickwise.llm.tokens import TextEncoder
 IDS_PER_BLOCK = 500_000
 BLOCKS = ("shard int, block int, n_ids long, doc_ids array<long>, counts array<long>, "
           "words binary, first_words binary, aside binary")
-_TEXTS_AT_ONCE = 256
+_TEXTS_AT_ONCE = 1024
 
 
 def write_token_files(documents: DataFrame, tokenizer_path: str, end_id: int, path: str) -> None:
@@ -34,11 +34,11 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, end_id: int, pa
     """
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = TextEncoder(tokenizer_path), np.array([end_id], "<u4")
-        ids, docs, counts, shard, number = [], [], [], None, 0
+        ids, docs, counts, size, shard, number = [], [], [], 0, None, 0
 
         def block() -> pa.RecordBatch:
             words, first_words, aside = pack(np.concatenate(ids).astype(np.uint64))
-            row = [shard, number, int(sum(counts)), docs, counts, words.astype("<u8").tobytes(),
+            row = [shard, number, size, docs, counts, words.astype("<u8").tobytes(),
                    first_words.astype("<i8").tobytes(), aside.astype("<u8").tobytes()]
             types = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), *[pa.binary()] * 3]
             names = [field.split()[0] for field in BLOCKS.split(", ")]
@@ -48,13 +48,14 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, end_id: int, pa
             for lo in range(0, batch.num_rows, _TEXTS_AT_ONCE):
                 part = batch.slice(lo, _TEXTS_AT_ONCE)
                 shard = part["shard"][0].as_py()
-                for doc, found in zip(part["doc_id"].to_pylist(), encoder.encode([t or "" for t in part["text"].to_pylist()])):
+                for doc, found in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"])):
                     ids += [found, end]
                     docs.append(doc)
                     counts.append(len(found) + 1)
-                    if sum(counts[-_TEXTS_AT_ONCE:]) >= IDS_PER_BLOCK or len(counts) >= _TEXTS_AT_ONCE:
+                    size += counts[-1]
+                    if size >= IDS_PER_BLOCK:
                         yield block()
-                        ids, docs, counts, number = [], [], [], number + 1
+                        ids, docs, counts, size, number = [], [], [], 0, number + 1
         if docs:
             yield block()
 

@@ -4,48 +4,93 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-MOST_CACHED = 400_000
-# A space that white space or the end of the text follows belongs to a run that the tokenizer sees as one.
-_IN_A_RUN = re.compile(r" (?:\s|\Z)")
-_BEFORE_WORD = re.compile(r"(?= \S)")
+from tickwise.llm.words import SPACES, text_slices
+
+MOST_CACHED = 500_000
+LONGEST_CACHED = 64
+SLICE_BYTES = 4 << 20
+# White space outside ASCII, in UTF-8.
+_OTHER_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
+_LETTER, _MARK = np.zeros(256, bool), np.zeros(256, bool)
+_LETTER[0x41:0x5B] = _LETTER[0x61:0x7B] = True
+_MARK[:0x80] = [not chr(b).isalnum() and SPACES[b] for b in range(0x80)]
+
+
+def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Marks where a byte-level tokenizer surely cuts the texts, so that pieces encode like the whole.
+
+    It cuts where white space begins, before the last space ahead of a word, behind a single other white
+    space, and between a letter and a mark. Texts with white space outside ASCII stay whole.
+    """
+    space = ~SPACES[data]
+    after = np.append(space[1:], True)  # what follows a text's end counts as space
+    before, second = np.insert(space[:-1], 0, False), np.zeros(len(data), bool)
+    second[2:] = space[:-2]
+    begins, ends = offsets[:-1][np.diff(offsets) > 0], offsets[1:][np.diff(offsets) > 0]
+    after[ends - 1] = True
+    before[begins] = False
+    second[begins] = False
+    second[begins[begins + 1 < ends] + 1] = False
+    blank = data == 0x20
+    starts = (space & ~before) | (blank & ~after) | (~space & before & ~second & ~np.insert(blank[:-1], 0, False))
+    starts |= _MARK[data] & np.insert(_LETTER[data[:-1]], 0, False)
+    for found in _OTHER_SPACE.finditer(data.tobytes()):
+        text = np.searchsorted(offsets, found.start(), "right") - 1
+        starts[offsets[text]:offsets[text + 1]] = False
+    starts[begins] = True
+    return starts
 
 
 class TextEncoder:
-    """Encodes texts as the tokenizer does, but each different word once.
+    """Encodes texts as the tokenizer does, but each different piece of a few megabytes once.
 
-    Byte-level tokenizers cut a text before every single space that precedes a
-    word, and never merge across a cut. So a text's ids are those of its
-    pieces, which are kept for the next texts; the cache is emptied when it
-    holds ``MOST_CACHED`` pieces.
+    The ids of short pieces are kept for the next texts; the cache is emptied
+    when it holds ``MOST_CACHED``.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self._ids: dict[str, bytes] = {}
+        self._ids: dict[bytes, bytes] = {}
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text, without special tokens; null is empty."""
+        return [ids for _, data, offsets in text_slices(texts, SLICE_BYTES) for ids in self._encode_slice(data, offsets)]
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text, without special tokens."""
-        pieces = [self._pieces(text) for text in texts]
+    def _encode_slice(self, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+        if not len(data):
+            return [np.zeros(0, np.uint32)] * (len(offsets) - 1)
+        starts = np.flatnonzero(piece_starts(data, offsets))
+        bounds = pa.py_buffer(np.append(starts, len(data)).astype(np.int32))
+        pieces = pa.Array.from_buffers(pa.binary(), len(starts), [None, bounds, pa.py_buffer(np.ascontiguousarray(data))]).dictionary_encode()
+        _, ends, text = pieces.dictionary.buffers()
+        ends, text = np.frombuffer(ends, np.int32)[:len(pieces.dictionary) + 1].tolist(), text.to_pybytes()
+        different = [text[a:b] for a, b in zip(ends, ends[1:])]
+        found = list(map(self._ids.get, different))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        new = [different[i] for i in missing]
+        for i, piece, encoding in zip(missing, new, self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)):
+            found[i] = self._ids[piece] = array("I", encoding.ids).tobytes()
+        for piece in new:
+            if len(piece) > LONGEST_CACHED:
+                del self._ids[piece]
         if len(self._ids) > MOST_CACHED:
             self._ids = {}
-        new = list({piece for of_text in pieces for piece in of_text if piece not in self._ids})
-        for lo in range(0, len(new), 20_000):
-            some = new[lo:lo + 20_000]
-            for piece, encoding in zip(some, self.tokenizer.encode_batch(some, add_special_tokens=False)):
-                self._ids[piece] = np.array(encoding.ids, "<u4").tobytes()
-        return [np.frombuffer(b"".join(map(self._ids.__getitem__, of_text)), "<u4") for of_text in pieces]
-
-    @staticmethod
-    def _pieces(text: str) -> list[str]:
-        if _IN_A_RUN.search(text):
-            return _BEFORE_WORD.split(text)
-        return text.replace(" ", "\0 ").split("\0") if "\0" not in text else _BEFORE_WORD.split(text)
+
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        flat, index = np.frombuffer(b"".join(found), "<u4"), pieces.indices.to_numpy()
+        own = sizes[index]
+        upto = np.cumsum(own)
+        ids = flat[np.repeat((np.cumsum(sizes) - sizes)[index] - (upto - own), own) + np.arange(upto[-1])]
+        ends = np.append(0, upto)[np.searchsorted(starts, offsets)]
+        return np.split(ids, ends[1:-1])
 
     def decode(self, ids: list[list[int]]) -> list[str]:
         return self.tokenizer.decode_batch(ids, skip_special_tokens=False)
