@@ -12,8 +12,8 @@ from tickwise.operators import decode, price_feed, store
 from tickwise.operators.averages import moving_average
 from tickwise.operators.clock import clocked_ticks
 from tickwise.sources.tables import read_table, stream_table
-from tickwise.streaming import averages, candles, price, silver, sink
-from tickwise.streaming.state import latest_snapshot, read_batches
+from tickwise.streaming import averages, candles, pipeline, price, publish, silver, sink
+from tickwise.streaming.state import latest_snapshot
 
 
 def write_parts(df, order_col, folder, parts, name):
@@ -62,7 +62,7 @@ def test_candles_and_averages_resume_across_batches(spark, root, scratch):
                           f"{scratch}/c{minutes}/ck", minutes, compact_every=2))
         assert latest_snapshot(spark, f"{scratch}/c{minutes}/compacted", 100) == 3
         got = candles.stored(spark, f"{scratch}/c{minutes}")
-        assert read_batches(spark, f"{scratch}/c{minutes}/changes").select("batch_id").distinct().count() == 5
+        assert candles.changes(spark, f"{scratch}/c{minutes}").select("batch_id").distinct().count() == 5
         expected = batch_candles.candles(clocked_ticks(ticks), minutes)
         assert same_rows(rows(got), rows(expected)) is None
     run(averages.start(stream_table(spark, scratch, "ticks", 1), f"{scratch}/a5", f"{scratch}/a5/ck", 5))
@@ -75,16 +75,15 @@ def test_candles_and_averages_resume_across_batches(spark, root, scratch):
 def test_serving_sink_replays_and_resumes(spark, root, scratch):
     records = read_table(spark, root, "sink_records")
     defs = read_table(spark, root, "series_defs")
-    names = store.series_names(defs)
     writers = write_parts(records, "seq", scratch, 4, "sink_records")
     for w in writers[:2]:
         w()
-    run(sink.start(stream_table(spark, scratch, "sink_records", 1), names, f"{scratch}/s", f"{scratch}/s/ck",
+    run(sink.start(stream_table(spark, scratch, "sink_records", 1), defs, f"{scratch}/s", f"{scratch}/s/ck",
                    compact_every=2))
     writers[1]()  # a retried batch: the same writes delivered again
     for w in writers[2:]:
         w()
-    run(sink.start(stream_table(spark, scratch, "sink_records", 1), names, f"{scratch}/s", f"{scratch}/s/ck",
+    run(sink.start(stream_table(spark, scratch, "sink_records", 1), defs, f"{scratch}/s", f"{scratch}/s/ck",
                    compact_every=2))
     assert latest_snapshot(spark, f"{scratch}/s/compacted", 100) == 3
     valid = store.valid_writes(records, defs)
@@ -127,3 +126,55 @@ def test_price_updates_resume_without_repeating(spark, root, scratch):
     expected = (price_feed.updates(price_feed.gate(price_feed.candle_changes(records, width), width), width)
                 .select("tick", "seq", "ts", "price", "prev_price", "color", "direction"))
     assert same_rows(rows(got), rows(expected)) is None
+
+
+def interleaved(df, order_col, folder, name, parts=3):
+    """Files that each hold every ``parts``-th record, as several tasks of one job write them."""
+    for part in range(parts):
+        df.where(F.pmod(order_col, F.lit(parts)) == part).coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+        time.sleep(0.05)
+
+
+def test_records_out_of_order_are_not_lost(spark, root, scratch):
+    ticks, raw, records, defs = (read_table(spark, root, n) for n in ("ticks", "raw_quotes", "sink_records", "series_defs"))
+    for df, order, name in ((ticks, "offset", "ticks"), (raw, "offset", "raw_quotes"), (records, "seq", "sink_records")):
+        interleaved(df, order, scratch, name)
+    stream = lambda name: stream_table(spark, scratch, name, 1)
+    run(silver.start(stream("raw_quotes"), f"{scratch}/b", f"{scratch}/b/ck"))
+    assert same_rows(rows(silver.silver(spark, f"{scratch}/b")), rows(decode.to_ticks(raw))) is None
+    run(publish.start(stream("ticks"), f"{scratch}/p", f"{scratch}/p/ck"))
+    assert publish.records(spark, f"{scratch}/p").count() == ticks.where("ts_ms is not null").select("offset").distinct().count()
+    run(candles.start(stream("ticks"), f"{scratch}/c", f"{scratch}/c/ck", 5, compact_every=2))
+    assert same_rows(rows(candles.stored(spark, f"{scratch}/c")), rows(batch_candles.candles(clocked_ticks(ticks), 5))) is None
+    run(averages.start(stream("ticks"), f"{scratch}/a", f"{scratch}/a/ck", 5))
+    assert same_rows(rows(averages.stored(spark, f"{scratch}/a")), rows(moving_average(clocked_ticks(ticks), 5))) is None
+    run(sink.start(stream("sink_records"), defs, f"{scratch}/s", f"{scratch}/s/ck"))
+    valid = store.valid_writes(records, defs)
+    assert same_rows(rows(sink.feed(spark, f"{scratch}/s")), rows(store.change_feed(valid, store.seq_width(records)).drop("written_at"))) is None
+
+
+def test_averages_wait_for_the_slower_ticker(spark, scratch):
+    # Made-up ticks: B's second tick comes after A has passed the end of B's window.
+    batches = [[(1, "B", 10.0, 0), (2, "A", 1.0, 600_000)], [(3, "B", 30.0, 30_000)]]
+    for part in batches:
+        spark.createDataFrame(part, "offset long, ticker string, price double, ts_ms long").coalesce(1) \
+            .write.mode("append").parquet(f"{scratch}/ticks.parquet")
+        time.sleep(0.05)
+    run(averages.start(stream_table(spark, scratch, "ticks", 1), f"{scratch}/a", f"{scratch}/a/ck", 5))
+    got = rows(averages.stored(spark, f"{scratch}/a"))
+    assert same_rows(got, rows(moving_average(clocked_ticks(read_table(spark, scratch, "ticks")), 5))) is None
+    assert ("B", 60_000, 20.0) in got
+
+
+def test_continuous_job_survives_batches_without_ticks(spark, scratch):
+    good = '{"last": %d, "volume": {"timestamp": %d}}'
+    bodies = [["broken", None], [good % (5, 1000), good % (7, 2000)], ["{} {}"], [good % (9, 400_000)]]  # made up
+    for i, part in enumerate(bodies):
+        spark.createDataFrame([(i * 10 + j, 1, "A-B", body, None) for j, body in enumerate(part)],
+                              "offset long, feed_id long, ticker string, value string, received_at timestamp") \
+            .coalesce(1).write.mode("append").parquet(f"{scratch}/raw_quotes.parquet")
+        time.sleep(0.05)
+    run(pipeline.start(stream_table(spark, scratch, "raw_quotes", 1), f"{scratch}/j", f"{scratch}/j/ck"))
+    got = {(r.series, r.ts): r.asDict() for r in pipeline.serving_store(spark, f"{scratch}/j").collect()}
+    assert got["STATS_1M", 0]["intra_avg"] == 6.0 and got["MOVING_5M_AVG", 300_000]["price"] == 6.0
+    assert silver.dead_letters(spark, f"{scratch}/j/bronze").count() == 3

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions import labels
-from tickwise.operators.store import AVERAGE_SERIES, CANDLE_SERIES, DOC_FIELDS, MAX_INLINE_SERIES
+from tickwise.operators.store import AVERAGE_SERIES, CANDLE_SERIES, DOC_FIELDS
 
 MINUTE_MS = 60_000
 
@@ -92,18 +92,9 @@ def overlay(stored: DataFrame) -> DataFrame:
 def routed(stored: DataFrame, series_defs: DataFrame) -> DataFrame:
     """Stored rows with the UTC date of ``ts`` and the series kind, ready to split by both.
 
-    The served series are a handful of definitions; their kinds are inlined as
-    a map literal when there are few, and joined otherwise. Either way a row
-    of a series without a definition is left out.
+    A row of a series without a definition is left out.
     """
-    rows = series_defs.select("series", "kind").dropDuplicates(["series"]) \
-        .limit(MAX_INLINE_SERIES + 1).collect()
-    if len(rows) <= MAX_INLINE_SERIES:
-        pairs = [x for r in rows if r.series is not None for x in (F.lit(r.series), F.lit(r.kind))]
-        kind = F.try_element_at(F.create_map(*pairs), F.col("series")) if pairs else F.lit(None).cast("string")
-        with_kind = stored.withColumn("kind", kind).where(F.col("kind").isNotNull())
-    else:
-        kinds = series_defs.select("series", "kind").dropDuplicates(["series"])
-        with_kind = stored.join(kinds, "series")
+    kinds = series_defs.select("series", "kind").dropDuplicates(["series"])
+    with_kind = stored.join(kinds, "series")
     return with_kind.select("series", labels.utc_date("ts").alias("date"), "tick", "ts", "kind",
                             *DOC_FIELDS)

@@ -28,9 +28,6 @@ CANDLE_FIELDS = ["low", "high", "open", "close", "intra_avg"]
 UNKNOWN_SERIES = "unknown series"
 NULL_KEY = "null key"
 
-# Above this many served series, validation joins instead of inlining the names.
-MAX_INLINE_SERIES = 10_000
-
 
 def doc_columns(doc: str = "doc") -> list[Column]:
     return [F.col(f"{doc}.{f}").alias(f) for f in DOC_FIELDS]
@@ -41,23 +38,10 @@ def one_per_seq(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(["seq"])
 
 
-def series_names(series_defs: DataFrame) -> list[str] | None:
-    """Names of the served series, or None if there are too many to inline."""
-    rows = series_defs.select("series").distinct().limit(MAX_INLINE_SERIES + 1).collect()
-    if len(rows) > MAX_INLINE_SERIES:
-        return None
-    return [r.series for r in rows if r.series is not None]
-
-
 def with_validity(records: DataFrame, series_defs: DataFrame) -> DataFrame:
     """Add ``error``: 'unknown series', 'null key', or null for a storable write."""
-    names = series_names(series_defs)
-    if names is not None:
-        known = F.col("series").isin(names) if names else F.lit(False)
-        flagged = records.withColumn("_known", known)
-    else:
-        defs = series_defs.select("series").distinct().withColumn("_known", F.lit(True))
-        flagged = records.join(defs, "series", "left").fillna({"_known": False})
+    defs = series_defs.select("series").distinct().withColumn("_known", F.lit(True))
+    flagged = records.join(defs, "series", "left").fillna({"_known": False}).select(*records.columns, "_known")
     error = (F.when(~F.col("_known") | F.col("series").isNull(), UNKNOWN_SERIES)
              .when(F.col("tick").isNull() | F.col("ts").isNull(), NULL_KEY))
     return flagged.withColumn("error", error).drop("_known")

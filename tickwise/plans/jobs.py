@@ -19,9 +19,12 @@ ROUTED_COLUMNS = [c.split()[0] for c in ROUTED_SCHEMA.split(", ")]
 
 
 def write_routed(rows: DataFrame, path: str) -> None:
-    """Store rows split by series and UTC date; a rerun replaces the folders it writes."""
-    (rows.select(*ROUTED_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("series", "date").parquet(path))
+    """Store rows split by series and UTC date, replacing what the table held.
+
+    Rows of a date meet before they are written, so a folder has few files; a large date is split by size.
+    """
+    (rows.select(*ROUTED_COLUMNS).hint("rebalance", "series", "date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("series", "date").parquet(path))
 
 
 def read_routed(spark: SparkSession, path: str, series: str | None = None) -> DataFrame:

@@ -12,7 +12,6 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.operators.clock import DAY_MS
-from tickwise.operators.store import series_names
 from tickwise.session import checkpoint_root
 from tickwise.sources.tables import read_table, stream_table
 from tickwise.streaming import averages, candles, price, publish, silver, sink
@@ -94,8 +93,7 @@ def stream_moving_avg_30m(spark: SparkSession, root: str) -> DataFrame:
 def serving_sink(spark: SparkSession, root: str) -> DataFrame:
     """The seven serving tables after a stream of keyed writes is applied."""
     folder = job_folder(spark, "serving_sink", root)
-    names = series_names(read_table(spark, root, "series_defs")) or []
-    drain(sink.start(stream_table(spark, root, "sink_records"), names, folder, f"{folder}/checkpoint"))
+    drain(sink.start(stream_table(spark, root, "sink_records"), read_table(spark, root, "series_defs"), folder, f"{folder}/checkpoint"))
     return sink.tables(spark, folder)
 
 

@@ -1,10 +1,9 @@
 """Final-only moving averages from a tick stream.
 
-Window sums per (ticker, window end) stay pending while a counted tick can
-still reach them (the window end is ahead of the ticker's clock). A window is
-emitted once, in the first micro-batch whose stream time (greatest event time
-seen) reaches its end, and never revised: a tick that would count in an
-already emitted window is left out, as an append-only output requires.
+Window sums per (ticker, window end) stay pending while a tick of the ticker can
+still count in them: until the ticker's own clock reaches the window's end. Then
+the window is put out, once. Reading the table of a drained stream adds the
+pending windows whose end the stream as a whole has passed.
 """
 
 from __future__ import annotations
@@ -15,67 +14,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickwise.functions.numbers import MEAN_PARTS, PRICE_SCALE, mean_price
+from tickwise.functions.numbers import MEAN_PARTS, PRICE_SCALE, combined_sums, mean_price
 from tickwise.operators.averages import window_sums
 from tickwise.operators.clock import MINUTE_MS
 from tickwise.streaming import clock_state
-from tickwise.streaming.state import read_batches, read_generation, write_batch, write_generation
+from tickwise.streaming.state import newest_generation, read_batches, read_generation, write_batch, write_generation
 
-PENDING_SCHEMA = "ticker string, e bigint, s bigint, k bigint, n bigint, d double, emitted boolean"
-TIME_SCHEMA = "stream_time bigint"
+PENDING_SCHEMA = "ticker string, e bigint, s bigint, k bigint, n bigint, d double"
+STORED_SCHEMA = "tick string, ts bigint, price double"
+
+
+def _end_ms():
+    return F.try_multiply(F.col("e"), F.lit(MINUTE_MS))
+
+
+def _means(windows: DataFrame, scale: int) -> DataFrame:
+    return windows.where("n > 0").select(F.col("ticker").alias("tick"), _end_ms().alias("ts"), mean_price(scale).alias("price"))
 
 
 def apply_clocked(clocked: DataFrame, clock: DataFrame, batch_id: int, *, minutes: int, root: str,
                   scale: int = PRICE_SCALE) -> None:
     """Advance the pending windows under ``root`` by a micro-batch of already clocked ticks.
 
-    ``clock`` is the per-ticker clock state after the batch; stream time is its
-    greatest clock.
+    ``clock`` is the per-ticker clock state after the batch.
     """
-    spark = clocked.sparkSession
-    prior_pending = read_generation(spark, f"{root}/state/pending", batch_id - 1, PENDING_SCHEMA)
-    prior_time = read_generation(spark, f"{root}/state/time", batch_id - 1, TIME_SCHEMA)
-    stream_time = (prior_time.unionByName(clock.select(F.col("clock_ms").alias("stream_time")))
-                   .agg(F.max("stream_time").alias("stream_time"))).persist()
-    now = stream_time.scalar()
-    delta = window_sums(clocked, minutes, 0, scale).withColumn("emitted", F.lit(None).cast("boolean"))
-    both = prior_pending.withColumn("_src", F.lit(0)).unionByName(delta.withColumn("_src", F.lit(1)))
-    merged = both.groupBy("ticker", "e").agg(
-        F.coalesce(F.max(F.when(F.col("_src") == 0, F.col("emitted"))), F.lit(False)).alias("was_emitted"),
-        *[F.max(F.when(F.col("_src") == src, F.col(part))).alias(f"{side}_{part}")
-          for src, side in ((0, "prior"), (1, "new")) for part in MEAN_PARTS],
-        *[F.max(F.when(F.col("_src") == src, F.lit(True))).alias(f"{side}_seen")
-          for src, side in ((0, "prior"), (1, "new"))])
-    keep_new = ~F.col("was_emitted") & F.coalesce("new_seen", F.lit(False))
-    has_prior = F.coalesce("prior_seen", F.lit(False))
-
-    def total(part: str):
-        prior = F.when(has_prior, F.col(f"prior_{part}")).otherwise(F.lit(0))
-        new = F.when(keep_new, F.col(f"new_{part}")).otherwise(F.lit(0))
-        return F.try_add(prior, new) if part == "s" else prior + new
-
-    end_ms = F.try_multiply(F.col("e"), F.lit(MINUTE_MS))
-    due = ~F.col("was_emitted") & (F.col("n") > 0) & (end_ms <= now)
-    merged = (merged.select("ticker", "e", "was_emitted", *[total(p).alias(p) for p in MEAN_PARTS])
-              .withColumn("emit", F.coalesce(due, F.lit(False)))
-              .persist())
-
-    out = merged.where("emit").select(F.col("ticker").alias("tick"), end_ms.alias("ts"),
-                                      mean_price(scale).alias("price"))
-    write_batch(out, f"{root}/emitted", batch_id)
-    pending = (merged.join(clock.select("ticker", "clock_ms"), "ticker")
-               .where(F.coalesce(end_ms > F.col("clock_ms"), F.lit(True)))
-               .select("ticker", "e", *MEAN_PARTS, (F.col("was_emitted") | F.col("emit")).alias("emitted")))
-    write_generation(pending, f"{root}/state/pending", batch_id)
-    write_generation(stream_time, f"{root}/state/time", batch_id)
-    for df in (merged, stream_time):
-        df.unpersist()
+    prior = read_generation(clocked.sparkSession, f"{root}/state/pending", batch_id - 1, PENDING_SCHEMA)
+    merged = (clock_state.not_replayed(prior, clock, batch_id).unionByName(window_sums(clocked, minutes, 0, scale))
+              .groupBy("ticker", "e").agg(*combined_sums())
+              .join(clock.select("ticker", "clock_ms"), "ticker")
+              .withColumn("closed", F.coalesce(_end_ms() <= F.col("clock_ms"), F.lit(False))).persist())
+    write_batch(_means(merged.where("closed"), scale), f"{root}/emitted", batch_id)
+    write_generation(merged.where("not closed").select("ticker", "e", *MEAN_PARTS), f"{root}/state/pending", batch_id)
+    merged.unpersist()
 
 
 def process_batch(batch: DataFrame, batch_id: int, *, minutes: int, root: str, scale: int = PRICE_SCALE) -> None:
     spark = batch.sparkSession
     prior_clock = read_generation(spark, f"{root}/state/clock", batch_id - 1, clock_state.CLOCK_SCHEMA)
-    clocked, clock = clock_state.advance(batch, prior_clock)
+    fresh = clock_state.land(batch, root, batch_id)
+    landed = read_batches(spark, f"{root}/ticks", clock_state.TICK_SCHEMA)
+    clocked, clock = clock_state.advance(fresh, prior_clock, landed, batch_id)
     clock = clock.persist()
     apply_clocked(clocked, clock, batch_id, minutes=minutes, root=root, scale=scale)
     write_generation(clock, f"{root}/state/clock", batch_id)
@@ -93,9 +71,10 @@ def start(ticks: DataFrame, root: str, checkpoint: str, minutes: int, available_
     return writer.start()
 
 
-def stored(spark: SparkSession, root: str) -> DataFrame:
-    """Every emitted window: tick, ts (window end), price."""
-    out = read_batches(spark, f"{root}/emitted")
-    if out is None:
-        return spark.createDataFrame([], "tick string, ts bigint, price double")
-    return out.select("tick", "ts", "price")
+def stored(spark: SparkSession, root: str, clock_root: str | None = None, scale: int = PRICE_SCALE) -> DataFrame:
+    """Every window that has ended in the stream so far: tick, ts (window end), price."""
+    clock = clock_state.newest(spark, clock_root or root)
+    emitted = clock_state.counting(read_batches(spark, f"{root}/emitted", STORED_SCHEMA), clock).drop("batch_id")
+    pending = newest_generation(spark, f"{root}/state/pending", PENDING_SCHEMA)
+    ended = _means(pending, scale).where(F.col("ts") <= clock.agg(F.max("clock_ms")).scalar())
+    return emitted.unionByName(ended)

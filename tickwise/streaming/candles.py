@@ -75,7 +75,8 @@ def apply_clocked(clocked: DataFrame, clock: DataFrame, batch_id: int, *, minute
     """
     spark = clocked.sparkSession
     size = minutes * MINUTE_MS
-    prior_open = read_generation(spark, f"{root}/state/open", batch_id - 1, OPEN_SCHEMA)
+    prior_open = clock_state.not_replayed(
+        read_generation(spark, f"{root}/state/open", batch_id - 1, OPEN_SCHEMA), clock, batch_id)
     merged = merge(prior_open, batch_aggregates(admitted(clocked, minutes, grace_ms), scale)).persist()
     write_batch(as_changes(merged, scale), f"{root}/changes", batch_id)
     still_open = (merged.join(clock.select("ticker", "clock_ms"), "ticker")
@@ -90,7 +91,9 @@ def process_batch(batch: DataFrame, batch_id: int, *, minutes: int, grace_ms: in
                   scale: int = PRICE_SCALE, compact_every: int | None = None) -> None:
     spark = batch.sparkSession
     prior_clock = read_generation(spark, f"{root}/state/clock", batch_id - 1, clock_state.CLOCK_SCHEMA)
-    clocked, clock = clock_state.advance(batch, prior_clock)
+    fresh = clock_state.land(batch, root, batch_id)
+    landed = read_batches(spark, f"{root}/ticks", clock_state.TICK_SCHEMA)
+    clocked, clock = clock_state.advance(fresh, prior_clock, landed, batch_id)
     clock = clock.persist()
     apply_clocked(clocked, clock, batch_id, minutes=minutes, grace_ms=grace_ms, root=root, scale=scale)
     write_generation(clock, f"{root}/state/clock", batch_id)
@@ -111,45 +114,32 @@ def start(ticks: DataFrame, root: str, checkpoint: str, minutes: int, grace_ms:
     return writer.start()
 
 
-def changes(spark: SparkSession, root: str) -> DataFrame | None:
+def changes(spark: SparkSession, root: str) -> DataFrame:
     """Every emitted candle change with its micro-batch id."""
-    return read_batches(spark, f"{root}/changes")
+    return read_batches(spark, f"{root}/changes", f"{STORED_SCHEMA}, op string")
 
 
 STORED_SCHEMA = ("tick string, ts bigint, low double, high double, open double, close double, "
                  "intra_avg double")
 
 
-def _latest(spark: SparkSession, root: str, before_batch: int) -> DataFrame | None:
+def _latest(spark: SparkSession, root: str, before_batch: int, clock_root: str) -> DataFrame:
     """Per key, the latest candle written by batches below ``before_batch``, with that batch id."""
     upto = latest_snapshot(spark, f"{root}/compacted", before_batch)
-    parts = []
+    rows = changes(spark, root).where(F.col("batch_id") < before_batch).drop("op")
     if upto is not None:
-        parts.append(spark.read.parquet(f"{root}/compacted/upto={upto}"))
-    ch = changes(spark, root)
-    if ch is not None:
-        recent = ch.where(F.col("batch_id") < before_batch)
-        if upto is not None:
-            recent = recent.where(F.col("batch_id") > upto)
-        parts.append(recent.select("tick", "ts", *CANDLE_COLUMNS[2:], "batch_id"))
-    if not parts:
-        return None
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    latest = rows.groupBy("tick", "ts").agg(
+        snapshot = spark.read.schema(f"{STORED_SCHEMA}, batch_id bigint").parquet(f"{root}/compacted/upto={upto}")
+        rows = rows.where(F.col("batch_id") > upto).unionByName(snapshot)
+    latest = clock_state.counting(rows, clock_state.newest(spark, clock_root)).groupBy("tick", "ts").agg(
         F.max_by(F.struct(*CANDLE_COLUMNS[2:], "batch_id"), "batch_id").alias("_c"))
     return latest.select("tick", "ts", "_c.*")
 
 
-def compact(spark: SparkSession, root: str, upto_batch: int) -> None:
+def compact(spark: SparkSession, root: str, upto_batch: int, clock_root: str | None = None) -> None:
     """Fold the changes of batches up to ``upto_batch`` into a snapshot of the candle table."""
-    latest = _latest(spark, root, upto_batch + 1)
-    if latest is not None:
-        latest.write.mode("overwrite").parquet(f"{root}/compacted/upto={upto_batch}")
+    _latest(spark, root, upto_batch + 1, clock_root or root).write.mode("overwrite").parquet(f"{root}/compacted/upto={upto_batch}")
 
 
-def stored(spark: SparkSession, root: str) -> DataFrame:
-    """The candle table: per key, the latest change."""
-    latest = _latest(spark, root, 2 ** 62)
-    if latest is None:
-        return spark.createDataFrame([], STORED_SCHEMA)
-    return latest.select("tick", "ts", *CANDLE_COLUMNS[2:])
+def stored(spark: SparkSession, root: str, clock_root: str | None = None) -> DataFrame:
+    """The candle table: per key, the latest change. ``clock_root`` is where the clocks are kept, if not under ``root``."""
+    return _latest(spark, root, 2 ** 62, clock_root or root).select("tick", "ts", *CANDLE_COLUMNS[2:])

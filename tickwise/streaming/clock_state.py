@@ -1,40 +1,73 @@
 """Per-ticker arrival clocks carried across micro-batches.
 
-The state holds, per ticker, the greatest event time seen (``clock_ms``) and
-the greatest offset seen (``max_offset``). A row whose offset is not above
-its ticker's ``max_offset`` was delivered before and is skipped, so
-redelivered copies in later batches are never counted twice; the state is
-one row per ticker rather than one per offset.
+The state holds, per ticker, the greatest event time seen (``clock_ms``), the
+greatest offset seen (``max_offset``) and ``since``, the micro-batch from which
+the ticker's outputs count. Ticks usually arrive in offset order, and a batch
+goes on from the state. If one arrives below its ticker's greatest offset, the
+clocks of later ticks may have been wrong: the ticker is replayed from all its
+landed ticks, and what earlier batches put out for it no longer counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.operators.clock import one_per_offset, usable_ticks, with_clock
+from tickwise.operators.clock import usable_ticks, with_clock
 from tickwise.operators.scan import chunk_width
+from tickwise.streaming.state import newest_generation, not_landed, read_batch, read_batches, write_batch
 
-CLOCK_SCHEMA = "ticker string, clock_ms bigint, max_offset bigint"
+TICK_SCHEMA = "offset bigint, ticker string, price double, ts_ms bigint"
+CLOCK_SCHEMA = "ticker string, clock_ms bigint, max_offset bigint, since bigint"
 
 
-def advance(batch: DataFrame, prior: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Clock a micro-batch of ticks against the prior state.
+def land(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """Store a micro-batch's usable ticks that no earlier batch has under ``root/ticks``, and return them."""
+    spark, path = batch.sparkSession, f"{root}/ticks"
+    ticks = usable_ticks(batch).persist()
+    write_batch(not_landed(ticks, read_batches(spark, path, TICK_SCHEMA), batch_id), path, batch_id)
+    ticks.unpersist()
+    return read_batch(spark, path, TICK_SCHEMA, batch_id)
 
-    Returns (usable new ticks with ``clock_ms``, state after the batch).
+
+def advance(fresh: DataFrame, prior: DataFrame, landed: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Clock a micro-batch of new ticks against the prior state.
+
+    ``landed`` has all ticks stored so far, with their ``batch_id``. Returns
+    (usable ticks to count, with ``clock_ms``; state after the batch). Tickers
+    replayed in this batch have it as their ``since``.
     """
-    seen = prior.select("ticker", F.col("clock_ms").alias("_prior_clock"),
-                        F.col("max_offset").alias("_prior_offset"))
-    fresh_rows = (batch.join(seen, "ticker", "left")
-                  .where(F.col("_prior_offset").isNull() | (F.col("offset") > F.col("_prior_offset"))))
-    fresh = one_per_offset(usable_ticks(fresh_rows)).join(seen, "ticker", "left")
-    width = chunk_width(fresh_rows.select("offset"), "offset")
-    clocked = (with_clock(fresh, width)
+    seen = prior.select("ticker", F.col("clock_ms").alias("_prior_clock"), F.col("max_offset").alias("_prior_offset"))
+    late = fresh.join(seen, "ticker").where(F.col("offset") < F.col("_prior_offset")).select("ticker").distinct().persist()
+    ticks = fresh
+    if not late.isEmpty():
+        again = landed.where(F.col("batch_id") <= batch_id).join(late, "ticker", "left_semi").select(*fresh.columns)
+        ticks = fresh.join(late, "ticker", "left_anti").select(*fresh.columns).unionByName(again)
+        prior = prior.join(late, "ticker", "left_anti").select(*prior.columns)
+        seen = seen.join(late, "ticker", "left_anti")
+    ticks = usable_ticks(ticks)
+    clocked = (with_clock(ticks.join(seen, "ticker", "left"), chunk_width(ticks.select("offset"), "offset"))
                .withColumn("clock_ms", F.greatest("clock_ms", "_prior_clock"))
                .drop("_prior_clock", "_prior_offset"))
-    batch_state = fresh_rows.groupBy("ticker").agg(
-        F.max(F.when(F.col("price").isNotNull(), F.col("ts_ms"))).alias("clock_ms"),
-        F.max("offset").alias("max_offset"))
+    since = late.withColumn("since", F.lit(batch_id).cast("long"))
+    batch_state = (ticks.groupBy("ticker").agg(F.max("ts_ms").alias("clock_ms"), F.max("offset").alias("max_offset"))
+                   .join(since, "ticker", "left").withColumn("since", F.coalesce("since", F.lit(0).cast("long"))))
     state = (prior.unionByName(batch_state).groupBy("ticker")
-             .agg(F.max("clock_ms").alias("clock_ms"), F.max("max_offset").alias("max_offset")))
+             .agg(*[F.max(c).alias(c) for c in ("clock_ms", "max_offset", "since")]))
     return clocked, state
+
+
+def not_replayed(rows: DataFrame, clock: DataFrame, batch_id: int) -> DataFrame:
+    """Rows of earlier state without the tickers that ``batch_id`` replayed."""
+    return rows.join(clock.where(F.col("since") == batch_id).select("ticker"), "ticker", "left_anti").select(*rows.columns)
+
+
+def newest(spark: SparkSession, root: str) -> DataFrame:
+    return newest_generation(spark, f"{root}/state/clock", CLOCK_SCHEMA)
+
+
+def counting(outputs: DataFrame, clock: DataFrame) -> DataFrame:
+    """Outputs (``tick``, ``batch_id``, ...) from the micro-batches that count for their ticker."""
+    since = clock.where("since > 0").select(F.col("ticker").alias("tick"), "since")
+    return outputs.join(since, "tick", "left").where(F.col("since").isNull() | (F.col("batch_id") >= F.col("since"))) \
+        .select(*outputs.columns)

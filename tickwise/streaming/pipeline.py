@@ -20,7 +20,7 @@ from tickwise.operators import decode
 from tickwise.operators.clock import DAY_MS
 from tickwise.operators.store import DOC_FIELDS
 from tickwise.streaming import averages, candles, clock_state, silver
-from tickwise.streaming.state import read_batches, read_generation, write_generation
+from tickwise.streaming.state import read_batch, read_generation, write_generation
 
 CANDLE_SERIES = {"STATS_1M": 1, "STATS_5M": 5, "STATS_30M": 30, "STATS_60M": 60}
 AVERAGE_SERIES = {"MOVING_5M_AVG": 5, "MOVING_15M_AVG": 15, "MOVING_30M_AVG": 30}
@@ -30,12 +30,10 @@ def process_batch(batch: DataFrame, batch_id: int, *, root: str, candle_grace_ms
                   compact_every: int | None = None) -> None:
     silver.process_batch(batch, batch_id, root=f"{root}/bronze")
     spark = batch.sparkSession
-    ticks = read_batches(spark, f"{root}/bronze/silver")
-    if ticks is None:
-        return
-    fresh = ticks.where(F.col("batch_id") == batch_id).select(*decode.TICK_COLUMNS)
+    fresh = read_batch(spark, f"{root}/bronze/{silver.GOOD}", silver.TICK_SCHEMA, batch_id)
     prior_clock = read_generation(spark, f"{root}/state/clock", batch_id - 1, clock_state.CLOCK_SCHEMA)
-    clocked, clock = clock_state.advance(fresh, prior_clock)
+    landed = silver.silver_rows(spark, f"{root}/bronze")
+    clocked, clock = clock_state.advance(fresh, prior_clock, landed, batch_id)
     clocked, clock = clocked.persist(), clock.persist()
     for series, minutes in CANDLE_SERIES.items():
         candles.apply_clocked(clocked, clock, batch_id, minutes=minutes, grace_ms=candle_grace_ms,
@@ -47,7 +45,7 @@ def process_batch(batch: DataFrame, batch_id: int, *, root: str, candle_grace_ms
     clock.unpersist()
     if compact_every and (batch_id + 1) % compact_every == 0:
         for series in CANDLE_SERIES:
-            candles.compact(spark, f"{root}/store/{series}", batch_id)
+            candles.compact(spark, f"{root}/store/{series}", batch_id, root)
 
 
 def start(raw: DataFrame, root: str, checkpoint: str, available_now: bool = True,
@@ -65,9 +63,9 @@ def serving_store(spark: SparkSession, root: str) -> DataFrame:
     """All seven served series as one table: series, tick, ts and the six document fields."""
     parts = []
     for series in CANDLE_SERIES:
-        parts.append(candles.stored(spark, f"{root}/store/{series}").withColumn("series", F.lit(series)))
+        parts.append(candles.stored(spark, f"{root}/store/{series}", root).withColumn("series", F.lit(series)))
     for series in AVERAGE_SERIES:
-        parts.append(averages.stored(spark, f"{root}/store/{series}").withColumn("series", F.lit(series)))
+        parts.append(averages.stored(spark, f"{root}/store/{series}", root).withColumn("series", F.lit(series)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)

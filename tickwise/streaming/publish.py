@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickwise.streaming.state import read_batches, read_generation, write_batch, write_generation
-
-SEEN_SCHEMA = "ticker string, max_offset bigint"
+from tickwise.streaming.state import not_landed, read_batches, write_batch
 
+RECORD_SCHEMA = "offset bigint, key string, value string"
 
 TICK_FIELDS = ["ticker", "price", "ts_ms"]
 
@@ -33,18 +32,10 @@ def keyed_json(ticks: DataFrame) -> DataFrame:
 
 
 def process_batch(batch: DataFrame, batch_id: int, *, root: str) -> None:
-    spark = batch.sparkSession
-    prior = read_generation(spark, f"{root}/state/seen", batch_id - 1, SEEN_SCHEMA)
-    fresh = (batch.join(prior, "ticker", "left")
-             .where(F.col("max_offset").isNull() | (F.col("offset") > F.col("max_offset")))
-             .drop("max_offset")
-             .dropDuplicates(["offset"])
-             .persist())
-    write_batch(keyed_json(fresh), f"{root}/records", batch_id)
-    seen = (prior.unionByName(fresh.groupBy("ticker").agg(F.max("offset").alias("max_offset")))
-            .groupBy("ticker").agg(F.max("max_offset").alias("max_offset")))
-    write_generation(seen, f"{root}/state/seen", batch_id)
-    fresh.unpersist()
+    batch = batch.persist()
+    landed = read_batches(batch.sparkSession, f"{root}/records", RECORD_SCHEMA)
+    write_batch(keyed_json(not_landed(batch, landed, batch_id)), f"{root}/records", batch_id)
+    batch.unpersist()
 
 
 def start(ticks: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -56,7 +47,4 @@ def start(ticks: DataFrame, root: str, checkpoint: str, available_now: bool = Tr
 
 
 def records(spark: SparkSession, root: str) -> DataFrame:
-    out = read_batches(spark, f"{root}/records")
-    if out is None:
-        return spark.createDataFrame([], "offset bigint, key string, value string")
-    return out.select("offset", "key", "value")
+    return read_batches(spark, f"{root}/records", RECORD_SCHEMA).select("offset", "key", "value")

@@ -1,10 +1,9 @@
 """Bronze quote records to silver ticks, as a stream.
 
 Each micro-batch decodes its records once, writes the good ones to the silver
-table and the rest, with a reason, to the dead-letter table, and records how
-many of each it saw. Counts are also published as observed metrics on the
-query's progress. Redelivered records are recognised by their offset against a
-per-ticker high-water mark, so each record lands once.
+table and the rest, with a reason, to the dead-letter table. Counts are also published as observed metrics on the
+query's progress. A redelivered record is recognised by its offset among those
+already landed, so each record lands once, in whatever order records arrive.
 """
 
 from __future__ import annotations
@@ -16,29 +15,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwise.operators import decode
-from tickwise.streaming.state import read_batches, read_generation, write_batch, write_generation
+from tickwise.streaming.state import not_landed, read_batches, write_batch
 
-SEEN_SCHEMA = "ticker string, max_offset bigint"
+TICK_SCHEMA = "offset bigint, ticker string, price double, ts_ms bigint"
+GOOD, REJECTED = "decoded/rejected=false", "decoded/rejected=true"
+DEAD_LETTER_SCHEMA = "offset bigint, value string, error string"
 
 
 def process_batch(batch: DataFrame, batch_id: int, *, root: str) -> None:
+    """Land a micro-batch's new records with one write, good ones and dead letters in folders of their own."""
     spark = batch.sparkSession
-    prior = read_generation(spark, f"{root}/state/seen", batch_id - 1, SEEN_SCHEMA)
-    fresh = (batch.join(prior, "ticker", "left")
-             .where(F.col("max_offset").isNull() | (F.col("offset") > F.col("max_offset")))
-             .drop("max_offset")
-             .dropDuplicates(["offset"])
-             .persist())
-    write_batch(fresh.where(F.col("error").isNull()).select(*decode.TICK_COLUMNS), f"{root}/silver", batch_id)
-    write_batch(fresh.where(F.col("error").isNotNull()).select(*decode.DEAD_LETTER_COLUMNS),
-                f"{root}/dead_letters", batch_id)
-    counts = fresh.agg(F.count(F.when(F.col("error").isNull(), 1)).alias("good"),
-                       F.count(F.when(F.col("error").isNotNull(), 1)).alias("rejected"))
-    write_batch(counts, f"{root}/batch_counts", batch_id)
-    seen = (prior.unionByName(fresh.groupBy("ticker").agg(F.max("offset").alias("max_offset")))
-            .groupBy("ticker").agg(F.max("max_offset").alias("max_offset")))
-    write_generation(seen, f"{root}/state/seen", batch_id)
-    fresh.unpersist()
+    batch = batch.persist()
+    landed = silver_rows(spark, root).select("offset", "batch_id") \
+        .unionByName(read_batches(spark, f"{root}/{REJECTED}", DEAD_LETTER_SCHEMA).select("offset", "batch_id"))
+    fresh = not_landed(batch, landed, batch_id).withColumn("rejected", F.col("error").isNotNull())
+    write_batch(fresh.withColumn("value", F.when(F.col("rejected"), F.col("value"))), f"{root}/decoded", batch_id, ["rejected"])
+    batch.unpersist()
 
 
 def start(raw: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -55,19 +47,21 @@ def start(raw: DataFrame, root: str, checkpoint: str, available_now: bool = True
     return writer.start()
 
 
+def silver_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Silver ticks with the micro-batch that landed them."""
+    return read_batches(spark, f"{root}/{GOOD}", TICK_SCHEMA)
+
+
 def silver(spark: SparkSession, root: str) -> DataFrame:
-    out = read_batches(spark, f"{root}/silver")
-    if out is None:
-        return spark.createDataFrame([], "offset bigint, ticker string, price double, ts_ms bigint")
-    return out.select(*decode.TICK_COLUMNS)
+    return silver_rows(spark, root).select(*decode.TICK_COLUMNS)
 
 
 def dead_letters(spark: SparkSession, root: str) -> DataFrame:
-    out = read_batches(spark, f"{root}/dead_letters")
-    if out is None:
-        return spark.createDataFrame([], "offset bigint, value string, error string")
-    return out.select(*decode.DEAD_LETTER_COLUMNS)
+    return read_batches(spark, f"{root}/{REJECTED}", DEAD_LETTER_SCHEMA).select(*decode.DEAD_LETTER_COLUMNS)
 
 
-def batch_counts(spark: SparkSession, root: str) -> DataFrame | None:
-    return read_batches(spark, f"{root}/batch_counts")
+def batch_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Good and rejected records of each micro-batch."""
+    both = read_batches(spark, f"{root}/{GOOD}", "offset bigint").withColumn("good", F.lit(1)).unionByName(
+        read_batches(spark, f"{root}/{REJECTED}", "offset bigint").withColumn("good", F.lit(0)))
+    return both.groupBy("batch_id").agg(F.sum("good").alias("good"), F.sum(1 - F.col("good")).alias("rejected"))

@@ -1,21 +1,15 @@
 """The serving sink as a stream: keyed whole-row upserts with a change feed.
 
 Each micro-batch of writes is validated (bad writes are dead-lettered with a
-reason), copies of writes applied before are dropped by ``seq``, and every
-good write is labelled against the key's last write before the batch and the
-batch's own earlier writes: insert, replace, delete, or no change for a
-tombstone of an absent key. The labelled writes are appended to a log split
-by series, UTC date of ``ts`` and batch id. The log is the store: each
-series' table is the last write per key in that series' folder, and the
-change feed is the log's labelled rows.
-
-Only the (series, date) folders a batch touches are read back to label it,
-so a batch costs what it touches, not the whole history. Every
-``compact_every`` batches the log is folded into a snapshot holding one row
-per key ever written (its last write, tombstones included); later batches
-read the newest snapshot plus the log written after it. A write whose seq is
-not above its key's last applied seq is a copy or an outdated write and
-changes nothing.
+reason) and every good write that hasn't landed before, by its ``seq``, is
+appended to a log. The log is the store: the tables are the last write per key,
+and the change feed labels each write against the key's previous one in seq
+order. Both are derived when read, so writes may arrive in any order and
+replaying a batch changes nothing.
+
+Every ``compact_every`` batches the log is folded into a snapshot with the last
+write of each key (tombstones included); the tables are read from the newest
+snapshot and the log written after it.
 """
 
 from __future__ import annotations
@@ -26,45 +20,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickwise.functions.labels import utc_date
 from tickwise.operators import store
-from tickwise.operators.scan import chunk_width
-from tickwise.streaming.state import latest_snapshot, path_exists, read_batches, write_batch
+from tickwise.streaming.state import latest_snapshot, not_landed, read_batches, write_batch
 
-MAX_TOUCHED_PARTITIONS = 100_000
-LAST_COLUMNS = ["series", "tick", "ts", "seq", "doc", "written_at"]
+LOG_SCHEMA = ("seq bigint, series string, tick string, ts bigint, doc struct<low:double,high:double,open:double,"
+              "close:double,intra_avg:double,price:double>, written_at timestamp")
+LOG_COLUMNS = ["seq", *store.KEY, "doc", "written_at"]
+DEAD_LETTER_SCHEMA = "seq bigint, series string, tick string, ts bigint, error string"
 
 
-def _read_parts(spark: SparkSession, base: str, touched: list | None) -> DataFrame | None:
-    if touched is None:
-        return spark.read.parquet(base) if path_exists(spark, base) else None
-    paths = [p for p in (f"{base}/series={s}/date={d}" for s, d in touched) if path_exists(spark, p)]
-    if not paths:
-        return None
-    return spark.read.option("basePath", base).parquet(*paths)
+def log(spark: SparkSession, root: str) -> DataFrame:
+    """Every applied write with its micro-batch."""
+    return read_batches(spark, f"{root}/log", LOG_SCHEMA)
 
 
-def last_writes(spark: SparkSession, root: str, before_batch: int, touched: list | None = None) -> DataFrame | None:
-    """Per key, the last write applied by batches below ``before_batch`` (tombstones included).
-
-    Reads the newest snapshot and the log written after it, restricted to the
-    (series, date) folders in ``touched`` when given.
-    """
+def last_writes(spark: SparkSession, root: str, before_batch: int = 2 ** 62) -> DataFrame:
+    """Per key, the last write among batches below ``before_batch`` (tombstones included)."""
     upto = latest_snapshot(spark, f"{root}/compacted", before_batch)
-    parts = []
+    rows = log(spark, root).where(F.col("batch_id") < before_batch)
     if upto is not None:
-        snap = _read_parts(spark, f"{root}/compacted/upto={upto}", touched)
-        if snap is not None:
-            parts.append(snap.select(*LAST_COLUMNS))
-    log_rows = _read_parts(spark, f"{root}/log", touched)
-    if log_rows is not None:
-        recent = log_rows.where(F.col("batch_id") < before_batch)
-        if upto is not None:
-            recent = recent.where(F.col("batch_id") > upto)
-        parts.append(recent.select(*LAST_COLUMNS))
-    if not parts:
-        return None
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        snapshot = spark.read.schema(LOG_SCHEMA).parquet(f"{root}/compacted/upto={upto}")
+        rows = rows.where(F.col("batch_id") > upto).select(*LOG_COLUMNS).unionByName(snapshot)
     return (rows.groupBy(*store.KEY)
             .agg(F.max_by(F.struct("seq", "doc", "written_at"), "seq").alias("_l"))
             .select(*store.KEY, "_l.*"))
@@ -72,84 +48,46 @@ def last_writes(spark: SparkSession, root: str, before_batch: int, touched: list
 
 def compact(spark: SparkSession, root: str, upto_batch: int) -> None:
     """Fold the log up to ``upto_batch`` into a snapshot of each key's last write."""
-    last = last_writes(spark, root, upto_batch + 1)
-    if last is None:
-        return
-    (last.withColumn("date", utc_date("ts").cast("string"))
-     .write.mode("overwrite").partitionBy("series", "date")
-     .parquet(f"{root}/compacted/upto={upto_batch}"))
+    last_writes(spark, root, upto_batch + 1).write.mode("overwrite").parquet(f"{root}/compacted/upto={upto_batch}")
 
 
-def process_batch(batch: DataFrame, batch_id: int, *, root: str, series: list[str],
+def process_batch(batch: DataFrame, batch_id: int, *, root: str, series_defs: DataFrame,
                   compact_every: int | None = None) -> None:
     spark = batch.sparkSession
-    log_root = f"{root}/log"
-    known = F.col("series").isin(series) if series else F.lit(False)
-    error = (F.when(~known | F.col("series").isNull(), store.UNKNOWN_SERIES)
-             .when(F.col("tick").isNull() | F.col("ts").isNull(), store.NULL_KEY))
-    checked = batch.withColumn("error", error).persist()
-    write_batch(store.one_per_seq(checked.where(F.col("error").isNotNull()))
-                .select("seq", "series", "tick", "ts", "error"), f"{root}/dead_letters", batch_id)
-
-    good = (store.one_per_seq(checked.where(F.col("error").isNull()).drop("error"))
-            .withColumn("date", utc_date("ts").cast("string")))
-    touched = [(r.series, r.date) for r in
-               good.select("series", "date").distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()]
-    last = last_writes(spark, root, batch_id, None if len(touched) > MAX_TOUCHED_PARTITIONS else touched)
-    if last is not None:
-        seen = last.select(*store.KEY, F.col("seq").alias("_last_seq"))
-        fresh = (good.join(seen, store.KEY, "left")
-                 .where(F.col("_last_seq").isNull() | (F.col("seq") > F.col("_last_seq")))
-                 .drop("_last_seq"))
-        carry = (last.withColumn("date", utc_date("ts").cast("string"))
-                 .withColumn("_carry", F.lit(True)))
-        rows = fresh.withColumn("_carry", F.lit(False)).unionByName(carry, allowMissingColumns=True)
-    else:
-        rows = good.withColumn("_carry", F.lit(False))
-    width = chunk_width(rows.select("seq"), "seq")
-    labelled = (store.labelled(rows, width).where(~F.col("_carry"))
-                .select("seq", "series", "tick", "ts", "date", "op", "doc", "written_at"))
-    write_batch(labelled, log_root, batch_id, partition_by=["series", "date"])
+    checked = store.with_validity(batch, series_defs).persist()
+    bad, good = checked.where(F.col("error").isNotNull()), checked.where(F.col("error").isNull())
+    write_batch(store.one_per_seq(bad).select("seq", *store.KEY, "error"), f"{root}/dead_letters", batch_id)
+    write_batch(not_landed(good, log(spark, root), batch_id, "seq").select(*LOG_COLUMNS), f"{root}/log", batch_id)
     checked.unpersist()
     if compact_every and (batch_id + 1) % compact_every == 0:
         compact(spark, root, batch_id)
 
 
-def start(records: DataFrame, series: list[str], root: str, checkpoint: str,
+def start(records: DataFrame, series_defs: DataFrame, root: str, checkpoint: str,
           available_now: bool = True, compact_every: int | None = 100) -> StreamingQuery:
     """Start applying a stream of keyed writes to the serving store under ``root``."""
     writer = (records.writeStream
-              .foreachBatch(partial(process_batch, root=root, series=series, compact_every=compact_every))
+              .foreachBatch(partial(process_batch, root=root, series_defs=series_defs, compact_every=compact_every))
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def log(spark: SparkSession, root: str) -> DataFrame | None:
-    return read_batches(spark, f"{root}/log")
-
-
 def feed(spark: SparkSession, root: str) -> DataFrame:
-    """The change feed: every applied write, labelled, in seq order."""
-    lg = log(spark, root)
-    if lg is None:
-        return spark.createDataFrame([], "seq bigint, series string, tick string, ts bigint, op string")
-    return lg.where(F.col("op").isNotNull()).select("seq", "series", "tick", "ts", "op", *store.doc_columns())
+    """The change feed: every write that changes the store, labelled insert, replace or delete."""
+    writes = log(spark, root).select(*LOG_COLUMNS)
+    return store.change_feed(writes, store.seq_width(writes)).drop("written_at")
 
 
 def tables(spark: SparkSession, root: str, series: str | None = None) -> DataFrame:
     """The stored rows (all series, or one by name): last write per key, tombstoned keys absent."""
-    last = last_writes(spark, root, 2 ** 62)
-    if last is None:
-        return spark.createDataFrame([], "series string, tick string, ts bigint, low double, high double, "
-                                         "open double, close double, intra_avg double, price double")
+    last = last_writes(spark, root)
     if series is not None:
         last = last.where(F.col("series") == series)
     return (last.where(F.col("doc").isNotNull())
             .select("series", "tick", "ts", *store.doc_columns()))
 
 
-def dead_letters(spark: SparkSession, root: str) -> DataFrame | None:
-    out = read_batches(spark, f"{root}/dead_letters")
-    return None if out is None else store.one_per_seq(out).drop("batch_id")
+def dead_letters(spark: SparkSession, root: str) -> DataFrame:
+    return store.one_per_seq(read_batches(spark, f"{root}/dead_letters", DEAD_LETTER_SCHEMA)).drop("batch_id")

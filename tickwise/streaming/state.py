@@ -20,13 +20,21 @@ def generation_path(root: str, gen: int) -> str:
 
 
 def read_generation(spark: SparkSession, root: str, gen: int, schema: StructType | str) -> DataFrame:
-    """State as written by micro-batch ``gen``; empty before the first batch."""
-    path = generation_path(root, gen)
-    if gen < 0 or not path_exists(spark, f"{path}/_SUCCESS"):
+    """State as written by micro-batch ``gen``; empty before the first batch, an error if it is missing later."""
+    if gen < 0:
         return spark.createDataFrame([], schema)
+    path = generation_path(root, gen)
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        raise FileNotFoundError(f"the state of micro-batch {gen} is missing: {path}")
     return spark.read.schema(schema).parquet(path)
 
 
+def newest_generation(spark: SparkSession, root: str, schema: StructType | str) -> DataFrame:
+    """The state after the last finished micro-batch; empty if there is none."""
+    gen = _newest(spark, root, "gen=", 2 ** 62)
+    return read_generation(spark, root, -1 if gen is None else gen, schema)
+
+
 def write_generation(df: DataFrame, root: str, gen: int) -> None:
     """Write the state after micro-batch ``gen``; a retry of the batch overwrites it."""
     df.write.mode("overwrite").parquet(generation_path(root, gen))
@@ -39,28 +47,44 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str]
     writer.partitionBy(*(partition_by or []), "batch_id").parquet(root)
 
 
-def read_batches(spark: SparkSession, root: str, schema: StructType | str | None = None) -> DataFrame | None:
-    """Everything written by ``write_batch`` under ``root``, or None if nothing was."""
+def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """Everything written by ``write_batch`` under ``root``, with its ``batch_id``; empty if nothing was."""
+    schema = f"{schema}, batch_id bigint"
     if not path_exists(spark, root):
-        return None
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(root)
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(root)
+
+
+def read_batch(spark: SparkSession, root: str, schema: str, batch_id: int) -> DataFrame:
+    """What micro-batch ``batch_id`` wrote, from its own folder."""
+    path = f"{root}/batch_id={batch_id}"
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def not_landed(batch: DataFrame, landed: DataFrame, batch_id: int, number: str = "offset") -> DataFrame:
+    """Rows of a micro-batch, one per ``number``, that no earlier batch landed.
+
+    Only a record's own number proves that it is a copy; records may arrive in any order. Landed rows are
+    read in the batch's range of numbers, which the files' statistics narrow down.
+    """
+    lo, hi = batch.agg(F.min(number), F.max(number)).first()
+    if lo is None:
+        return batch.where(F.lit(False))
+    earlier = landed.where((F.col("batch_id") < batch_id) & F.col(number).between(lo, hi)).select(number)
+    return batch.dropDuplicates([number]).join(earlier, number, "left_anti")
 
 
 def latest_snapshot(spark: SparkSession, folder: str, before_batch: int) -> int | None:
     """The newest finished snapshot ``folder/upto=N`` with ``N < before_batch``, or None."""
+    return _newest(spark, folder, "upto=", before_batch)
+
+
+def _newest(spark: SparkSession, folder: str, prefix: str, below: int) -> int | None:
     if not path_exists(spark, folder):
         return None
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            upto = int(name[len("upto="):])
-            if upto < before_batch:
-                done.append(upto)
-    return max(done) if done else None
+    numbers = sorted((int(s.getPath().getName()[len(prefix):]) for s in fs.listStatus(path)
+                      if s.getPath().getName().startswith(prefix)), reverse=True)
+    return next((n for n in numbers if n < below and path_exists(spark, f"{folder}/{prefix}{n}/_SUCCESS")), None)
