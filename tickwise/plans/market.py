@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwise.operators import averages, candles, series
+from tickwise.operators import averages, candles, series, signals
 from tickwise.operators.clock import DAY_MS, clocked_ticks, event_time_high
 from tickwise.operators.scan import chunk_width
 from tickwise.sources.tables import read_table
@@ -90,3 +90,14 @@ def all_series(spark: SparkSession, root: str) -> DataFrame:
     """All seven served series computed from ticks, with a series column."""
     ticks = read_table(spark, root, "ticks")
     return series_from_clocked(clocked_ticks(ticks), stream_time=event_time_high(ticks))
+
+
+def candle_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Candles of all sizes that late ticks changed after their window had closed."""
+    return signals.restatements(_clocked(spark, root))
+
+
+def average_crossovers(spark: SparkSession, root: str) -> DataFrame:
+    """Where the 5-minute moving average crosses the 30-minute one."""
+    ticks = read_table(spark, root, "ticks")
+    return signals.crossovers(clocked_ticks(ticks), 5, 30, event_time_high(ticks))

@@ -97,6 +97,14 @@ def serving_sink(spark: SparkSession, root: str) -> DataFrame:
     return sink.tables(spark, folder)
 
 
+def serving_store_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """The last write of each key, deletions kept, after a stream that compacts its log every other batch."""
+    folder = job_folder(spark, "serving_store_compaction", root)
+    drain(sink.start(stream_table(spark, root, "sink_records"), read_table(spark, root, "series_defs"), folder,
+                     f"{folder}/checkpoint", compact_every=2))
+    return sink.compacted(spark, folder)
+
+
 def rt_price_updates(spark: SparkSession, root: str) -> DataFrame:
     """Live price updates emitted by the stateful price stream."""
     folder = job_folder(spark, "rt_price_updates", root)

@@ -89,5 +89,11 @@ def tables(spark: SparkSession, root: str, series: str | None = None) -> DataFra
             .select("series", "tick", "ts", *store.doc_columns()))
 
 
+def compacted(spark: SparkSession, root: str) -> DataFrame:
+    """One row per key ever written: its last write's seq and fields, and whether that deleted the key."""
+    return last_writes(spark, root).select(*store.KEY, F.col("seq").alias("last_seq"), F.col("doc").isNull().alias("deleted"),
+                                           *store.doc_columns())
+
+
 def dead_letters(spark: SparkSession, root: str) -> DataFrame:
     return store.one_per_seq(read_batches(spark, f"{root}/dead_letters", DEAD_LETTER_SCHEMA)).drop("batch_id")
