@@ -38,7 +38,7 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     documents = table(spark, root, "documents")
     mixed = mixing.mix_sources(documents, mixing.repeating_weights(documents, SOURCE_WEIGHTS))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", F.try_element_at("positions", F.lit(1)).alias("position")) \
-        .sort("position")
+        .sort("position", "doc_id")
 
 
 def quality_model(spark: SparkSession, root: str, documents: DataFrame) -> quality.QualityModel:
