@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tickwise.llm import embeddings, jobs, language, quality
 from tickwise.llm.components import connected_components
+from tickwise.llm.sampling import sample_order
 
 
 @pytest.fixture(scope="module")
@@ -73,9 +74,9 @@ def test_classifiers_take_odd_texts(spark):
     assert all(0 <= r["score"] <= 1 for r in found)
     none = language.language_dictionaries(df.limit(0))
     assert df.select(language.predict_language(F.col("text"), none)["lang"]).distinct().count() == 1
-    labelled = df.withColumn("good", (F.length("text") > 10).cast("int"))
+    labelled = df.withColumn("good", (F.length("text") > 10).cast("int")).withColumn("order", sample_order(F.col("text")))
     for rows in (labelled, labelled.limit(0), labelled.where("good = 1")):
-        scores = [r[0] for r in df.select(quality.quality_score(F.col("text"), quality.fit_quality(rows, "good"))).collect()]
+        scores = [r[0] for r in df.select(quality.quality_score(F.col("text"), quality.fit_quality(rows, rows, "good"))).collect()]
         assert all(0 <= s <= 1 for s in scores)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm import decontamination, embeddings, language, licenses, mixing, quality, repeats, simhash, token_files
+from tickwise.llm.sampling import sample_order
 from tickwise.session import checkpoint_root
 from tickwise.sources.tables import table_path
 
@@ -44,8 +45,8 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
 def quality_model(spark: SparkSession, root: str, documents: DataFrame) -> quality.QualityModel:
     """Fitted on labelled ``documents`` that aren't held out."""
     labels = table(spark, root, "labels").select(F.col("doc_id").alias("labelled_id"), "quality")
-    labelled = documents.where(~held_out()).join(labels, F.col("doc_id") == F.col("labelled_id")).select("text", "quality")
-    return quality.fit_quality(labelled, "quality")
+    orders = documents.where(~held_out() & F.col("text").isNotNull()).select("doc_id", sample_order(F.col("text")).alias("order"))
+    return quality.fit_quality(documents, orders.join(labels, F.col("doc_id") == F.col("labelled_id")), "quality")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

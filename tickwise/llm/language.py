@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.llm.sampling import labelled_sample
+from tickwise.llm.sampling import labelled_sample, sample_order
 
 UNKNOWN = "und"
 PASSAGES = 200
@@ -36,8 +36,9 @@ def language_dictionaries(labelled: DataFrame, passages: int = PASSAGES, passage
     language, starting at a place given by the text's hash, so what reaches the driver has a fixed bound
     for each language.
     """
+    labels = labelled.where("text is not null").select("lang", sample_order(F.col("text")).alias("order"))
     at = F.pmod("order", F.greatest(F.length("text") - passage_chars, F.lit(1))).cast("int") + 1
-    rows = labelled_sample(labelled, "lang", passages).select("label", "order", F.substring("text", at, F.lit(passage_chars)).alias("part"))
+    rows = labelled_sample(labelled, labels, "lang", passages).select("label", "order", F.substring("text", at, F.lit(passage_chars)).alias("part"))
     content: dict[str, bytes] = {}
     for row in sorted(rows.collect(), key=lambda r: (r["label"], r["order"])):
         content[row["label"]] = content.get(row["label"], b"") + letters_of(row["part"]) + b"\n"

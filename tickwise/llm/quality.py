@@ -84,15 +84,15 @@ class QualityModel:
         return np.clip(out, 0, 1)
 
 
-def fit_quality(labelled: DataFrame, label: str, per_label: int = PER_LABEL) -> QualityModel:
-    """Fit on at most ``per_label`` different texts of each label (0 or 1) of ``labelled`` (text and the label)."""
+def fit_quality(texts: DataFrame, labels: DataFrame, label: str, per_label: int = PER_LABEL) -> QualityModel:
+    """Fit on at most ``per_label`` different texts of each label (0 or 1); see ``labelled_sample`` for ``texts`` and ``labels``."""
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, found in style_terms(batch["text"]):
                 yield pa.RecordBatch.from_arrays([batch["label"].slice(first, len(found)), batch["order"].slice(first, len(found)),
                                                   pa.array([row.tobytes() for row in found], pa.binary())], ["label", "order", "terms"])
 
-    sample = labelled_sample(labelled.where(F.col(label).isin(0, 1)), label, per_label)
+    sample = labelled_sample(texts, labels.where(F.col(label).isin(0, 1)), label, per_label)
     rows = sorted(sample.select(F.col("label").cast("int"), "order", "text").mapInArrow(terms, "label int, order long, terms binary").collect())
     if not rows:
         return QualityModel(np.zeros(TERMS, np.float32), np.zeros((TERMS, 1), np.float32), np.zeros((0, 1), np.float32), np.zeros(0))

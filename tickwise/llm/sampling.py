@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def labelled_sample(rows: DataFrame, label: str, per_label: int) -> DataFrame:
-    """At most ``per_label`` rows of each label with different texts, chosen by the texts' hashes.
+def sample_order(text: Column) -> Column:
+    """The hash by which texts are chosen."""
+    return F.xxhash64(F.lit("sample"), text)
 
-    ``rows`` has ``text`` and the label column; rows where either is null are left out. Copies of a text
-    count once. Only hashes are ranked, and each task keeps its smallest ones before the shuffle; the chosen
-    ones, at most ``per_label`` for each label, are few enough to broadcast.
+
+def labelled_sample(texts: DataFrame, labels: DataFrame, label: str, per_label: int) -> DataFrame:
+    """(label, order, text) of at most ``per_label`` different texts of each label, those of the smallest hashes.
+
+    ``texts`` has ``text``; ``labels`` has the label column and ``order``, the text's ``sample_order``, so texts
+    themselves needn't be joined with labels. Null texts and labels are left out. Copies of a text count once.
+    Each task keeps its smallest hashes before the shuffle; the chosen ones are few enough to broadcast.
     """
-    known = rows.where(F.col("text").isNotNull() & F.col(label).isNotNull()).select(F.col(label).alias("label"), "text")
-    order = F.xxhash64(F.lit("sample"), "text")
-    ranked = known.select("label", order.alias("order")).distinct() \
+    ranked = labels.where(F.col(label).isNotNull()).select(F.col(label).alias("label"), "order").distinct() \
         .withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy("order"))) \
         .where(F.col("rank") <= per_label).select("label", "order")
-    return known.withColumn("order", order).join(F.broadcast(ranked), ["label", "order"]).dropDuplicates(["label", "order"]) \
-        .select("label", "order", "text")
+    return texts.where(F.col("text").isNotNull()).select("text", sample_order(F.col("text")).alias("order")) \
+        .join(F.broadcast(ranked), "order").dropDuplicates(["label", "order"]).select("label", "order", "text")
