@@ -148,6 +148,10 @@ def test_records_out_of_order_are_not_lost(spark, root, scratch):
     assert same_rows(rows(candles.stored(spark, f"{scratch}/c")), rows(batch_candles.candles(clocked_ticks(ticks), 5))) is None
     run(averages.start(stream("ticks"), f"{scratch}/a", f"{scratch}/a/ck", 5))
     assert same_rows(rows(averages.stored(spark, f"{scratch}/a")), rows(moving_average(clocked_ticks(ticks), 5))) is None
+    run(price.start(stream("sink_records"), f"{scratch}/u", f"{scratch}/u/ck"))
+    width = store.seq_width(records)
+    updates = price_feed.updates(price_feed.gate(price_feed.candle_changes(records, width), width), width).select(*price.UPDATE_COLUMNS)
+    assert same_rows(rows(price.stored(spark, f"{scratch}/u")), rows(updates)) is None
     run(sink.start(stream("sink_records"), defs, f"{scratch}/s", f"{scratch}/s/ck"))
     valid = store.valid_writes(records, defs)
     assert same_rows(rows(sink.feed(spark, f"{scratch}/s")), rows(store.change_feed(valid, store.seq_width(records)).drop("written_at"))) is None

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions import labels
 from tickwise.operators.scan import Scan, prefix_scan
-from tickwise.operators.store import labelled, one_per_seq
+from tickwise.operators.store import as_of, labelled, present, valid_writes
 
 
 def candle_changes(records: DataFrame, width: int, series: str = "STATS_1M") -> DataFrame:
@@ -24,9 +24,7 @@ def candle_changes(records: DataFrame, width: int, series: str = "STATS_1M") ->
     ``op`` is insert when the key had no earlier write or its previous write
     was a tombstone.
     """
-    writes = one_per_seq(records.where((F.col("series") == series)
-                                       & F.col("tick").isNotNull() & F.col("ts").isNotNull()))
-    return (labelled(writes, width, key=["tick", "ts"])
+    return (labelled(valid_writes(records, series=[series]), width, key=["tick", "ts"])
             .where(F.col("doc").isNotNull())
             .select("seq", "tick", "ts", "op", F.col("doc.close").alias("price")))
 
@@ -51,3 +49,26 @@ def updates(gated: DataFrame, width: int) -> DataFrame:
             .withColumn("color", labels.price_color("prev_price", "price"))
             .withColumn("direction", labels.direction("prev_price", "price"))
             .drop("_prev"))
+
+
+def subscription(records: DataFrame, moment, width: int, series: str = "STATS_1M") -> DataFrame:
+    """What a subscriber to every ticker's live price gets from ``moment`` on: seq, op, ticker, timestamp, price.
+
+    First the newest candle stored at ``moment`` (op init), then each later change that opens a newer
+    candle than any delivered, or replaces the newest one. Tickers with nothing stored get no rows.
+    """
+    writes = valid_writes(records, series=[series])
+    first = newest_at(writes, moment)
+    later = (labelled(writes, width, key=["tick", "ts"]).where(F.col("doc").isNotNull() & (F.col("written_at") > F.lit(moment)))
+             .select("seq", "op", "tick", "ts", F.col("doc.close").alias("price")))
+    beyond = (F.col("ts") > F.col("first_ts")) | ((F.col("ts") == F.col("first_ts")) & (F.col("op") == "replace"))
+    live = gate(later, width).where("passed").join(first.select("tick", F.col("ts").alias("first_ts")), "tick").where(beyond)
+    columns = ["seq", "op", F.col("tick").alias("ticker"), F.col("ts").alias("timestamp"), "price"]
+    return first.select(*columns).unionByName(live.select(*columns))
+
+
+def newest_at(writes: DataFrame, moment) -> DataFrame:
+    """Each ticker's newest candle among those stored at ``moment``, with op init."""
+    newest = present(as_of(writes, moment)).groupBy("tick").agg(
+        F.max_by(F.struct(F.col("last_seq").alias("seq"), "ts", F.col("close").alias("price")), "ts").alias("c"))
+    return newest.select("tick", F.lit("init").alias("op"), "c.*")

@@ -36,11 +36,6 @@ def series_minutes(series: str = "series"):
     return F.regexp_extract(F.col(series), r"_([0-9]+)M", 1).cast("int")
 
 
-def backfill(stored: DataFrame, series: list[str], cutoff_ms) -> DataFrame:
-    """Stored rows of the given series labelled at or after ``cutoff_ms``; no upper bound."""
-    return stored.where(F.col("series").isin(series) & (F.col("ts") >= cutoff_ms))
-
-
 def latest_per_tick(stored: DataFrame) -> DataFrame:
     """Per tick, the newest stored 1-minute candle: its ``ts`` and close."""
     return (stored.where(F.col("series") == "STATS_1M")
@@ -65,28 +60,21 @@ def chart_labels(stored: DataFrame) -> DataFrame:
                     labels.candle_color("open", "close").alias("color")))
 
 
-def overlay(stored: DataFrame) -> DataFrame:
-    """1-minute candles and the three averages side by side on one time axis per ticker.
+def overlays(stored: DataFrame, selections: dict[int, list[int]]) -> DataFrame:
+    """Charts of a candle size with some of the averages, side by side on one time axis per ticker.
 
-    A conditional aggregate on (tick, ts) rather than a chain of full joins:
-    one shuffle, and a row for every (tick, ts) present in any of the four.
+    ``selections`` maps candle minutes to the minutes of the averages shown with them. A conditional
+    aggregate on (candle, tick, ts) rather than a chain of full joins: one scan and one shuffle for all
+    charts, and a row for every (tick, ts) present in any series of its chart.
     """
-    parts = ["STATS_1M", *AVERAGE_SERIES]
-    rows = stored.where(F.col("series").isin(parts))
-
-    def pick(series: str, field: str):
-        return F.max(F.when(F.col("series") == series, F.col(field)))
-
-    return rows.groupBy("tick", "ts").agg(
-        pick("STATS_1M", "open").alias("open"),
-        pick("STATS_1M", "high").alias("high"),
-        pick("STATS_1M", "low").alias("low"),
-        pick("STATS_1M", "close").alias("close"),
-        pick("STATS_1M", "intra_avg").alias("avg"),
-        pick("MOVING_5M_AVG", "price").alias("avg_5m"),
-        pick("MOVING_15M_AVG", "price").alias("avg_15m"),
-        pick("MOVING_30M_AVG", "price").alias("avg_30m"),
-    )
+    charts = [F.when(F.col("series").isin(f"STATS_{candle}M", *[f"MOVING_{n}M_AVG" for n in averages]), F.lit(candle))
+              for candle, averages in selections.items()]
+    rows = stored.withColumn("candle", F.explode(F.array_compact(F.array(*charts))))
+    of_candle = F.col("series").isin(CANDLE_SERIES)
+    fields = {"open": "open", "high": "high", "low": "low", "close": "close", "avg": "intra_avg"}
+    return rows.groupBy("candle", "tick", "ts").agg(
+        *[F.max(F.when(of_candle, F.col(field))).alias(name) for name, field in fields.items()],
+        *[F.max(F.when(F.col("series") == f"MOVING_{n}M_AVG", F.col("price"))).alias(f"avg_{n}m") for n in (5, 15, 30)])
 
 
 def routed(stored: DataFrame, series_defs: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ FOLLOW_SERIES = "STATS_1M"
 FOLLOW_TICKER = "QRTX-USD"
 FOLLOW_LOOKBACK_MINUTES = 120
 BACKFILL_MINUTES = 120
+# Candle minutes, and the averages shown with them.
+CHARTS = {1: [], 5: [5], 30: [15, 30], 60: [5, 15, 30]}
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:
@@ -78,7 +80,12 @@ def chart_labels(spark: SparkSession, root: str) -> DataFrame:
 
 def chart_overlay(spark: SparkSession, root: str) -> DataFrame:
     """Stored 1-minute candles and the three averages on one time axis per ticker."""
-    return serving.overlay(_stored(spark, root, ["STATS_1M", *AVERAGE_SERIES]))
+    return serving.overlays(_stored(spark, root, ["STATS_1M", *AVERAGE_SERIES]), {1: [5, 15, 30]}).drop("candle")
+
+
+def chart_overlay_selections(spark: SparkSession, root: str) -> DataFrame:
+    """Charts of every candle size, each with its own choice of averages."""
+    return serving.overlays(_stored(spark, root, [*CANDLE_SERIES, *AVERAGE_SERIES]), CHARTS)
 
 
 def served_candles(spark: SparkSession, root: str) -> DataFrame:
@@ -96,11 +103,15 @@ def _store_clock_ms(records: DataFrame):
     return records.agg(F.unix_millis(F.max("written_at"))).scalar()
 
 
+def _recent(records: DataFrame, series: list[str]) -> DataFrame:
+    """Stored rows of the last minutes; the cutoff concerns the key, so older writes are dropped before the shuffle."""
+    cutoff = _store_clock_ms(records) - BACKFILL_MINUTES * 60_000
+    return store.present(store.valid_writes(records.where(F.col("ts") >= cutoff), series=series))
+
+
 def candle_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Recent stored candles of every ticker at all four frequencies."""
-    records = _records(spark, root)
-    cutoff = _store_clock_ms(records) - BACKFILL_MINUTES * 60_000
-    rows = serving.backfill(_stored(spark, root, CANDLE_SERIES), CANDLE_SERIES, cutoff)
+    rows = _recent(_records(spark, root), CANDLE_SERIES)
     return rows.select(serving.series_minutes().alias("frequency"), serving.row_id().alias("id"),
                        F.col("ts").alias("timestamp"), F.col("tick").alias("ticker"),
                        F.col("intra_avg").alias("avg"), "high", "low", "open", "close")
@@ -108,9 +119,7 @@ def candle_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 def average_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Recent stored moving averages of every ticker at all three sizes."""
-    records = _records(spark, root)
-    cutoff = _store_clock_ms(records) - BACKFILL_MINUTES * 60_000
-    rows = serving.backfill(_stored(spark, root, AVERAGE_SERIES), AVERAGE_SERIES, cutoff)
+    rows = _recent(_records(spark, root), AVERAGE_SERIES)
     return rows.select(serving.series_minutes().alias("frequency"), serving.row_id().alias("id"),
                        F.col("ts").alias("timestamp"), F.col("tick").alias("ticker"), "price")
 
@@ -124,11 +133,12 @@ def snapshot_at_time(spark: SparkSession, root: str) -> DataFrame:
 
 def follow_changes(spark: SparkSession, root: str) -> DataFrame:
     """Changes after the snapshot moment to one series and ticker from a lookback cutoff."""
-    records = _records(spark, root)
-    feed = store.change_feed(_writes(spark, root), store.seq_width(records))
     cutoff_ms = int(SNAPSHOT_AS_OF.timestamp() * 1000) - FOLLOW_LOOKBACK_MINUTES * 60_000
-    return (feed.where((F.col("written_at") > F.lit(SNAPSHOT_AS_OF)) & (F.col("series") == FOLLOW_SERIES)
-                       & (F.col("tick") == FOLLOW_TICKER) & (F.col("ts") >= cutoff_ms))
+    # The key alone decides these filters, so they leave each key's history whole and reach the file scan.
+    records = _records(spark, root).where((F.col("series") == FOLLOW_SERIES) & (F.col("tick") == FOLLOW_TICKER)
+                                          & (F.col("ts") >= cutoff_ms))
+    writes = store.valid_writes(records, read_table(spark, root, "series_defs"))
+    return (store.change_feed(writes, store.seq_width(records)).where(F.col("written_at") > F.lit(SNAPSHOT_AS_OF))
             .select("seq", "op", serving.row_id().alias("id"), F.col("ts").alias("timestamp"),
                     F.col("tick").alias("ticker"), "low", "high", "open", "close", "intra_avg"))
 
@@ -155,3 +165,9 @@ def price_direction(spark: SparkSession, root: str) -> DataFrame:
     gated = price_feed.gate(price_feed.candle_changes(records, width), width)
     return (price_feed.updates(gated, width)
             .select("seq", "tick", "price", "prev_price", "color", "direction"))
+
+
+def price_subscription_at_time(spark: SparkSession, root: str) -> DataFrame:
+    """A live price subscription opened at a fixed moment: each ticker's stored price, then the changes that pass."""
+    records = _records(spark, root)
+    return price_feed.subscription(records, SNAPSHOT_AS_OF, store.seq_width(records))

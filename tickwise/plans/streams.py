@@ -108,5 +108,12 @@ def serving_store_compaction(spark: SparkSession, root: str) -> DataFrame:
 def rt_price_updates(spark: SparkSession, root: str) -> DataFrame:
     """Live price updates emitted by the stateful price stream."""
     folder = job_folder(spark, "rt_price_updates", root)
-    drain(price.start(stream_table(spark, root, "sink_records"), f"{folder}/updates", f"{folder}/checkpoint"))
-    return price.stored(spark, f"{folder}/updates")
+    drain(price.start(stream_table(spark, root, "sink_records"), folder, f"{folder}/checkpoint"))
+    return price.stored(spark, folder)
+
+
+def stream_price_gate_state(spark: SparkSession, root: str) -> DataFrame:
+    """What the live price gate remembers of each ticker after all writes."""
+    folder = job_folder(spark, "stream_price_gate_state", root)
+    drain(price.start(stream_table(spark, root, "sink_records"), folder, f"{folder}/checkpoint"))
+    return price.gate_state(spark, folder)

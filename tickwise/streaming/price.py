@@ -1,101 +1,100 @@
 """Live price updates from a stream of 1-minute candle writes.
 
-Per ticker the stream keeps four facts: the newest window seen among candle
-changes, whether that window's key was last written by a tombstone, the
-price of the previous update that passed, and the highest ``seq`` handled.
-That is all the gate needs: a change passes if it opens a newer window, or
-replaces (not re-inserts) the newest one. The state is a constant size per
-ticker, held in the streaming state store and checkpointed with the query.
+A later update depends on few earlier writes of its ticker: the last one that
+passed, and what happened to that candle since. Each micro-batch keeps them, at
+most three writes per ticker, and runs the batch gate over the kept and the new
+writes together. If a write arrives below its ticker's greatest ``seq``, the
+ticker is replayed from all its landed writes, and what earlier batches put out
+for it no longer counts.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+from functools import partial
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-OUTPUT_SCHEMA = ("tick string, seq bigint, ts bigint, price double, prev_price double, "
+from tickwise.operators import price_feed, store
+from tickwise.streaming.clock_state import counting
+from tickwise.streaming.state import (newest_generation, not_landed, read_batch, read_batches, read_generation,
+                                      write_batch, write_generation)
+
+UPDATE_SCHEMA = ("tick string, seq bigint, ts bigint, price double, prev_price double, "
                  "color string, direction string")
-STATE_SCHEMA = "latest_ts long, latest_tombstone boolean, has_prev boolean, prev_price double, max_seq long"
-
-
-def _color(prev, price) -> str:
-    return "red" if prev is not None and price is not None and prev < price else "green"
-
-
-def _direction(prev, price):
-    if prev is None or price is None:
-        return None
-    return "up" if price > prev else "down" if price < prev else "flat"
-
-
-def _none_if_nan(x):
-    return None if x is None or (isinstance(x, float) and x != x) else x
-
-
-def update_ticker(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Gate one ticker's writes of a micro-batch in seq order and emit the passing updates."""
-    (tick,) = key
-    if state.exists:
-        latest_ts, latest_tomb, has_prev, prev_price, max_seq = state.get
-        prev_price = _none_if_nan(prev_price)
-    else:
-        latest_ts, latest_tomb, has_prev, prev_price, max_seq = None, False, False, None, None
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.drop_duplicates("seq").sort_values("seq")
-    if max_seq is not None:
-        rows = rows[rows["seq"] > max_seq]
-    out = []
-    for seq, ts, tomb, close in zip(rows["seq"], rows["ts"], rows["tombstone"], rows["close"]):
-        seq, ts = int(seq), int(ts)
-        close = _none_if_nan(close)
-        max_seq = seq if max_seq is None else max(max_seq, seq)
-        if tomb:
-            if latest_ts is not None and ts == latest_ts:
-                latest_tomb = True
-            continue
-        if latest_ts is None or ts > latest_ts:
-            passed = True
-            latest_ts, latest_tomb = ts, False
-        elif ts == latest_ts:
-            passed = not latest_tomb
-            latest_tomb = False
-        else:
-            passed = False
-        if passed:
-            prev = prev_price if has_prev else 0.0
-            out.append((tick, seq, ts, close, prev, _color(prev, close), _direction(prev, close)))
-            has_prev, prev_price = True, close
-    state.update((latest_ts, bool(latest_tomb), bool(has_prev), prev_price, max_seq))
-    yield pd.DataFrame(out, columns=["tick", "seq", "ts", "price", "prev_price", "color", "direction"])
+UPDATE_COLUMNS = [c.split()[0] for c in UPDATE_SCHEMA.split(", ")]
+WRITE_SCHEMA = "seq bigint, series string, tick string, ts bigint, doc struct<close:double>"
+ORDER_SCHEMA = "ticker string, max_seq bigint, since bigint"
 
 
 def candle_writes(records: DataFrame, series: str = "STATS_1M") -> DataFrame:
-    """Writes of one candle series with a full key: seq, tick, ts, tombstone, close."""
+    """Writes of one candle series with a full key; ``doc`` has the close, or is null for a tombstone."""
+    doc = F.when(F.col("doc").isNotNull(), F.struct(F.col("doc.close").alias("close")))
     return (records.where((F.col("series") == series) & F.col("tick").isNotNull() & F.col("ts").isNotNull())
-            .select("seq", "tick", "ts", F.col("doc").isNull().alias("tombstone"),
-                    F.col("doc.close").alias("close")))
-
-
-def start(records: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start emitting live price updates to a Parquet table at ``out_path``."""
-    # The per-ticker function runs in Python workers; ship this module's code
-    # with it so workers need no installed copy of the package.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    updates = candle_writes(records).groupBy("tick").applyInPandasWithState(
-        update_ticker, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    writer = (updates.writeStream.format("parquet").outputMode("append")
-              .option("path", out_path).option("checkpointLocation", checkpoint))
+            .select("seq", "series", "tick", "ts", doc.alias("doc")))
+
+
+def still_needed(writes: DataFrame, passing: DataFrame) -> DataFrame:
+    """The writes that decide how the gate goes on for each ticker.
+
+    They belong to the ticker's newest candle: its last passing change, the last tombstone since and the
+    last write. Between two tombstones only the first change can fail to pass, so nothing else matters.
+    """
+    last = passing.groupBy("tick").agg(F.max("seq").alias("passed_seq"), F.max_by("ts", "seq").alias("ts"))
+    row = F.struct(*writes.columns)
+    kept = F.array(F.min_by(row, "seq"), F.max_by(row, F.when(F.col("doc").isNull(), F.col("seq"))), F.max_by(row, "seq"))
+    return (writes.join(last, ["tick", "ts"]).where(F.col("seq") >= F.col("passed_seq"))
+            .groupBy("tick").agg(F.array_distinct(F.array_compact(kept)).alias("kept"))
+            .select(F.explode("kept").alias("w")).select("w.*"))
+
+
+def process_batch(batch: DataFrame, batch_id: int, *, root: str) -> None:
+    spark, log = batch.sparkSession, f"{root}/writes"
+    batch = batch.persist()
+    write_batch(not_landed(batch, read_batches(spark, log, WRITE_SCHEMA), batch_id, "seq"), log, batch_id)
+    batch.unpersist()
+    fresh = read_batch(spark, log, WRITE_SCHEMA, batch_id)
+    order = read_generation(spark, f"{root}/state/order", batch_id - 1, ORDER_SCHEMA)
+    kept = read_generation(spark, f"{root}/state/kept", batch_id - 1, WRITE_SCHEMA)
+
+    late = fresh.join(order, fresh.tick == order.ticker).where("seq < max_seq").select("tick").distinct().persist()
+    writes = fresh.unionByName(kept)
+    if not late.isEmpty():
+        landed = read_batches(spark, log, WRITE_SCHEMA).where(F.col("batch_id") <= batch_id).drop("batch_id")
+        kept = kept.join(late, "tick", "left_anti")
+        writes = writes.join(late, "tick", "left_anti").unionByName(landed.join(late, "tick", "left_semi"))
+    width = store.seq_width(writes)
+    gated = price_feed.gate(price_feed.candle_changes(writes, width), width)
+    passing = price_feed.updates(gated, width).select(*UPDATE_COLUMNS).persist()
+    write_batch(passing.join(kept, "seq", "left_anti").select(*UPDATE_COLUMNS), f"{root}/updates", batch_id)
+    write_generation(still_needed(writes, passing), f"{root}/state/kept", batch_id)
+
+    replayed = late.select(F.col("tick").alias("ticker"), F.lit(None).cast("long").alias("max_seq"), F.lit(batch_id).cast("long").alias("since"))
+    seen = fresh.select(F.col("tick").alias("ticker"), F.col("seq").alias("max_seq"), F.lit(0).cast("long").alias("since"))
+    write_generation(order.unionByName(seen).unionByName(replayed).groupBy("ticker")
+                     .agg(F.max("max_seq").alias("max_seq"), F.max("since").alias("since")), f"{root}/state/order", batch_id)
+    passing.unpersist()
+    late.unpersist()
+
+
+def start(records: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start keeping live price updates and the gate's state under ``root``."""
+    writer = (candle_writes(records).writeStream.foreachBatch(partial(process_batch, root=root))
+              .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def stored(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(out_path)
+def stored(spark: SparkSession, root: str) -> DataFrame:
+    """Every update so far."""
+    updates = read_batches(spark, f"{root}/updates", UPDATE_SCHEMA)
+    return counting(updates, newest_generation(spark, f"{root}/state/order", ORDER_SCHEMA)).select(*UPDATE_COLUMNS)
+
+
+def gate_state(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker: its newest candle, whether that is deleted, and the price that the next update is compared with."""
+    kept = newest_generation(spark, f"{root}/state/kept", WRITE_SCHEMA)
+    return kept.groupBy("tick").agg(F.max("ts").alias("latest_ts"), F.max_by(F.col("doc").isNull(), F.col("seq")).alias("deleted"),
+                                    F.min_by("doc.close", "seq").alias("prev_price"))
