@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import math
 import os
+from datetime import datetime, timezone
 
 import duckdb
 
-TABLES = ["raw_quotes", "ticks", "feeds", "sink_records", "subscriptions", "series_defs"]
+TABLES = ["raw_quotes", "ticks", "feeds", "sink_records", "subscriptions", "series_defs", "endpoint_answers"]
 
 
 def data_root(sf: str) -> str:
@@ -29,6 +30,8 @@ def duckdb_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
 def _norm(v):
     if isinstance(v, float) and math.isnan(v):
         return ("nan",)
+    if isinstance(v, datetime):  # Spark gives local times without a zone, DuckDB gives them with one
+        return v.astimezone(timezone.utc)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if hasattr(v, "asDict"):

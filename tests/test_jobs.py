@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import TABLES, same_rows
 from tickwise.operators import store
-from tickwise.plans import jobs, reference_sql, streams
+from tickwise.plans import jobs, market, reference_sql, streams
 from tickwise.sources.tables import read_table
 
 
@@ -36,6 +36,16 @@ def test_published_json_parses_back_to_the_ticks(spark, odd):
     assert got == expected
 
 
+def test_published_series_parse_back_to_the_series(spark, odd):
+    got = []
+    for r in streams.publish_series_json(spark, odd).collect():
+        value = json.loads(r.value)
+        assert r.key == f"{value['tick']}_{value['ts']}"
+        assert set(value) == {"tick", "ts", *(["price"] if r.topic.startswith("MOVING") else store.CANDLE_FIELDS)}
+        got.append((r.topic, value["tick"], value["ts"], *[value.get(f) for f in ["low", "high", "open", "close", "intra_avg", "price"]]))
+    assert same_rows(got, rows(market.all_series(spark, odd))) is None
+
+
 def test_routed_series_read_back_by_name(spark, odd):
     first_count = jobs.route_series(spark, odd).count()
     again = jobs.route_series(spark, odd)

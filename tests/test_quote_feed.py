@@ -7,7 +7,7 @@ import time
 
 from pyspark.sql import functions as F
 
-from tickwise.sources.quote_feed import ROUND_SHIFT, normalize_url
+from tickwise.sources.quote_feed import ROUND_SHIFT, PollPartition, QuoteFeedStreamReader, normalize_url
 from tickwise.streaming import ingest
 
 
@@ -54,6 +54,12 @@ def test_batch_poll_of_fixed_rounds(spark, scratch):
     assert len({r.offset for r in landed}) == len(landed)
 
 
+def test_stream_asks_each_feed_once_after_a_stop(spark, scratch):
+    reader = QuoteFeedStreamReader({"feeds": _feeds(spark, scratch), "interval_ms": "1000", "buckets": "1"})
+    landed = list(reader.read(PollPartition(0, 1000, 4600)))
+    assert [(r[1], r[0] // ROUND_SHIFT) for r in sorted(landed, key=lambda r: r[1])] == [(11, 4599), (12, 4598), (15, 4599)]
+
+
 def test_stream_lands_rounds_as_they_fall_due(spark, scratch):
     feeds = _feeds(spark, scratch)
     query = ingest.start(spark, feeds, f"{scratch}/bronze", f"{scratch}/ck", interval_ms=500, buckets=2)

@@ -77,6 +77,12 @@ def test_copies_are_dropped_inside_the_scan(rows, width):
         sorted(map(tuple, expected.collect()))
 
 
+def test_reversed_chunks_hold_the_same_rows(rows):
+    chunking = chunk_width(rows, "o", rows_per_chunk=100)
+    pairs = rows.select(chunking.chunk_of(F.col("o")), chunking.reversed().chunk_of(-F.col("o"))).distinct().collect()
+    assert sorted(map(tuple, pairs)) == [(i, 5 - i) for i in range(6)]
+
+
 def test_clock_is_the_same_whatever_the_chunking(spark, data_dir):
     import os
 

@@ -23,17 +23,18 @@ def usable_ticks(ticks: DataFrame) -> DataFrame:
             .where(F.col("price").isNotNull() & F.col("ts_ms").isNotNull() & F.col("offset").isNotNull()))
 
 
-def with_clock(ticks: DataFrame, width: int | Chunking | None = None) -> DataFrame:
+def with_clock(ticks: DataFrame, width: int | Chunking | None = None, with_copies: DataFrame | None = None) -> DataFrame:
     """One row per offset with ``clock_ms``: the ticker's greatest ``ts_ms`` over offsets up to this one.
 
     Rows sharing an offset are copies of one tick; the first is kept, inside
     the same shuffle and window that compute the clock. ``width`` sets the
-    scan chunks; by default they are sized from the input.
+    scan chunks; by default they are sized from the input. ``with_copies`` is
+    the input of the shuffle that removed copies from ``ticks``, if there was one.
     """
     if width is None:
         width = chunk_width(ticks.select("offset"), "offset")
     return prefix_scan(ticks, ["ticker"], "offset",
-                       [Scan("clock_ms", F.col("ts_ms"), "max")], width, drop_repeats=True)
+                       [Scan("clock_ms", F.col("ts_ms"), "max")], width, drop_repeats=True, with_copies=with_copies)
 
 
 def one_per_offset(ticks: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def clocked_ticks(ticks: DataFrame, width: int | Chunking | None = None) -> Data
     """Usable ticks of a raw ``ticks`` table, one per offset, each with its arrival clock."""
     if width is None:
         width = chunk_width(ticks.select("offset"), "offset")
-    return with_clock(one_per_offset(usable_ticks(ticks)), width)
+    return with_clock(one_per_offset(usable_ticks(ticks)), width, with_copies=usable_ticks(ticks))
 
 
 def event_time_high(ticks: DataFrame):

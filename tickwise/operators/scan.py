@@ -65,46 +65,29 @@ class Chunking:
             chunk = F.least(F.greatest(chunk, F.lit(0)), F.lit(self.chunks - 1))
         return chunk
 
-
-# Measured chunkings per (input files, column, rows per chunk). Any chunking
-# gives exact scan results, so reusing one measured on the same files only
-# saves the pass over the order column.
-_MEASURED: dict[tuple, Chunking] = {}
-
-
-def _input_files(df: DataFrame) -> frozenset[str]:
-    try:
-        return frozenset(df.inputFiles())
-    except Exception:
-        return frozenset()
+    def reversed(self) -> Chunking:
+        """The same chunks for a scan ordered by the negated order values."""
+        return Chunking(1 - self.lo - self.width * (self.chunks or 0), self.width, self.chunks)
 
 
 def chunk_width(df: DataFrame, order_col: str, rows_per_chunk: int | None = None) -> Chunking:
     """Chunks of ``order_col`` holding about ``rows_per_chunk`` rows each.
 
     Runs one small aggregate (min, max, count of one column), so pass a plain
-    scan of the input here rather than a shuffled result; a scan of the same
-    files is measured once per process. With ``tickwise.scan.chunkWidth`` set,
-    that width is used instead and nothing is measured.
+    scan of the input here rather than a shuffled result. With
+    ``tickwise.scan.chunkWidth`` set, that width is used instead and nothing is
+    measured.
     """
     fixed = df.sparkSession.conf.get(CHUNK_WIDTH_CONF, None)
     if fixed and rows_per_chunk is None:
         return Chunking(0, max(1, int(fixed)))
     if rows_per_chunk is None:
         rows_per_chunk = int(df.sparkSession.conf.get(ROWS_PER_CHUNK_CONF, str(DEFAULT_ROWS_PER_CHUNK)))
-    files = _input_files(df)
-    key = (files, order_col, rows_per_chunk)
-    if files and key in _MEASURED:
-        return _MEASURED[key]
     lo, hi, n = df.agg(F.min(order_col), F.max(order_col), F.count(order_col)).first()
     if not n:
-        chunking = Chunking(0, 1, 1)
-    else:
-        chunks = max(1, math.ceil(n / rows_per_chunk))
-        chunking = Chunking(lo, max(1, math.ceil((hi - lo + 1) / chunks)), chunks)
-    if files:
-        _MEASURED[key] = chunking
-    return chunking
+        return Chunking(0, 1, 1)
+    chunks = max(1, math.ceil(n / rows_per_chunk))
+    return Chunking(lo, max(1, math.ceil((hi - lo + 1) / chunks)), chunks)
 
 
 def _chunk_agg(s: Scan, value: str, order: str) -> Column:
@@ -136,7 +119,8 @@ def _window_agg(how: str, value: str) -> Column:
 
 
 def prefix_scan(df: DataFrame, keys: list[str], order: str, scans: list[Scan], width: int | Chunking,
-                tiebreak: list[Column] | None = None, drop_repeats: bool = False) -> DataFrame:
+                tiebreak: list[Column] | None = None, drop_repeats: bool = False,
+                with_copies: DataFrame | None = None) -> DataFrame:
     """Add one column per ``Scan``, computed over rows of the same ``keys`` ordered by ``order``.
 
     ``order`` must be a non-null integral column; rows tied on it are ordered by
@@ -148,20 +132,28 @@ def prefix_scan(df: DataFrame, keys: list[str], order: str, scans: list[Scan], w
     ``order`` are copies: only the first is kept, inside the same window stage
     rather than with a separate shuffle. Copies do not change a min, max,
     first or last, so those are the only scans allowed then.
+
+    The rows are read twice if there are several chunks, once for the carry
+    rows. Where ``df`` comes from a shuffle that only removed copies, pass its
+    input as ``with_copies``: carry rows are then taken from there, and the
+    shuffle runs once. The same scans are allowed as with ``drop_repeats``.
     """
     tiebreak = tiebreak or []
     chunking = width if isinstance(width, Chunking) else Chunking(0, width)
-    if drop_repeats and any(s.how == "sum" for s in scans):
-        raise ValueError("drop_repeats needs scans that copies cannot change")
+    if (drop_repeats or with_copies is not None) and any(s.how == "sum" for s in scans):
+        raise ValueError("copies would change a sum")
     inputs = {f"__in_{s.name}": s.value for s in scans}
-    d = df.withColumn(_CHUNK, chunking.chunk_of(F.col(order)))
-    d = d.select("*", *[v.alias(k) for k, v in inputs.items()])
+
+    def with_inputs(rows: DataFrame) -> DataFrame:
+        return rows.select("*", chunking.chunk_of(F.col(order)).alias(_CHUNK), *[v.alias(k) for k, v in inputs.items()])
+
+    d = with_inputs(df)
     if chunking.chunks == 1:
         ordered = Window.partitionBy(*keys, _CHUNK).orderBy(F.col(order), *tiebreak)
         return _scan_rows(d, ordered, order, scans, drop_repeats).drop(_CHUNK, *inputs.keys())
 
     # One summary row per (group, chunk), then the summary of all earlier chunks.
-    chunk = d.groupBy(*keys, _CHUNK).agg(
+    chunk = (d if with_copies is None else with_inputs(with_copies)).groupBy(*keys, _CHUNK).agg(
         *[_chunk_agg(s, f"__in_{s.name}", order).alias(f"__in_{s.name}") for s in scans])
     earlier = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carry = chunk.select(

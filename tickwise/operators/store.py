@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.operators.scan import Scan, chunk_width, prefix_scan
+from tickwise.operators.scan import Chunking, Scan, chunk_width, prefix_scan
 
 DOC_FIELDS = ["low", "high", "open", "close", "intra_avg", "price"]
 KEY = ["series", "tick", "ts"]
@@ -126,17 +126,18 @@ def change_feed(writes: DataFrame, width: int) -> DataFrame:
             .select("seq", *KEY, "op", *doc_columns(), "written_at"))
 
 
-def tombstones(writes: DataFrame, width: int) -> DataFrame:
+def tombstones(writes: DataFrame, width: int | Chunking) -> DataFrame:
     """Each tombstone with the write whose row it removed, and whether it is the key's last write."""
     w = with_previous(writes, width)
+    chunks = width if isinstance(width, Chunking) else Chunking(0, width)
     later = prefix_scan(
         w.withColumn("_rev", -F.col("seq")), KEY, "_rev",
-        [Scan("_next", F.col("seq"), "last", exclusive=True)], width)
+        [Scan("_next", F.col("seq"), "last", exclusive=True)], chunks.reversed())
     removed = F.when(F.col("prev").isNotNull() & ~F.col("prev.tombstone"), F.col("prev.seq"))
     return (later.where(F.col("doc").isNull())
             .select(*KEY, "seq", removed.alias("removed_seq"), F.col("_next").isNull().alias("final")))
 
 
-def seq_width(records: DataFrame) -> int:
-    """Chunk width for scans in seq order, sized from the raw write log."""
+def seq_width(records: DataFrame) -> Chunking:
+    """Chunks for scans in seq order, sized from the raw write log."""
     return chunk_width(records.select("seq"), "seq")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickwise.operators.clock import DAY_MS
 from tickwise.session import checkpoint_root
 from tickwise.sources.tables import read_table, stream_table
-from tickwise.streaming import averages, candles, price, publish, silver, sink
+from tickwise.streaming import averages, candles, ingest, price, publish, silver, sink
 
 
 def job_folder(spark: SparkSession, job: str, source_root: str) -> str:
@@ -36,6 +36,13 @@ def publish_ticks_json(spark: SparkSession, root: str) -> DataFrame:
     return publish.records(spark, folder)
 
 
+def publish_series_json(spark: SparkSession, root: str) -> DataFrame:
+    """The newest keyed JSON record of every candle and average, each series in its own topic."""
+    folder = job_folder(spark, "publish_series_json", root)
+    drain(publish.start_series(stream_table(spark, root, "ticks"), folder, f"{folder}/checkpoint"))
+    return publish.newest_records(spark, folder)
+
+
 def bronze_to_silver_ticks(spark: SparkSession, root: str) -> DataFrame:
     """Silver ticks written by the bronze-to-silver stream once it is drained."""
     folder = job_folder(spark, "bronze_to_silver_ticks", root)
@@ -117,3 +124,11 @@ def stream_price_gate_state(spark: SparkSession, root: str) -> DataFrame:
     folder = job_folder(spark, "stream_price_gate_state", root)
     drain(price.start(stream_table(spark, root, "sink_records"), folder, f"{folder}/checkpoint"))
     return price.gate_state(spark, folder)
+
+
+def quote_feed_ingest_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every answer to a due poll of an enabled feed, landed unparsed in the bronze table by a stream."""
+    folder = job_folder(spark, "quote_feed_ingest_rows", root)
+    drain(ingest.start_recorded(stream_table(spark, root, "endpoint_answers"), read_table(spark, root, "feeds"),
+                                f"{folder}/bronze", f"{folder}/checkpoint"))
+    return ingest.in_arrival_order(spark, f"{folder}/bronze")

@@ -11,7 +11,10 @@ Registered as the Python data source ``quote_feed``. Options:
 - ``timeout_s``: fetch timeout (default 5);
 - batch reads only: ``first_round`` and ``rounds``.
 
-A feed counts as enabled unless ``enabled`` is false. Feeds registered twice
+A feed counts as enabled unless ``enabled`` is false. A stream asks each feed once per micro-batch, for its newest due round: an
+endpoint only has its present quote, so rounds missed during a stop are not made
+up for. Each task asks several endpoints at a time, so one that doesn't answer
+holds up no other. Feeds registered twice
 for the same (ticker, venue) are polled once, under the smaller ``feed_id``.
 URLs are trimmed, with scheme and host lower-cased. Each fetch lands one
 bronze row: the body unparsed (null when the endpoint could not be reached),
@@ -29,6 +32,7 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
@@ -37,6 +41,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStrea
 BRONZE_SCHEMA = "offset bigint, feed_id bigint, ticker string, value string, received_at timestamp"
 ROUND_SHIFT = 2 ** 24
 DEFAULT_POLL_MS = 1000
+ASKED_AT_ONCE = 32
 
 
 class PollPartition(InputPartition):
@@ -82,18 +87,28 @@ def _fetch(url: str, timeout_s: float) -> str | None:
         return None
 
 
-def _poll(options: dict, partition: PollPartition):
+def due_rounds(first_round: int, last_round: int, every: int) -> range:
+    """Rounds from ``first_round`` up to, not including, ``last_round`` in which a feed is due."""
+    return range(-(-first_round // every) * every, last_round, every)
+
+
+def _poll(options: dict, partition: PollPartition, newest_only: bool = False):
     interval = int(options.get("interval_ms", 1000))
     buckets = int(options.get("buckets", 8))
     timeout_s = float(options.get("timeout_s", 5))
     feeds = _feeds_of_bucket(options["feeds"], partition.bucket, buckets)
-    for rnd in range(partition.first_round, partition.last_round):
-        for rank, feed_id, ticker, url, poll_ms in feeds:
-            every = max(1, poll_ms // interval)
-            if rnd % every:
-                continue
-            body = _fetch(url, timeout_s)
-            yield (rnd * ROUND_SHIFT + rank, feed_id, ticker, body, dt.datetime.now(dt.timezone.utc))
+    polls = []
+    for rank, feed_id, ticker, url, poll_ms in feeds:
+        due = due_rounds(partition.first_round, partition.last_round, max(1, poll_ms // interval))
+        polls += [(rnd, rank, feed_id, ticker, url) for rnd in (due[-1:] if newest_only else due)]
+
+    def ask(poll: tuple) -> tuple:
+        rnd, rank, feed_id, ticker, url = poll
+        body = _fetch(url, timeout_s)
+        return rnd * ROUND_SHIFT + rank, feed_id, ticker, body, dt.datetime.now(dt.timezone.utc)
+
+    with ThreadPoolExecutor(ASKED_AT_ONCE) as pool:
+        yield from pool.map(ask, sorted(polls))
 
 
 class QuoteFeedBatchReader(DataSourceReader):
@@ -110,7 +125,7 @@ class QuoteFeedBatchReader(DataSourceReader):
 
 
 class QuoteFeedStreamReader(DataSourceStreamReader):
-    """Offsets are poll rounds; each micro-batch polls the rounds that fell due since the last one."""
+    """Offsets are poll rounds; each micro-batch asks the feeds that fell due since the last one, once."""
 
     def __init__(self, options: dict):
         self.options = options
@@ -130,7 +145,7 @@ class QuoteFeedStreamReader(DataSourceStreamReader):
                 for b in range(int(self.options.get("buckets", 8)))]
 
     def read(self, partition: PollPartition):
-        yield from _poll(self.options, partition)
+        yield from _poll(self.options, partition, newest_only=True)
 
     def commit(self, end):
         pass

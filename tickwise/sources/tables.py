@@ -16,6 +16,8 @@ SCHEMAS = {
     # polled quote endpoints
     "feeds": ("feed_id bigint, ticker string, venue string, url string, poll_ms int, "
               "enabled boolean, added_at timestamp, note string"),
+    # what each endpoint answered when it was asked
+    "endpoint_answers": "answer_id bigint, feed_id bigint, asked_ms bigint, answered_at timestamp, body string",
     # keyed writes to the serving tables, in write order
     "sink_records": ("seq bigint, batch_id bigint, series string, tick string, ts bigint, "
                      "doc struct<low:double,high:double,open:double,close:double,"

@@ -75,6 +75,10 @@ def stored(spark: SparkSession, root: str, clock_root: str | None = None, scale:
     """Every window that has ended in the stream so far: tick, ts (window end), price."""
     clock = clock_state.newest(spark, clock_root or root)
     emitted = clock_state.counting(read_batches(spark, f"{root}/emitted", STORED_SCHEMA), clock).drop("batch_id")
+    return emitted.unionByName(ended(spark, root, clock, scale))
+
+
+def ended(spark: SparkSession, root: str, clock: DataFrame, scale: int = PRICE_SCALE) -> DataFrame:
+    """Pending windows whose end the stream as a whole has passed."""
     pending = newest_generation(spark, f"{root}/state/pending", PENDING_SCHEMA)
-    ended = _means(pending, scale).where(F.col("ts") <= clock.agg(F.max("clock_ms")).scalar())
-    return emitted.unionByName(ended)
+    return _means(pending, scale).where(F.col("ts") <= clock.agg(F.max("clock_ms")).scalar())

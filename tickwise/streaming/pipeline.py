@@ -31,8 +31,15 @@ def process_batch(batch: DataFrame, batch_id: int, *, root: str, candle_grace_ms
     silver.process_batch(batch, batch_id, root=f"{root}/bronze")
     spark = batch.sparkSession
     fresh = read_batch(spark, f"{root}/bronze/{silver.GOOD}", silver.TICK_SCHEMA, batch_id)
+    advance_series(fresh, silver.silver_rows(spark, f"{root}/bronze"), batch_id, root=root,
+                   candle_grace_ms=candle_grace_ms, compact_every=compact_every)
+
+
+def advance_series(fresh: DataFrame, landed: DataFrame, batch_id: int, *, root: str, candle_grace_ms: int = DAY_MS,
+                   compact_every: int | None = None) -> None:
+    """Advance the seven series under ``root`` by a micro-batch of new ticks; ``landed`` has all ticks so far."""
+    spark = fresh.sparkSession
     prior_clock = read_generation(spark, f"{root}/state/clock", batch_id - 1, clock_state.CLOCK_SCHEMA)
-    landed = silver.silver_rows(spark, f"{root}/bronze")
     clocked, clock = clock_state.advance(fresh, prior_clock, landed, batch_id)
     clocked, clock = clocked.persist(), clock.persist()
     for series, minutes in CANDLE_SERIES.items():

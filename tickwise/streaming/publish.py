@@ -2,21 +2,28 @@
 
 A record is a key column and a JSON object of chosen fields, with nulls
 written as JSON null so every record carries the same fields. Ticks are
-keyed by ticker; candle and average changes by tick.
+keyed by ticker. The seven series go to a topic each, keyed by ticker and time:
+a candle again whenever it changes, an average once, when its window is final.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickwise.streaming.state import not_landed, read_batches, write_batch
+from tickwise.operators.serving import row_id
+from tickwise.operators.store import CANDLE_FIELDS
+from tickwise.streaming import averages, candles, clock_state
+from tickwise.streaming.pipeline import AVERAGE_SERIES, CANDLE_SERIES, advance_series
+from tickwise.streaming.state import not_landed, read_batch, read_batches, write_batch
 
 RECORD_SCHEMA = "offset bigint, key string, value string"
 
+TOPIC_SCHEMA = "topic string, tick string, key string, value string"
+
 TICK_FIELDS = ["ticker", "price", "ts_ms"]
 
 
@@ -48,3 +55,36 @@ def start(ticks: DataFrame, root: str, checkpoint: str, available_now: bool = Tr
 
 def records(spark: SparkSession, root: str) -> DataFrame:
     return read_batches(spark, f"{root}/records", RECORD_SCHEMA).select("offset", "key", "value")
+
+
+def series_records(rows: DataFrame, series: str) -> DataFrame:
+    """Rows of one series as records of its topic: key = tick_ts, value = tick, ts and the series' own fields."""
+    fields = ["price"] if series in AVERAGE_SERIES else CANDLE_FIELDS
+    return to_records(rows.withColumn("key", row_id()), "key", ["tick", "ts", *fields], keep=[F.lit(series).alias("topic"), "tick"])
+
+
+def process_series_batch(batch: DataFrame, batch_id: int, *, root: str) -> None:
+    spark = batch.sparkSession
+    fresh = clock_state.land(batch, root, batch_id)
+    advance_series(fresh, read_batches(spark, f"{root}/ticks", clock_state.TICK_SCHEMA), batch_id, root=root)
+    changed = [series_records(read_batch(spark, f"{root}/store/{s}/changes", candles.STORED_SCHEMA, batch_id), s) for s in CANDLE_SERIES]
+    final = [series_records(read_batch(spark, f"{root}/store/{s}/emitted", averages.STORED_SCHEMA, batch_id), s) for s in AVERAGE_SERIES]
+    write_batch(reduce(DataFrame.unionByName, changed + final), f"{root}/topics", batch_id, ["topic"])
+
+
+def start_series(ticks: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start publishing the seven series computed from a tick stream under ``root``."""
+    writer = (ticks.select("offset", "ticker", "price", "ts_ms").writeStream
+              .foreachBatch(partial(process_series_batch, root=root)).option("checkpointLocation", checkpoint))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def newest_records(spark: SparkSession, root: str) -> DataFrame:
+    """The newest record of each topic and key, with averages that only await further ticks of their ticker."""
+    clock = clock_state.newest(spark, root)
+    sent = clock_state.counting(read_batches(spark, f"{root}/topics", TOPIC_SCHEMA), clock)
+    newest = sent.groupBy("topic", "key").agg(F.max_by("value", "batch_id").alias("value"))
+    ended = [series_records(averages.ended(spark, f"{root}/store/{s}", clock), s).drop("tick") for s in AVERAGE_SERIES]
+    return reduce(DataFrame.unionByName, ended, newest)
