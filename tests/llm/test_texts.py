@@ -124,6 +124,17 @@ def test_repeats_equal_a_plain_search(spark):
     assert repeats.remove_repeats(empty(spark), 13).count() == 0
 
 
+def test_repeats_in_batches_of_one_short_text(spark):
+    df = spark.createDataFrame([(n, " ".join(f"w{i}" for i in range(n))) for n in range(15)], "doc_id long, text string")
+    rows_at_once = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    try:
+        found = {r["doc_id"]: (r["n_words"], r["n_removed"]) for r in repeats.remove_repeats(df, 13).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows_at_once)
+    assert found == {n: (n, 13 if n == 14 else 0) for n in range(15)}
+
+
 def test_leaks_are_found_and_clean_texts_are_not(spark):
     rng = random.Random(6)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))

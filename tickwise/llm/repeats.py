@@ -31,6 +31,8 @@ ALONE, FIRST, LATER = range(3)
 
 def inner_hashes(hashes: np.ndarray, length: int, inner: int = INNER_WORDS) -> np.ndarray:
     """For each window of ``length`` words the smallest hash of ``inner`` consecutive words in it."""
+    if len(hashes) < length:
+        return np.zeros(0, np.uint64)
     inner = min(inner, length)
     low, width, wanted = window_hashes(hashes, inner), 1, length - inner + 1
     while width < wanted:  # the minimum of ``width`` hashes from two shorter runs that may overlap
