@@ -163,6 +163,17 @@ def test_leaks_are_found_and_clean_texts_are_not(spark):
     assert decontamination.leaked_documents(df, bench.limit(0)).count() == 0
 
 
+def test_leaks_with_parts_in_another_order_are_found(spark):
+    item, other = [f"item{i}" for i in range(59)], [f"other{i}" for i in range(90)]
+    swapped = other[:40] + item[30:] + item[:30] + other[40:]
+    df = spark.createDataFrame([(1, " ".join(swapped)), (2, " ".join(other))], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = decontamination.leaked_documents(df, bench).collect()
+    assert [(r["doc_id"], r["item_id"], r["first_word"]) for r in found] == [(1, 7, 40)]
+    assert found[0]["similarity"] == pytest.approx(51 / 59)
+    assert [r["doc_id"] for r in decontamination.without_leaks(df, bench).collect()] == [2]
+
+
 def test_simple8b_round_trip():
     rng = np.random.default_rng(8)
     for n in (0, 1, 239, 1024, 1025, 5000):

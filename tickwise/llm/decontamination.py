@@ -7,8 +7,9 @@ blocks finds all of them, and the exact similarity of the shingles decides.
 
 A window as similar as that shares long runs of shingles with its item. So
 documents are first probed at regular distances for shingles of the benchmark,
-close enough that no such run is missed, and only windows around a match are
-fingerprinted.
+close enough that no such run is missed, and only windows that cover a match are
+fingerprinted. The match may lie anywhere in the window, since a passage can have
+the item's parts in another order.
 """
 
 from __future__ import annotations
@@ -70,17 +71,15 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, shingle_words: int =
     # With n shingles on both sides, at least ``common`` are shared; the others cut them into few runs.
     n = F.size("hashes")
     common = F.ceil(2 * n * similarity / (1 + similarity) - 1e-9)
-    items = items.withColumn("slack", (n - common).cast("int"))
-    step = items.agg(F.min(F.ceil(common / (F.col("slack") + 1)))).first()[0] or 1
+    step = items.agg(F.min(F.ceil(common / (n - common + 1)))).first()[0] or 1
 
     texts = documents.where("text is not null").select(F.xxhash64("text").alias("text_hash"), normal_words(F.col("text")).alias("words"))
     probes = texts.where(F.size("words") >= shingle_words).select("text_hash", F.posexplode(
         shingle_hashes(F.col("words"), shingle_words, step=F.lit(int(step)))).alias("probe", "hash"))
-    known = items.select("item_words", "slack", F.posexplode("hashes").alias("place", "hash")).distinct()
-    # An item may begin a little earlier or later than a shared shingle says, by the words added or left out before it.
+    known = items.select("item_words", F.explode("hashes").alias("hash")).distinct()
+    at = F.col("probe") * int(step)
     begins = probes.join(known, "hash").select("text_hash", "item_words", F.explode(F.sequence(
-        F.col("probe") * int(step) - F.col("place") - F.col("slack"), F.col("probe") * int(step) - F.col("place") + F.col("slack"))).alias("begin"))
-    begins = begins.select("text_hash", "item_words", F.greatest("begin", F.lit(0)).alias("begin")).distinct() \
+        F.greatest(at - F.col("item_words") + shingle_words, F.lit(0)), at)).alias("begin")).distinct() \
         .groupBy("text_hash").agg(F.collect_list(F.struct("item_words", "begin")).alias("windows"))
 
     held = documents.where("text is not null").select(F.xxhash64("text").alias("text_hash"), "text").join(begins, "text_hash") \
