@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm import decontamination, jobs, mixing, quality, simhash
-from tickwise.llm.storage import stored
+from tickwise.llm.storage import PLACE, stored, with_place
 
 
 def keep_good_texts(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
@@ -37,8 +37,11 @@ def mix_by_source(spark: SparkSession, documents: DataFrame, folder: str) -> Dat
 
 
 def write_tokens(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """The documents' packed token files, as read back: doc_id, start, n_tokens, ids_crc32."""
-    return jobs.token_documents(spark, folder, documents)
+    """The documents' packed token files, as read back: doc_id, start, n_tokens, ids_crc32.
+
+    Tokens are in the order in which the rows of ``documents`` were stored, that of training.
+    """
+    return jobs.token_documents(spark, folder, with_place(documents), PLACE)
 
 
 STAGES = [

@@ -13,7 +13,9 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tickwise.llm import chat, decontamination, jobs, licenses, mixing, repeats, simhash, simple8b, token_files
+from tickwise.llm.storage import stored
 from tickwise.llm.tokens import TextEncoder
 from tickwise.llm.words import word_hashes, word_slices
 
@@ -212,6 +214,15 @@ def test_token_files_give_back_the_tokenizer_ids(spark, scratch):
     assert token_files.read_token_files(spark, f"{scratch}/none").count() == 0
 
 
+def test_tokens_keep_the_order_of_training(spark):
+    rng = random.Random(13)
+    due = [(at, rng.randrange(60), "word " * rng.randrange(200)) for at in range(300)]
+    df = spark.createDataFrame(rng.sample(due, len(due)), "at long, doc_id long, text string")
+    mixed = stored(df.repartitionByRange(7, "at").sortWithinPartitions("at").drop("at"), "mixed")
+    rows = corpus_pipeline.write_tokens(spark, mixed, "").orderBy("start").collect()
+    assert [r["doc_id"] for r in rows] == [doc for _, doc, _ in due]
+
+
 def test_chat_is_read_back_from_ids(spark):
     # Made-up turns; the texts try to end their turn early.
     data = [(c, t, role, text, "x") for c in range(4) for t, (role, text) in enumerate(

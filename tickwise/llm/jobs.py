@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,11 +83,11 @@ def leaked_documents(spark: SparkSession, root: str) -> DataFrame:
     return decontamination.leaked_documents(table(spark, root, "documents"), table(spark, root, "benchmark"))
 
 
-def token_documents(spark: SparkSession, root: str, documents: DataFrame | None = None) -> DataFrame:
+def token_documents(spark: SparkSession, root: str, documents: DataFrame | None = None, order: Sequence[str] = ("doc_id",)) -> DataFrame:
     """All documents written as packed token ids, and what the files say of each."""
     path = f"{checkpoint_root(spark)}/tokens-{uuid.uuid4().hex}"
     documents = table(spark, root, "documents") if documents is None else documents
-    token_files.write_token_files(documents, byte_tokenizer(), END_OF_DOCUMENT, path)
+    token_files.write_token_files(documents, byte_tokenizer(), END_OF_DOCUMENT, path, order)
     return token_files.read_token_files(spark, path)
 
 

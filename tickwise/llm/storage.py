@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickwise.session import checkpoint_root
 
@@ -18,3 +19,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{checkpoint_root(df.sparkSession)}/llm-{uuid.uuid4().hex}/{name}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+PLACE = ("part", "part_file", "part_row")
+
+
+def with_place(df: DataFrame) -> DataFrame:
+    """Add the columns PLACE to rows read from Parquet files that Spark wrote.
+
+    Sorting by them gives back the order in which the rows were written; reading alone doesn't, as Spark deals
+    files to tasks by size. The number of the part comes first, since names of parts from 100,000 on sort wrongly.
+    """
+    name = F.col("_metadata.file_name")
+    return df.select("*", F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("int").alias("part"),
+                     name.alias("part_file"), F.col("_metadata.row_index").alias("part_row"))

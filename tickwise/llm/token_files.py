@@ -1,6 +1,7 @@
 """Documents as files of packed token ids, and back.
 
-A file holds blocks of consecutive documents in ascending doc_id order. A block
+A file holds blocks of consecutive documents, in ascending doc_id order or in
+one that the caller names, such as the order of a training run. A block
 has the documents' ids (doc_id), the number of token ids of each, and the token
 ids themselves in Simple-8b words, with the offset of every 1,024th id, so any
 part can be unpacked without the rest. Blocks are rows of Parquet files: Spark
@@ -10,7 +11,7 @@ commits each task's file once, on any storage that it can write to.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +27,12 @@ BLOCKS = ("shard int, block int, n_ids long, doc_ids array<long>, counts array<l
 _TEXTS_AT_ONCE = 1024
 
 
-def write_token_files(documents: DataFrame, tokenizer_path: str, end_id: int, path: str) -> None:
+def write_token_files(documents: DataFrame, tokenizer_path: str, end_id: int, path: str,
+                      order: Sequence[str] = ("doc_id",)) -> None:
     """Write every row of ``documents`` (doc_id, text) to the new folder ``path``.
 
     Whole texts are encoded without special tokens; ``end_id`` follows each document. Null texts count as
-    empty. Rows are in the order of doc_id, null first, and of their text where doc_ids repeat.
+    empty. Rows are in the order of the columns ``order``, null first, and of their text where these repeat.
     """
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = TextEncoder(tokenizer_path), np.array([end_id], "<u4")
@@ -59,8 +61,8 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, end_id: int, pa
         if docs:
             yield block()
 
-    ordered = documents.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id") \
-        .sortWithinPartitions("doc_id", F.xxhash64("text")).withColumn("shard", F.spark_partition_id())
+    ordered = documents.select(F.col("doc_id").cast("long"), "text", *[c for c in order if c != "doc_id"]).repartitionByRange(*order) \
+        .sortWithinPartitions(*order, F.xxhash64("text")).select("doc_id", "text", F.spark_partition_id().alias("shard"))
     ordered.mapInArrow(blocks, BLOCKS).write.parquet(path)
 
 
