@@ -257,6 +257,19 @@ def test_licence_phrases_and_suppression(spark):
     assert len(licenses.license_rules()) > 200
 
 
+def test_licences_by_identifier_and_over_line_breaks():
+    rules = licenses.license_rules()
+    labels = lambda text: (licenses.scan_text(text.lower().encode(), np.zeros(1, int), rules) or {"labels": []})["labels"]
+    for label in licenses.NAMES:
+        assert labels(f'license = "{label.upper()}"') == [label]
+        assert labels(f"License: {label}\n") == [label]
+    for text, label in {"Apache License,\n    Version 2.0": "apache-2.0", "Blue  Oak\nModel\tLicense": "blueoak-1.0.0",
+                        "GNU General\nPublic License\r\n  version 3": "gpl-3.0", "BSD\n3-Clause": "bsd-3-clause",
+                        "the Expat License": "mit", "do what the fuck you want to\npublic license": "wtfpl"}.items():
+        assert label in labels(text), text
+    assert labels("eclipse public license v" + " " * 1_000_000 + "x") == ["epl-2.0"]
+
+
 def test_mix_meets_targets(spark):
     data, df = documents(spark, texts(10, 900))
     count = lambda text: len(SPACE_WORD.findall(text or ""))

@@ -28,7 +28,8 @@ _WORD, _GAP = rb"[0-9a-z\x80-\xff]", rb"[^0-9a-z\x80-\xff]+"
 # Phrases whose every place is reported, also where a longer detection covers it.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# SPDX identifier: (a word that every form of the name contains, how texts write the name).
+# SPDX identifier: (words of which every form of the name contains one, how texts write the name).
+# A space in these stands for any white space, such as a line break.
 NAMES = {
     "0bsd": ("bsd", r"zero[- ]clause bsd|0bsd"),
     "afl-3.0": ("academic", r"academic free license(?:,? v(?:ersion)? ?\.?3(?:\.0)?)?"),
@@ -67,7 +68,7 @@ NAMES = {
     "lgpl-2.1": ("lgpl|lesser", r"(?:gnu )?(?:lesser general public license|lgpl),?[- ]?(?:v(?:ersion)? ?\.?)?2(?:\.1)?"),
     "lgpl-3.0": ("lgpl|lesser", r"(?:gnu )?(?:lesser general public license|lgpl),?[- ]?(?:v(?:ersion)? ?\.?)?3(?:\.0)?"),
     "lppl-1.3c": ("latex project", r"latex project public license(?: 1\.3c)?"),
-    "mit": ("mit", r"(?:the )?(?:mit|expat) licen[cs]e(?: \(mit\))?"),
+    "mit": ("mit|expat", r"(?:the )?(?:mit|expat) licen[cs]e(?: \(mit\))?"),
     "mit-0": ("mit", r"mit[- ]0|mit no attribution"),
     "mpl-1.1": ("mozilla", r"mozilla public license,? (?:v(?:ersion)?\.? ?)?1\.1"),
     "mpl-2.0": ("mozilla", r"mozilla public license(?:,? (?:v(?:ersion)?\.? ?)?2\.0)?"),
@@ -86,7 +87,7 @@ NAMES = {
     "upl-1.0": ("universal permissive", r"universal permissive license(?: v(?:ersion)? ?1\.0)?"),
     "vim": ("vim", r"vim license"),
     "w3c": ("w3c", r"w3c software(?: notice and)? license"),
-    "wtfpl": ("wtfpl", r"wtfpl|do what the fuck you want to public license"),
+    "wtfpl": ("wtfpl|do what", r"wtfpl|do what the fuck you want to public license"),
     "x11": ("x11", r"x11 license"),
     "zlib": ("zlib", r"zlib(?:/libpng)? license"),
     "zpl-2.1": ("zope", r"zope public license(?:,? v(?:ersion)? ?2\.1)?"),
@@ -111,13 +112,23 @@ class Rule:
     phrase: bool = False
 
 
+def _any_space(name: str) -> str:
+    """``name`` with each space turned into white space of any kind and length.
+
+    White space that matched isn't given back, so long runs of it are read once.
+    """
+    forms = {"[- ]": r"(?:-|\s++)", " ?": r"\s*+", " ": r"\s++"}
+    return re.sub(r"\[- \]| \??", lambda m: forms[m[0]], name)
+
+
 def license_rules() -> list[Rule]:
     """Every form of reference to every licence, and the phrases."""
     rules = []
     for label, (keyword, name) in NAMES.items():
         for form, pattern, priority, confidence in FORMS.values():
-            own = (label.encode(),) if "{name}" not in pattern else tuple(k.encode() for k in keyword.split("|"))
-            body = pattern.format(name=name, id=re.escape(label)).encode()
+            own = tuple(k.encode() for k in keyword.split("|")) if "{name}" in pattern else ()
+            own += (label.encode(),) if "{id}" in pattern else ()
+            body = pattern.format(name=_any_space(name), id=re.escape(label)).encode()
             rules.append(Rule(label, (own, (form.encode(),)), re.compile(rb"(?<!" + _WORD + rb")(?:" + body + rb")(?!" + _WORD + rb")"),
                               priority, confidence))
     for phrase, label in PHRASES.items():
@@ -149,12 +160,13 @@ def inside_stronger(starts: np.ndarray, ends: np.ndarray, priority: np.ndarray)
 def scan_text(text: bytes, starts: np.ndarray, rules: list[Rule]) -> dict | None:
     """Detections in one lower-cased text whose words begin at ``starts``; None if no rule applies."""
     has: dict[bytes, bool] = {}
+    spaced = b" ".join(text.split())  # keywords of several words may be broken over lines
     found = []
     for rule in rules:
         for group in rule.keywords:
             for word in group:
                 if word not in has:
-                    has[word] = word in text
+                    has[word] = word in spaced
             if not any(has[word] for word in group):
                 break
         else:
