@@ -38,6 +38,16 @@ def test_links_equal_all_products(spark):
     assert embeddings.near_vectors(df.limit(0), 0.95).count() == 0
 
 
+def test_vectors_of_each_length_are_compared(spark):
+    rng = np.random.default_rng(4)
+    rows = []
+    for length in (8, 16, 24):
+        for base in rng.standard_normal((20, length)):
+            rows += [(len(rows), base.tolist()), (len(rows) + 1, (base + 0.001).tolist())]
+    found = embeddings.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), 0.99).collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == {i: (1, i - i % 2) for i, _ in rows}
+
+
 def test_rounding_error_is_bounded():
     rng = np.random.default_rng(2)
     x = rng.standard_normal((200, 64)) ** 3

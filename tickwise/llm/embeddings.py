@@ -46,11 +46,11 @@ def quantised(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return rounded.astype(np.float32), scale, np.linalg.norm(unit - rounded * scale[:, None], axis=1)
 
 
-def _tile_links(threshold: float, bits: int):
+def _tile_links(threshold: float):
     def links(rows: pd.DataFrame) -> pd.DataFrame:
         """Of each vector: links counted here and the smallest vector that it reaches in the tile pair."""
         rows = rows.sort_values("vec_id", ignore_index=True)
-        table, across = int(rows["bucket"].iloc[0]) >> bits, rows["tile_a"].iloc[0] != rows["tile_b"].iloc[0]
+        table, across = int(rows["table"].iloc[0]), rows["tile_a"].iloc[0] != rows["tile_b"].iloc[0]
         unit = np.stack(rows["embedding"]).astype(np.float64)
         unit /= np.abs(unit).max(axis=1)[:, None]
         unit /= np.linalg.norm(unit, axis=1)[:, None]
@@ -84,13 +84,22 @@ def _tile_links(threshold: float, bits: int):
     return links
 
 
-def _signs(embedding: Column, directions: np.ndarray, bits: int) -> Column:
+def _signs(embedding: Column, tables: dict[int, tuple[int, int]], seed: int) -> Column:
+    """The key of each vector in each table of its length; none for lengths that ``tables`` leaves out."""
+    directions: dict[int, np.ndarray] = {}
+
     @F.pandas_udf("array<long>")
     def keys(vectors: pd.Series) -> pd.Series:
-        if not len(vectors):
-            return pd.Series([], dtype=object)
-        above = (np.stack(vectors).astype(np.float64) @ directions > 0).reshape(len(vectors), -1, bits)
-        return pd.Series(list(above @ (1 << np.arange(bits, dtype=np.int64))))
+        out, lengths = [[]] * len(vectors), np.array([len(v) for v in vectors], int)
+        for length in set(lengths.tolist()) & tables.keys():
+            count, bits = tables[length]
+            if length not in directions:
+                directions[length] = np.random.default_rng(seed).standard_normal((length, count * bits))
+            own = np.flatnonzero(lengths == length)
+            above = (np.stack(vectors.iloc[own]).astype(np.float64) @ directions[length] > 0).reshape(len(own), -1, bits)
+            for i, key in zip(own.tolist(), above @ (1 << np.arange(bits, dtype=np.int64))):
+                out[i] = key
+        return pd.Series(out, dtype=object)
     return keys(embedding)
 
 
@@ -100,8 +109,8 @@ def near_vectors(embeddings: DataFrame, threshold: float, seed: int = 7) -> Data
     Returns vec_id, n_links (other vectors linked directly), component_id (the
     smallest vec_id reachable over links, itself included) and kept (whether
     that is the vector itself). Equal vectors are compared once and counted by
-    their number. A vector that is null, all zero, of another length than
-    most, or has a null or non-finite component links with nothing. Rows
+    their number. Vectors link with others of their own length only. A vector
+    that is null, all zero, or has a null or non-finite component links with nothing. Rows
     without a vec_id are left out of the comparison; rows that repeat a vec_id
     with an equal vector are vectors of their own.
     """
@@ -110,17 +119,14 @@ def near_vectors(embeddings: DataFrame, threshold: float, seed: int = 7) -> Data
                         & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))
     distinct = stored(rows.where(usable & F.col("vec_id").isNotNull()).groupBy("embedding")
                       .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "vectors")
-    lengths = distinct.groupBy(F.size("embedding").alias("n")).agg(F.count("*").alias("rows")) \
-        .orderBy(F.desc("rows"), F.desc("n")).first()
-    width, count = (lengths["n"], lengths["rows"]) if lengths else (1, 0)
-    tables, bits = projection_tables(count, threshold)
-    directions = np.random.default_rng(seed).standard_normal((width, tables * bits))
-    keyed = distinct.where(F.size("embedding") == width).withColumn("keys", _signs(F.col("embedding"), directions, bits))
-    buckets = keyed.select("*", F.posexplode("keys").alias("table", "key")) \
-        .withColumn("bucket", F.shiftleft(F.col("table").cast("long"), bits) + F.col("key")).drop("table", "key") \
+    # Few rows: n different lengths take n * n / 2 components at least.
+    lengths = distinct.groupBy(F.size("embedding").alias("n")).agg(F.count("*").alias("rows")).where("rows > 1").collect()
+    tables = {r["n"]: projection_tables(r["rows"], threshold) for r in lengths}
+    buckets = distinct.withColumn("keys", _signs(F.col("embedding"), tables, seed)).select("*", F.posexplode("keys").alias("table", "key")) \
+        .withColumn("bucket", F.struct(F.size("embedding").alias("length"), "table", "key")).drop("table", "key") \
         .withColumn("embedding", F.col("embedding").cast("array<float>" if dict(embeddings.dtypes)["embedding"] == "array<float>" else "array<double>"))
-    found = stored(tile_pairs(buckets, "vec_id").groupBy("bucket", "tile_a", "tile_b")
-                   .applyInPandas(_tile_links(threshold, bits), "a long, b long, links long"), "found")
+    found = stored(tile_pairs(buckets, "vec_id").select("*", "bucket.*").drop("bucket").groupBy("length", "table", "key", "tile_a", "tile_b")
+                   .applyInPandas(_tile_links(threshold), "a long, b long, links long"), "found")
     groups = connected_components(found.select("a", "b"))
     links = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     of_vector = distinct.join(links, distinct.vec_id == links.node, "left").drop("node") \
