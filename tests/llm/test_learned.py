@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tickwise.llm import embeddings, jobs, language, quality
+from tickwise.llm import embeddings, jobs, language, quality, sampling
 from tickwise.llm.components import connected_components
 from tickwise.llm.sampling import sample_order
 
@@ -76,6 +76,14 @@ def test_held_out_accuracy(spark, small):
     assert right > 0.97
 
 
+def test_few_hashes_of_a_label_are_ranked_together(spark):
+    texts = spark.range(20_000).select(F.col("id").cast("string").alias("text"), F.lit(1).alias("good"))
+    labels = texts.select("good", sample_order(F.col("text")).alias("order"))
+    smallest = [r["order"] for r in labels.orderBy("order").limit(5).collect()]
+    assert sampling._first_of_parts(labels.withColumnRenamed("good", "label"), 5).count() == 5 * sampling.PARTS
+    assert sorted(r["order"] for r in sampling.labelled_sample(texts, labels, "good", 5).collect()) == smallest
+
+
 def test_classifiers_take_odd_texts(spark):
     df = spark.createDataFrame([(None, None), ("", None), ("123 456", "en"), ("the cat and the dog", "en"), ("le chat et le chien", "fr"), ("x" * 100_000, None)],
                                "text string, lang string")
