@@ -1,4 +1,4 @@
--- Recent stored moving averages of every ticker at all three sizes, 120 minutes before the store's clock.
+-- Recent stored moving averages of every ticker at all three sizes, 120 minutes before the newest stored label.
 WITH w AS (
     SELECT DISTINCT ON (seq) * FROM sink_records
     WHERE series IN ('MOVING_5M_AVG', 'MOVING_15M_AVG', 'MOVING_30M_AVG') AND tick IS NOT NULL AND ts IS NOT NULL
@@ -10,4 +10,4 @@ WITH w AS (
 SELECT CAST(regexp_extract(series, '_([0-9]+)M', 1) AS INTEGER) AS frequency,
        tick || '_' || CAST(ts AS VARCHAR) AS id, ts AS timestamp, tick AS ticker, price
 FROM s
-WHERE ts >= (SELECT epoch_us(max(written_at)) // 1000 FROM sink_records) - 7200000
+WHERE ts >= (SELECT max(ts) FROM s) - 7200000

@@ -98,15 +98,13 @@ def served_averages(spark: SparkSession, root: str) -> DataFrame:
     return serving.served_averages(_stored(spark, root, AVERAGE_SERIES))
 
 
-def _store_clock_ms(records: DataFrame):
-    """The store's clock: the greatest write time, in epoch ms, as a scalar subquery."""
-    return records.agg(F.unix_millis(F.max("written_at"))).scalar()
-
-
 def _recent(records: DataFrame, series: list[str]) -> DataFrame:
-    """Stored rows of the last minutes; the cutoff concerns the key, so older writes are dropped before the shuffle."""
-    cutoff = _store_clock_ms(records) - BACKFILL_MINUTES * 60_000
-    return store.present(store.valid_writes(records.where(F.col("ts") >= cutoff), series=series))
+    """Stored rows labelled within the last minutes before the store's clock, the newest label of any present row.
+
+    Series are filtered before the store is derived; its rows are few beside the writes, so they are aggregated once for the clock.
+    """
+    rows = store.present(store.valid_writes(records, series=series))
+    return rows.where(F.col("ts") >= rows.agg(F.max("ts")).scalar() - BACKFILL_MINUTES * 60_000)
 
 
 def candle_backfill(spark: SparkSession, root: str) -> DataFrame:
