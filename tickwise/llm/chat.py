@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.llm.tokens import TextEncoder
+from tickwise.llm.tokens import text_encoder
 
 CONTROLS = ("<|im_start|>", "<|im_sep|>", "<|im_end|>")
 LEARNED_ROLE = "assistant"
@@ -42,7 +42,7 @@ def format_chat(turns: DataFrame, tokenizer_path: str) -> DataFrame:
     rows in the order of turn, null first, and tie; it may have any number of turns.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_path)
+        encoder = text_encoder(tokenizer_path)
         start, separator, end = [np.array([encoder.tokenizer.get_vocab_size() + i]) for i in range(3)]
         for whole in batches:
             for lo in range(0, whole.num_rows, _TURNS_AT_ONCE):
@@ -78,7 +78,7 @@ def read_chat(formatted: DataFrame, tokenizer_path: str) -> DataFrame:
     the turn with its control strings).
     """
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_path)
+        encoder = text_encoder(tokenizer_path)
         separator = encoder.tokenizer.get_vocab_size() + 1
         marks = sum(map(len, CONTROLS))
         for whole in batches:

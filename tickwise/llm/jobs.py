@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import decontamination, embeddings, language, licenses, mixing, quality, repeats, simhash, token_files
+from tickwise.llm import alignment, decontamination, divergence, embeddings, language, licenses, mixing, quality, repeats, simhash, token_files, toxicity
 from tickwise.llm.sampling import sample_order
 from tickwise.session import checkpoint_root
 from tickwise.sources.tables import table_path
@@ -43,11 +43,16 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
         .sort("position", "doc_id")
 
 
+def _labelled(spark: SparkSession, root: str, documents: DataFrame, label: str) -> DataFrame:
+    """The labels of ``documents`` that aren't held out, with the ``sample_order`` of their text."""
+    labels = table(spark, root, "labels").select(F.col("doc_id").alias("labelled_id"), label)
+    orders = documents.where(~held_out() & F.col("text").isNotNull()).select("doc_id", sample_order(F.col("text")).alias("order"))
+    return orders.join(labels, F.col("doc_id") == F.col("labelled_id"))
+
+
 def quality_model(spark: SparkSession, root: str, documents: DataFrame) -> quality.QualityModel:
     """Fitted on labelled ``documents`` that aren't held out."""
-    labels = table(spark, root, "labels").select(F.col("doc_id").alias("labelled_id"), "quality")
-    orders = documents.where(~held_out() & F.col("text").isNotNull()).select("doc_id", sample_order(F.col("text")).alias("order"))
-    return quality.fit_quality(documents, orders.join(labels, F.col("doc_id") == F.col("labelled_id")), "quality")
+    return quality.fit_quality(documents, _labelled(spark, root, documents, "quality"), "quality")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -100,3 +105,23 @@ def near_documents(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without passages that earlier ones have."""
     return repeats.remove_repeats(table(spark, root, "documents"), REPEATED_WORDS).drop("removed")
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ, and by which terms."""
+    return divergence.source_divergence(table(spark, root, "documents"))
+
+
+def aligned_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer correspond in every document."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = alignment.align_tokenizers(table(spark, root, "documents"), byte_tokenizer(), pieces)
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score and decision for every document."""
+    documents = table(spark, root, "documents").select("doc_id", "text")
+    lexicon = toxicity.fit_lexicon(documents, _labelled(spark, root, documents, "toxic"), "toxic")
+    return documents.select("doc_id", held_out().alias("held_out"), toxicity.toxicity_score(F.col("text"), lexicon).alias("score")) \
+        .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

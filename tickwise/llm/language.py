@@ -25,7 +25,6 @@ PASSAGES = 200
 PASSAGE_CHARS = 500
 LEVEL = 5
 BLOCK_BYTES = 4096
-_LETTER = re.compile(r"[^\W\d_]")
 _BETWEEN_WORDS = re.compile(r"[\W\d_]+")
 
 
@@ -74,7 +73,7 @@ def predict_language(text: Column, dictionaries: dict[str, bytes], margin: float
         for texts in batches:
             out = []
             for value in texts:
-                if not names or value is None or not _LETTER.search(value):
+                if not names or value is None or not any(map(str.isalpha, value)):
                     out.append((UNKNOWN, 0.0, False))
                     continue
                 sizes = compressed_sizes(letters_of(value), compressors)

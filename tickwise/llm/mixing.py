@@ -133,11 +133,11 @@ def mix_sources(documents: DataFrame, schedule: DataFrame, max_repeats: float =
 
 
 def in_training_order(documents: DataFrame, mixed: DataFrame) -> DataFrame:
-    """The documents as the run reads them: each as often as ``mixed`` says, sorted by position.
+    """The documents as the run reads them: each as often as ``mixed`` says, sorted by position, then by doc_id and text.
 
     Rows with the same doc_id share one set of positions, those of the row that ``mixed`` gives most copies.
     """
     due = mixed.groupBy(F.col("doc_id").alias("due_id")).agg(F.max(F.struct("copies", "positions")).alias("due"))
-    return documents.join(due, documents.doc_id.eqNullSafe(due.due_id)) \
-        .select(*[documents[c] for c in documents.columns], F.explode("due.positions").alias("due_position")) \
-        .sort("due_position").drop("due_position")
+    rows = documents.select(F.struct("*").alias("row"))
+    return rows.join(due, F.col("row.doc_id").eqNullSafe(F.col("due_id"))).select("row", F.explode("due.positions").alias("position")) \
+        .sort("position", "row.doc_id", F.xxhash64("row.text")).select("row.*")

@@ -183,6 +183,6 @@ def one_of_each_group(documents: DataFrame, shingle_words: int, radius: int) ->
     """``documents`` with one row of each group of near-duplicates; all columns stay as they are."""
     stays = near_duplicates(documents, shingle_words, radius).where("first") \
         .select(F.col("doc_id").alias("stay_id"), F.col("text_hash").alias("stay_hash")).distinct()
-    row = documents.withColumn("stay_key", F.xxhash64("text"))
-    return row.join(stays, F.col("stay_key").eqNullSafe(F.col("stay_hash")) & row.doc_id.eqNullSafe(stays.stay_id)) \
-        .dropDuplicates(["stay_id", "stay_hash"]).select(*documents.columns)
+    rows = documents.select(F.struct("*").alias("row"))
+    return rows.join(stays, F.xxhash64("row.text").eqNullSafe(F.col("stay_hash")) & F.col("row.doc_id").eqNullSafe(F.col("stay_id"))) \
+        .dropDuplicates(["stay_id", "stay_hash"]).select("row.*")

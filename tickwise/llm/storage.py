@@ -25,11 +25,11 @@ PLACE = ("part", "part_file", "part_row")
 
 
 def with_place(df: DataFrame) -> DataFrame:
-    """Add the columns PLACE to rows read from Parquet files that Spark wrote.
+    """doc_id and text of rows read from Parquet files that Spark wrote, and the columns PLACE.
 
     Sorting by them gives back the order in which the rows were written; reading alone doesn't, as Spark deals
     files to tasks by size. The number of the part comes first, since names of parts from 100,000 on sort wrongly.
     """
     name = F.col("_metadata.file_name")
-    return df.select("*", F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("int").alias("part"),
+    return df.select("doc_id", "text", F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("int").alias("part"),
                      name.alias("part_file"), F.col("_metadata.row_index").alias("part_row"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.llm.simple8b import pack, unpack
-from tickwise.llm.tokens import TextEncoder
+from tickwise.llm.tokens import text_encoder
 
 IDS_PER_BLOCK = 500_000
 BLOCKS = ("shard int, block int, n_ids long, doc_ids array<long>, counts array<long>, "
@@ -35,7 +35,7 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, end_id: int, pa
     empty. Rows are in the order of the columns ``order``, null first, and of their text where these repeat.
     """
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = TextEncoder(tokenizer_path), np.array([end_id], "<u4")
+        encoder, end = text_encoder(tokenizer_path), np.array([end_id], "<u4")
         ids, docs, counts, size, shard, number = [], [], [], 0, None, 0
 
         def block() -> pa.RecordBatch:

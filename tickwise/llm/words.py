@@ -63,12 +63,12 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple
         lo = hi
 
 
-def word_slices(texts: pa.Array, in_word: np.ndarray = SPACES, lower: bool = False) -> Iterator[Words]:
-    """The words of each slice: longest runs of bytes marked in ``in_word``.
+def word_slices(texts: pa.Array, in_word: np.ndarray = SPACES, lower: bool = False, max_bytes: int = SLICE_BYTES) -> Iterator[Words]:
+    """The words of each slice of about ``max_bytes``: longest runs of bytes marked in ``in_word``.
 
     ``lower`` turns the letters A-Z, and no others, into lower case first.
     """
-    for row, data, offsets in text_slices(texts):
+    for row, data, offsets in text_slices(texts, max_bytes):
         if lower:
             data = np.where((data >= 0x41) & (data <= 0x5A), data | 0x20, data).astype(np.uint8)
         inside = np.zeros(len(data) + 1, bool)
