@@ -10,7 +10,6 @@ the documents again and looks their links up.
 from __future__ import annotations
 
 import hashlib
-import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -20,19 +19,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from tickwise.llm.perfect_hash import PerfectHash, perfect_hash
 from tickwise.llm.storage import stored
+from tickwise.llm.tokens import KnownPieces, byte_level_tokenizer, different_pieces, encode_each, ranges
 from tickwise.llm.words import SPACES, text_slices
 
 # Pairs whose counts a worker holds at a time, 20 bytes each; more are looked up in several passes.
 MOST_PAIRS = 4_000_000
-MOST_CACHED = 200_000
-LONGEST_CACHED = 64
 _SLICE_BYTES = 4 << 20
 _VECTOR_ROWS = 1 << 16
 _BRANCHES = 16
+# Marks ids of the second tokenizer where those of both stand in one array.
+_SECOND = 1 << 31
 
 
 def byte_level_alphabet() -> dict[str, int]:
@@ -41,80 +40,88 @@ def byte_level_alphabet() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in shown)}
 
 
-@dataclass(frozen=True)
-class Unit:
-    """The alignment of one piece of text, from a single space to the next. ``links`` are pairs of ids, repeats included."""
+def unit_starts(data: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Where units begin: at each of ``texts``, and at single spaces between other characters, one of them in ASCII.
 
-    first: int
-    second: int
-    groups: int
-    links: bytes
-    text: str
+    No token of either tokenizer reaches over such a space from before it, so units encode like the whole text.
+    """
+    solid, ascii_ = SPACES[data], data < 0x80
+    before, after = slice(None, -2), slice(2, None)
+    starts = np.zeros(len(data), bool)
+    starts[1:-1] = (data[1:-1] == 0x20) & solid[before] & solid[after] & (ascii_[before] | ascii_[after])
+    starts[texts] = True
+    return np.flatnonzero(starts)
 
 
 class Aligner:
-    """Aligns texts in units that neither tokenizer reaches across; frequent units are aligned once."""
+    """Both tokenizers, and the bytes of their tokens."""
 
     def __init__(self, byte_level_path: str, pieces_path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
-        self.one = Tokenizer.from_file(byte_level_path)
-        self.one.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.two = SentencePieceProcessor(model_file=pieces_path)
-        alphabet = byte_level_alphabet()
-        vocabulary = self.one.get_vocab()
+        self.one, self.two = byte_level_tokenizer(byte_level_path), SentencePieceProcessor(model_file=pieces_path)
+        alphabet, vocabulary = byte_level_alphabet(), self.one.get_vocab()
         self.one_bytes = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
-            self.one_bytes[i] = bytes(alphabet[c] for c in token) if all(c in alphabet for c in token) else token.encode()
-        self.two_bytes = [bytes([int(piece[3:5], 16)]) if self.two.is_byte(i) else piece.replace("▁", " ").encode()
-                          for i, piece in ((i, self.two.id_to_piece(i)) for i in range(self.two.get_piece_size()))]
-        self.known: dict[bytes, Unit | None] = {}
-
-    def _aligned(self, unit: bytes, one: list[int], two: list[int]) -> Unit | None:
-        """None if either tokenizer's bytes aren't those of the text."""
-        if b"".join([self.one_bytes[i] for i in one]) != unit or b"".join([self.two_bytes[i] for i in two]) != unit:
-            return None
-        links, texts, i, j, end_i, end_j, from_i, from_j = [], [], 0, 0, 0, 0, 0, 0
-        while i < len(one) or j < len(two):
-            if end_i <= end_j:
-                end_i += len(self.one_bytes[one[i]])
-                i += 1
-            else:
-                end_j += len(self.two_bytes[two[j]])
-                j += 1
-            if end_i == end_j:
-                links += [a << 32 | b for a in one[from_i:i] for b in two[from_j:j]]
-                texts.append(f"{','.join(map(str, one[from_i:i]))}|{','.join(map(str, two[from_j:j]))}")
-                from_i, from_j = i, j
-        return Unit(len(one), len(two), len(texts), np.array(links, np.int64).tobytes(), ";".join(texts))
-
-    def align(self, units: list[bytes]) -> list[Unit | None]:
-        """The alignments of different units; each begins with a space."""
-        missing = [u for u in units if u not in self.known]
-        texts = [u.decode() for u in missing]
-        ones = self.one.encode_batch_fast(texts, add_special_tokens=False)
-        twos = self.two.encode([t[1:] for t in texts], num_threads=1)  # it adds a space itself
-        new = {u: self._aligned(u, one.ids, two) for u, one, two in zip(missing, ones, twos)}
-        found = [new[u] if u in new else self.known[u] for u in units]
-        if len(self.known) > MOST_CACHED:
-            self.known.clear()
-        self.known.update((u, of) for u, of in new.items() if len(u) <= LONGEST_CACHED)
-        return found
+            self.one_bytes[i] = bytes(alphabet[c] for c in token) if alphabet.keys() >= set(token) else token.encode()
+        pieces = map(self.two.id_to_piece, range(self.two.get_piece_size()))
+        self.two_bytes = [bytes([int(piece[3:5], 16)]) if self.two.is_byte(i) else piece.replace("▁", " ").encode() for i, piece in enumerate(pieces)]
+        self.lengths = [np.fromiter(map(len, of), np.int64, len(of)) for of in (self.one_bytes, self.two_bytes)]
+        self.names = [np.array([f"{i}{mark}" for i in range(max(map(len, self.lengths)))], object) for mark in ",|;"]
+        self.name_lengths = np.fromiter(map(len, self.names[0]), np.int64, len(self.names[0]))
+        self.known = KnownPieces(self._encode)
+
+    def _encode(self, units: list[bytes]) -> list[list[int]]:
+        """The ids of both tokenizers for units that begin with a space; none if either changes the unit's bytes."""
+        twos = self.two.encode([unit[1:].decode() for unit in units], num_threads=1)  # it adds a space itself
+        return [[*one, *(_SECOND + i for i in two)]
+                if b"".join([self.one_bytes[i] for i in one]) == unit == b"".join([self.two_bytes[i] for i in two]) else []
+                for unit, one, two in zip(units, encode_each(self.one, units), twos)]
 
 
 @lru_cache(maxsize=1)
 def aligner(byte_level_path: str, pieces_path: str) -> Aligner:
-    """One aligner for a worker's life, so that later tasks find what earlier ones have aligned."""
+    """One aligner for a worker's life, so that later tasks find the units that earlier ones have encoded."""
     return Aligner(byte_level_path, pieces_path)
 
 
-def unit_starts(data: np.ndarray, texts: np.ndarray) -> np.ndarray:
-    """Where units begin: at each of ``texts``, and at single spaces between other characters, one of them in ASCII."""
-    solid, ascii_ = SPACES[data], data < 0x80
-    before, after = slice(None, -2), slice(2, None)
-    starts = np.zeros(len(data), bool)
-    starts[1:-1] = (data[1:-1] == 0x20) & solid[before] & solid[after] & (ascii_[before] | ascii_[after])
-    starts[texts] = True
-    return starts
+class AlignedUnits:
+    """Different units with their tokens one after another, cut into groups where tokens of both tokenizers end."""
+
+    def __init__(self, of: Aligner, units: pa.Array):
+        self.of = of
+        ids, self.sizes = of.known.ids(units)
+        second = ids >= _SECOND
+        self.one, self.two = ids[~second].astype(np.int64), ids[second].astype(np.int64) - _SECOND
+        unit = np.repeat(np.arange(len(units)), self.sizes)[~second]
+        ends, other_ends = np.cumsum(of.lengths[0][self.one]), np.cumsum(of.lengths[1][self.two])
+        shared = np.isin(ends, other_ends, assume_unique=True)
+        self.group, self.other_group = np.searchsorted(ends[shared], ends), np.searchsorted(ends[shared], other_ends)
+        self.unit_of_group = unit[shared]
+        self.in_group, self.others = np.bincount(self.group, minlength=shared.sum()), np.bincount(self.other_group, minlength=shared.sum())
+        self.first_tokens = np.bincount(unit, minlength=len(units))
+
+    def per_unit(self, of_group: np.ndarray) -> np.ndarray:
+        upto = np.append(0, np.cumsum(of_group))
+        return np.diff(upto[np.searchsorted(self.unit_of_group, np.arange(len(self.sizes) + 1))])
+
+    def links(self) -> np.ndarray:
+        """All pairs of ids in a group, as first << 32 | second, in the order of units."""
+        others = self.others[self.group]
+        starts = (np.cumsum(self.others) - self.others)[self.group]
+        return np.repeat(self.one << 32, others) | self.two[ranges(starts, others)]
+
+    def texts(self) -> list[str]:
+        """Each unit's groups as ``a1,a2|b1;a3|b2,b3;``."""
+        before, upto = np.cumsum(self.others) - self.others, np.cumsum(self.in_group)
+        names = np.empty(len(self.one) + len(self.two), object)
+        lengths = np.append(0, np.cumsum(self.per_unit(np.bincount(self.group, self.of.name_lengths[self.one], len(upto)).astype(np.int64)
+                                                       + np.bincount(self.other_group, self.of.name_lengths[self.two], len(upto)).astype(np.int64))))
+        for ids, group, place, mark in ((self.one, self.group, np.arange(len(self.one)) + before[self.group], 1),
+                                        (self.two, self.other_group, np.arange(len(self.two)) + upto[self.other_group], 2)):
+            last = np.append(group[1:] != group[:-1], True)[:len(group)]
+            names[place] = self.of.names[0][ids]
+            names[place[last]] = self.of.names[mark][ids[last]]
+        line, ends = "".join(names.tolist()), lengths.tolist()
+        return [line[a:b] for a, b in zip(ends, ends[1:])]
 
 
 @dataclass(frozen=True)
@@ -124,20 +131,15 @@ class AlignedTexts:
     texts: int
     text: np.ndarray
     unit: np.ndarray
-    units: list[Unit | None]
+    units: AlignedUnits
 
-    def links(self) -> tuple[np.ndarray, np.ndarray]:
-        """The links of the different units one after another, and how many each has."""
-        links = [b"" if u is None else u.links for u in self.units]
-        return np.frombuffer(b"".join(links), np.int64), np.fromiter(map(len, links), np.int64, len(links)) // 8
+    def bounds(self) -> np.ndarray:
+        return np.searchsorted(self.text, np.arange(self.texts + 1))
 
     def totals(self, of_unit: np.ndarray) -> np.ndarray:
         """Sums of a number per unit over each text."""
         return np.diff(np.append(0, np.cumsum(of_unit[self.unit]))[self.bounds()])
 
-    def bounds(self) -> np.ndarray:
-        return np.searchsorted(self.text, np.arange(self.texts + 1))
-
 
 def aligned_slices(texts: pa.Array, paths: tuple[str, str]) -> Iterator[AlignedTexts]:
     """Aligns consecutive texts. Those that are null, empty or not kept by a tokenizer byte for byte have no units."""
@@ -146,13 +148,11 @@ def aligned_slices(texts: pa.Array, paths: tuple[str, str]) -> Iterator[AlignedT
         n, full = len(offsets) - 1, np.flatnonzero(np.diff(offsets))
         # A space goes ahead of each text that isn't empty.
         data, offsets = np.insert(data, offsets[full], 0x20), offsets[full] + np.arange(len(full))
-        starts = np.flatnonzero(unit_starts(data, offsets))
-        bounds = np.append(starts, len(data)) if len(full) else np.zeros(1, np.int64)
-        pieces = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(data)]).dictionary_encode()
-        units, unit = of.align(pieces.dictionary.to_pylist()), pieces.indices.to_numpy().astype(np.int64)
+        starts = unit_starts(data, offsets)
+        different, unit = different_pieces(data, starts)
+        units = AlignedUnits(of, different)
         text = full[np.searchsorted(offsets, starts, "right") - 1]
-        changed = np.fromiter((u is None for u in units), bool, len(units))
-        kept = ~np.isin(text, text[changed[unit]])
+        kept = ~np.isin(text, text[units.sizes[unit] == 0])
         yield AlignedTexts(n, text[kept], unit[kept], units)
 
 
@@ -161,12 +161,11 @@ def linked_pairs(documents: DataFrame, paths: tuple[str, str]) -> DataFrame:
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for found in aligned_slices(batch["text"], paths):
-                links, sizes = found.links()
+                links, sizes = found.units.links(), found.units.per_unit(found.units.in_group * found.units.others)
                 different, link = np.unique(links, return_inverse=True)
                 text, unit = np.divmod(np.unique(found.text * max(1, len(sizes)) + found.unit), max(1, len(sizes)))
-                own = sizes[unit]
-                places = np.repeat((np.cumsum(sizes) - sizes)[unit] - (np.cumsum(own) - own), own) + np.arange(own.sum())
-                once = np.unique(np.repeat(text, own) * max(1, len(different)) + link[places])
+                places = ranges((np.cumsum(sizes) - sizes)[unit], sizes[unit])
+                once = np.unique(np.repeat(text, sizes[unit]) * max(1, len(different)) + link[places])
                 docs = np.bincount(once % max(1, len(different)), minlength=len(different))
                 seen = docs > 0
                 yield pa.RecordBatch.from_arrays([pa.array(different[seen]), pa.array(docs[seen].astype(np.int64))], ["pair", "docs"])
@@ -250,14 +249,15 @@ def align_tokenizers(documents: DataFrame, byte_level_path: str, pieces_path: st
             for batch in batches:
                 lo = 0
                 for texts in aligned_slices(batch["text"], paths):
-                    links, sizes = texts.links()
-                    docs, best = counts.value.of(links)
+                    units = texts.units
+                    docs, best = counts.value.of(units.links())
+                    sizes = units.per_unit(units.in_group * units.others)
                     bounds = np.append(0, np.cumsum(sizes))
-                    by_unit = [np.fromiter((0 if u is None else getattr(u, name) for u in texts.units), np.int64, len(sizes)) for name in ("first", "second", "groups")]
-                    by_unit += [sizes, *(np.diff(np.append(0, np.cumsum(v))[bounds]) for v in (best, docs))]
-                    totals = [texts.totals(v) for v in by_unit]
-                    ids, ends = texts.unit.tolist(), texts.bounds().tolist()
-                    hashes = [hashlib.sha256(";".join([texts.units[u].text for u in ids[a:b]]).encode()).hexdigest() if b > a else "" for a, b in zip(ends, ends[1:])]
+                    of_units = [units.first_tokens, units.sizes - units.first_tokens, units.per_unit(np.ones_like(units.others)), sizes,
+                                *(np.diff(np.append(0, np.cumsum(v))[bounds]) for v in (best, docs))]
+                    totals = [texts.totals(v) for v in of_units]
+                    groups, ids, ends = units.texts(), texts.unit.tolist(), texts.bounds().tolist()
+                    hashes = [hashlib.sha256("".join([groups[u] for u in ids[a:b]])[:-1].encode()).hexdigest() if b > a else "" for a, b in zip(ends, ends[1:])]
                     own = batch.slice(lo, texts.texts)
                     totals[4], totals[5] = totals[4] + own["n_best"].to_numpy(), totals[5] + own["count_sum"].to_numpy()
                     yield pa.RecordBatch.from_arrays([own["doc_id"], own["text"], *map(pa.array, totals), pa.array(hashes, pa.string())], ["doc_id", "text", *names])
