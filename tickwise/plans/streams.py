@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickwise.operators.clock import DAY_MS
 from tickwise.session import checkpoint_root
 from tickwise.sources.tables import read_table, stream_table
-from tickwise.streaming import averages, candles, ingest, price, publish, silver, sink
+from tickwise.streaming import application, averages, candles, ingest, price, publish, silver, sink
 
 
 def job_folder(spark: SparkSession, job: str, source_root: str) -> str:
@@ -132,3 +132,10 @@ def quote_feed_ingest_rows(spark: SparkSession, root: str) -> DataFrame:
     drain(ingest.start_recorded(stream_table(spark, root, "endpoint_answers"), read_table(spark, root, "feeds"),
                                 f"{folder}/bronze", f"{folder}/checkpoint"))
     return ingest.in_arrival_order(spark, f"{folder}/bronze")
+
+
+def poll_to_series_job(spark: SparkSession, root: str) -> DataFrame:
+    """The whole application over all recorded answers: polled, landed, decoded, and served as seven series."""
+    folder = job_folder(spark, "poll_to_series_job", root)
+    drain(application.start(stream_table(spark, root, "endpoint_answers"), read_table(spark, root, "feeds"), folder, f"{folder}/checkpoint"))
+    return application.served(spark, folder)

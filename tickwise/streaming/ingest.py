@@ -46,8 +46,12 @@ def start_recorded(answers: DataFrame, feeds: DataFrame, bronze_path: str, check
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+def in_order(landed: DataFrame) -> DataFrame:
+    """Rows with ``offset``, their place in the order of arrival (``received_at``, then ``answer_id``)."""
+    timed = landed.withColumn("_at", F.unix_micros("received_at"))
+    return prefix_scan(timed, [], "_at", [Scan("offset", F.lit(1), "sum")], chunk_width(timed, "_at"), tiebreak=[F.col("answer_id")])
+
+
 def in_arrival_order(spark: SparkSession, bronze_path: str) -> DataFrame:
-    """The landed answers with ``offset``, their place in the order of arrival over all feeds."""
-    landed = spark.read.schema(LANDED_SCHEMA).parquet(bronze_path).withColumn("_at", F.unix_micros("received_at"))
-    return prefix_scan(landed, [], "_at", [Scan("offset", F.lit(1), "sum")], chunk_width(landed, "_at"), tiebreak=[F.col("answer_id")]) \
-        .select("answer_id", "offset", "feed_id", "ticker", "value", "received_at")
+    """The landed answers with their place in the order of arrival over all feeds."""
+    return in_order(spark.read.schema(LANDED_SCHEMA).parquet(bronze_path)).select("answer_id", "offset", "feed_id", "ticker", "value", "received_at")

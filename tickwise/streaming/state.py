@@ -79,12 +79,26 @@ def latest_snapshot(spark: SparkSession, folder: str, before_batch: int) -> int
     return _newest(spark, folder, "upto=", before_batch)
 
 
+def _children(spark: SparkSession, folder: str) -> list[str]:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return [s.getPath().getName() for s in path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)]
+
+
+def folders_from(spark: SparkSession, root: str, column: str, lowest: int) -> list[str]:
+    """The folders ``root/column=N`` with N from ``lowest`` on; only they are listed further when read."""
+    if not path_exists(spark, root):
+        return []
+    names = [name for name in _children(spark, root) if name.startswith(f"{column}=") and name.split("=")[1].lstrip("-").isdigit()]
+    return [f"{root}/{name}" for name in sorted(names) if int(name.split("=")[1]) >= lowest]
+
+
+def read_folders(spark: SparkSession, root: str, schema: str, folders: list[str]) -> DataFrame:
+    """Rows of some of the partition folders under ``root``."""
+    return spark.read.schema(schema).option("basePath", root).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
 def _newest(spark: SparkSession, folder: str, prefix: str, below: int) -> int | None:
     if not path_exists(spark, folder):
         return None
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    numbers = sorted((int(s.getPath().getName()[len(prefix):]) for s in fs.listStatus(path)
-                      if s.getPath().getName().startswith(prefix)), reverse=True)
+    numbers = sorted((int(name[len(prefix):]) for name in _children(spark, folder) if name.startswith(prefix)), reverse=True)
     return next((n for n in numbers if n < below and path_exists(spark, f"{folder}/{prefix}{n}/_SUCCESS")), None)
