@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickwise.operators.clock import DAY_MS
 from tickwise.session import checkpoint_root
 from tickwise.sources.tables import read_table, stream_table
-from tickwise.streaming import application, averages, candles, ingest, price, publish, silver, sink
+from tickwise.streaming import application, averages, candles, channels, ingest, price, publish, silver, sink
 
 
 def job_folder(spark: SparkSession, job: str, source_root: str) -> str:
@@ -139,3 +139,12 @@ def poll_to_series_job(spark: SparkSession, root: str) -> DataFrame:
     folder = job_folder(spark, "poll_to_series_job", root)
     drain(application.start(stream_table(spark, root, "endpoint_answers"), read_table(spark, root, "feeds"), folder, f"{folder}/checkpoint"))
     return application.served(spark, folder)
+
+
+def live_channels_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every message of the client channels: a stream keeps the store and its change feed, a second one follows the feed."""
+    folder = job_folder(spark, "live_channels_job", root)
+    defs = read_table(spark, root, "series_defs")
+    drain(sink.start(stream_table(spark, root, "sink_records"), defs, f"{folder}/store", f"{folder}/store/checkpoint"))
+    drain(channels.start(spark, defs, f"{folder}/store", f"{folder}/messages", f"{folder}/messages_checkpoint"))
+    return channels.sent(spark, f"{folder}/messages")

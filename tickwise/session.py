@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed around: adaptive execution (partition
@@ -15,8 +18,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
-# Settings to give a new cluster session (they cannot change on a running one):
-# RocksDB keeps streaming state off the JVM heap.
+# RocksDB keeps streaming state off the JVM heap. A stream keeps the store that it was started with.
 CLUSTER_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -42,3 +44,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
     return root.rstrip("/")
+
+
+@contextmanager
+def keyed_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started within it can keep a state per key of their own (``transformWithState``), which needs RocksDB."""
+    before = {key: spark.conf.get(key) for key in CLUSTER_DEFAULTS}
+    try:
+        for key, value in CLUSTER_DEFAULTS.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

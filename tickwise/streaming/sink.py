@@ -1,11 +1,15 @@
 """The serving sink as a stream: keyed whole-row upserts with a change feed.
 
-Each micro-batch of writes is validated (bad writes are dead-lettered with a
-reason) and every good write that hasn't landed before, by its ``seq``, is
-appended to a log. The log is the store: the tables are the last write per key,
-and the change feed labels each write against the key's previous one in seq
-order. Both are derived when read, so writes may arrive in any order and
-replaying a batch changes nothing.
+Bad writes are dead-lettered with a reason. Good ones go to the state of their
+key, which Spark keeps: it knows the key's last writes, so a copy is recognised
+and every new write labelled insert, replace or delete without a look at
+earlier batches. The labelled writes are appended to a log, which is both the
+change feed, for readers who follow it, and the store: a table is the last write
+of each key.
+
+A write that comes after later ones of its key takes its place among them. If
+that changes the label of the next one, that one is appended again; the newest
+label of a ``seq`` counts.
 
 Every ``compact_every`` batches the log is folded into a snapshot with the last
 write of each key (tombstones included); the tables are read from the newest
@@ -14,19 +18,68 @@ snapshot and the log written after it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from tickwise.operators import store
-from tickwise.streaming.state import latest_snapshot, not_landed, read_batches, write_batch
-
-LOG_SCHEMA = ("seq bigint, series string, tick string, ts bigint, doc struct<low:double,high:double,open:double,"
-              "close:double,intra_avg:double,price:double>, written_at timestamp")
-LOG_COLUMNS = ["seq", *store.KEY, "doc", "written_at"]
+from tickwise.session import keyed_state
+from tickwise.streaming.state import latest_snapshot, read_batches, write_once
+
+DOC = "struct<low:double,high:double,open:double,close:double,intra_avg:double,price:double>"
+LOG_SCHEMA = f"seq bigint, series string, tick string, ts bigint, doc {DOC}, written_at timestamp, op string"
+LOG_COLUMNS = ["seq", *store.KEY, "doc", "written_at", "op"]
+# As in the log, with the time in microseconds: the state holds plain values only.
+STATE_SCHEMA = f"seq bigint, doc {DOC}, written_us bigint, op string"
 DEAD_LETTER_SCHEMA = "seq bigint, series string, tick string, ts bigint, error string"
+# Writes of a key that its state keeps. One that comes after so many later ones changes nothing.
+WRITES_KEPT = 1000
+
+
+def relabelled(known: list[tuple], arrived: list[tuple], kept: int = WRITES_KEPT) -> tuple[list[tuple], list[tuple]]:
+    """(new state, writes to append) of one key, as (seq, doc, time, op) in seq order.
+
+    ``known`` is the state so far. op is null for a tombstone of an absent key.
+    """
+    full = len(known) >= kept
+    seen = {write[0] for write in known}
+    new = {write[0]: write for write in arrived if write[0] not in seen and not (full and write[0] < known[0][0])}
+    if not new:
+        return known, []
+    present = full and known[0][3] in ("replace", "delete")
+    writes, changed = [], []
+    for seq, doc, written, op in sorted([*known, *new.values()], key=lambda write: write[0]):
+        label = ("replace" if present else "insert") if doc is not None else "delete" if present else None
+        present = doc is not None
+        writes.append((seq, doc, written, label))
+        if seq in new or label != op:
+            changed.append(writes[-1])
+    return writes[-kept:], changed
+
+
+def _values(doc: Row | None) -> tuple | None:
+    return None if doc is None else tuple(doc[field] for field in store.DOC_FIELDS)
+
+
+class LabelWrites(StatefulProcessor):
+    """Labels the writes of each key by what the key's writes before them left."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.writes = handle.getListState("writes", STATE_SCHEMA)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        known = [(seq, _values(doc), *rest) for seq, doc, *rest in self.writes.get()] if self.writes.exists() else []
+        state, changed = relabelled(known, [(r.seq, _values(r.doc), r.written_us, None) for r in rows])
+        if changed:
+            self.writes.put(state)
+        for seq, doc, written_us, op in changed:
+            yield Row(**dict(zip(store.KEY, key)), seq=seq, doc=doc and Row(**dict(zip(store.DOC_FIELDS, doc))), written_us=written_us, op=op)
+
+    def close(self) -> None:
+        pass
 
 
 def log(spark: SparkSession, root: str) -> DataFrame:
@@ -37,10 +90,10 @@ def log(spark: SparkSession, root: str) -> DataFrame:
 def last_writes(spark: SparkSession, root: str, before_batch: int = 2 ** 62) -> DataFrame:
     """Per key, the last write among batches below ``before_batch`` (tombstones included)."""
     upto = latest_snapshot(spark, f"{root}/compacted", before_batch)
-    rows = log(spark, root).where(F.col("batch_id") < before_batch)
+    rows = log(spark, root).where(F.col("batch_id") < before_batch).select("batch_id", "seq", *store.KEY, "doc", "written_at")
     if upto is not None:
         snapshot = spark.read.schema(LOG_SCHEMA).parquet(f"{root}/compacted/upto={upto}")
-        rows = rows.where(F.col("batch_id") > upto).select(*LOG_COLUMNS).unionByName(snapshot)
+        rows = rows.where(F.col("batch_id") > upto).drop("batch_id").unionByName(snapshot.drop("op"))
     return (rows.groupBy(*store.KEY)
             .agg(F.max_by(F.struct("seq", "doc", "written_at"), "seq").alias("_l"))
             .select(*store.KEY, "_l.*"))
@@ -51,33 +104,39 @@ def compact(spark: SparkSession, root: str, upto_batch: int) -> None:
     last_writes(spark, root, upto_batch + 1).write.mode("overwrite").parquet(f"{root}/compacted/upto={upto_batch}")
 
 
-def process_batch(batch: DataFrame, batch_id: int, *, root: str, series_defs: DataFrame,
-                  compact_every: int | None = None) -> None:
-    spark = batch.sparkSession
-    checked = store.with_validity(batch, series_defs).persist()
-    bad, good = checked.where(F.col("error").isNotNull()), checked.where(F.col("error").isNull())
-    write_batch(store.one_per_seq(bad).select("seq", *store.KEY, "error"), f"{root}/dead_letters", batch_id)
-    write_batch(not_landed(good, log(spark, root), batch_id, "seq").select(*LOG_COLUMNS), f"{root}/log", batch_id)
-    checked.unpersist()
+def process_batch(batch: DataFrame, batch_id: int, *, root: str, compact_every: int | None = None) -> None:
+    batch = batch.persist()
+    write_once(batch.where("error is not null").select("seq", *store.KEY, "error"), f"{root}/dead_letters", batch_id)
+    write_once(batch.where("error is null").select(*LOG_COLUMNS), f"{root}/log", batch_id)
+    batch.unpersist()
     if compact_every and (batch_id + 1) % compact_every == 0:
-        compact(spark, root, batch_id)
+        compact(batch.sparkSession, root, batch_id)
 
 
 def start(records: DataFrame, series_defs: DataFrame, root: str, checkpoint: str,
           available_now: bool = True, compact_every: int | None = 100) -> StreamingQuery:
     """Start applying a stream of keyed writes to the serving store under ``root``."""
-    writer = (records.writeStream
-              .foreachBatch(partial(process_batch, root=root, series_defs=series_defs, compact_every=compact_every))
-              .option("checkpointLocation", checkpoint))
+    checked = store.with_validity(records, series_defs)
+    good = checked.where("error is null").select("seq", *store.KEY, "doc", F.unix_micros("written_at").alias("written_us"))
+    labelled = good.groupBy(*store.KEY).transformWithState(LabelWrites(), f"series string, tick string, ts bigint, {STATE_SCHEMA}", "Append", "None") \
+        .withColumn("written_at", F.timestamp_micros("written_us")).select(*LOG_COLUMNS)
+    both = labelled.unionByName(checked.where("error is not null").select("seq", *store.KEY, "error"), allowMissingColumns=True)
+    writer = both.writeStream.foreachBatch(partial(process_batch, root=root, compact_every=compact_every)).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with keyed_state(records.sparkSession):
+        return writer.start()
+
+
+def follow(spark: SparkSession, root: str) -> DataFrame:
+    """The change feed as a stream: every write that changes the store, with its label, as it is applied."""
+    return spark.readStream.schema(f"{LOG_SCHEMA}, batch_id bigint").parquet(f"{root}/log").where("op is not null").drop("batch_id")
 
 
 def feed(spark: SparkSession, root: str) -> DataFrame:
-    """The change feed: every write that changes the store, labelled insert, replace or delete."""
-    writes = log(spark, root).select(*LOG_COLUMNS)
-    return store.change_feed(writes, store.seq_width(writes)).drop("written_at")
+    """The change feed so far: every write that changes the store, labelled insert, replace or delete."""
+    newest = log(spark, root).groupBy("seq").agg(F.max_by(F.struct(*LOG_COLUMNS[1:]), "batch_id").alias("_w")).select("seq", "_w.*")
+    return newest.where("op is not null").select("seq", *store.KEY, "op", *store.doc_columns())
 
 
 def tables(spark: SparkSession, root: str, series: str | None = None) -> DataFrame:

@@ -47,6 +47,13 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str]
     writer.partitionBy(*(partition_by or []), "batch_id").parquet(root)
 
 
+def write_once(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write a micro-batch's output under ``batch_id=N`` unless it is there already, so that readers who follow the folder see it once."""
+    path = f"{root}/batch_id={batch_id}"
+    if not path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+        df.write.mode("overwrite").parquet(path)
+
+
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """Everything written by ``write_batch`` under ``root``, with its ``batch_id``; empty if nothing was."""
     schema = f"{schema}, batch_id bigint"
