@@ -27,7 +27,7 @@ from tickwise.llm.words import SPACES, text_slices
 
 # Pairs whose counts a worker holds at a time, 20 bytes each; more are looked up in several passes.
 MOST_PAIRS = 4_000_000
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _VECTOR_ROWS = 1 << 16
 _BRANCHES = 16
 # Marks ids of the second tokenizer where those of both stand in one array.
