@@ -26,9 +26,10 @@ def _feeds(spark, scratch):
     added = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
     rows = [
         (11, "AAA-USD", "north", url.format(1), None, True, added, None),
-        (12, "BBB-USD", "north", url.format(2), 2000, None, added, None),
+        (12, "BBB-USD", "north", url.format(2), 2000, True, added, None),
         (13, "BBB-USD", "north", url.format(2), 1000, True, added, "registered twice"),
         (14, "CCC-USD", "south", url.format(3), 1000, False, added, None),
+        (16, "AAA-USD", "south", url.format(1), 1000, None, added, "nobody has enabled it"),
         (15, "DDD-USD", "south", f"file://{scratch}/endpoints/missing.json", 1000, True, added, None),
     ]
     df = spark.createDataFrame(rows, "feed_id long, ticker string, venue string, url string, poll_ms int, "
@@ -46,7 +47,7 @@ def test_batch_poll_of_fixed_rounds(spark, scratch):
     per_feed = {}
     for r in landed:
         per_feed.setdefault(r.feed_id, []).append(r.offset // ROUND_SHIFT)
-    assert sorted(per_feed) == [11, 12, 15]
+    assert sorted(per_feed) == [11, 12, 13, 15]
     assert sorted(per_feed[11]) == [10, 11, 12, 13]
     assert sorted(per_feed[12]) == [10, 12]
     assert {r.value for r in landed if r.feed_id == 15} == {None}
@@ -57,7 +58,7 @@ def test_batch_poll_of_fixed_rounds(spark, scratch):
 def test_stream_asks_each_feed_once_after_a_stop(spark, scratch):
     reader = QuoteFeedStreamReader({"feeds": _feeds(spark, scratch), "interval_ms": "1000", "buckets": "1"})
     landed = list(reader.read(PollPartition(0, 1000, 4600)))
-    assert [(r[1], r[0] // ROUND_SHIFT) for r in sorted(landed, key=lambda r: r[1])] == [(11, 4599), (12, 4598), (15, 4599)]
+    assert [(r[1], r[0] // ROUND_SHIFT) for r in sorted(landed, key=lambda r: r[1])] == [(11, 4599), (12, 4598), (13, 4599), (15, 4599)]
 
 
 def test_stream_lands_rounds_as_they_fall_due(spark, scratch):

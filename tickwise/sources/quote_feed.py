@@ -11,12 +11,10 @@ Registered as the Python data source ``quote_feed``. Options:
 - ``timeout_s``: fetch timeout (default 5);
 - batch reads only: ``first_round`` and ``rounds``.
 
-A feed counts as enabled unless ``enabled`` is false. A stream asks each feed once per micro-batch, for its newest due round: an
+A feed is polled if ``enabled`` is true, also if another one has its ticker and venue. A stream asks each feed once per micro-batch, for its newest due round: an
 endpoint only has its present quote, so rounds missed during a stop are not made
 up for. Each task asks several endpoints at a time, so one that doesn't answer
-holds up no other. Feeds registered twice
-for the same (ticker, venue) are polled once, under the smaller ``feed_id``.
-URLs are trimmed, with scheme and host lower-cased. Each fetch lands one
+holds up no other. URLs are trimmed, with scheme and host lower-cased. Each fetch lands one
 bronze row: the body unparsed (null when the endpoint could not be reached),
 the feed's ticker, and an arrival sequence number
 ``offset = round * 2**24 + rank`` that rises with the poll round, where
@@ -60,18 +58,13 @@ def normalize_url(url: str | None) -> str:
 
 def _feeds_of_bucket(path: str, bucket: int, buckets: int) -> list[tuple[int, int, str, str, int]]:
     """(rank, feed_id, ticker, url, poll_ms) of the enabled feeds this task polls."""
-    import pyarrow.compute as pc
     import pyarrow.parquet as pq
 
-    table = pq.read_table(path, columns=["feed_id", "ticker", "venue", "url", "poll_ms", "enabled"])
-    table = table.filter(pc.not_equal(pc.fill_null(table["enabled"], True), False))
-    chosen: dict[tuple[str, str], tuple[int, str, str, int]] = {}
-    for feed_id, ticker, venue, url, poll_ms in zip(*(table[c].to_pylist() for c in
-                                                        ["feed_id", "ticker", "venue", "url", "poll_ms"])):
-        key = (ticker, venue)
-        if key not in chosen or feed_id < chosen[key][0]:
-            chosen[key] = (feed_id, ticker, normalize_url(url), poll_ms or DEFAULT_POLL_MS)
-    ranked = sorted(chosen.values())
+    columns = ["feed_id", "ticker", "url", "poll_ms"]
+    table = pq.read_table(path, columns=[*columns, "enabled"])
+    table = table.filter(table["enabled"])
+    ranked = sorted((feed_id, ticker, normalize_url(url), poll_ms if (poll_ms or 0) >= 1 else DEFAULT_POLL_MS)
+                    for feed_id, ticker, url, poll_ms in zip(*(table[c].to_pylist() for c in columns)))
     if len(ranked) > ROUND_SHIFT:
         raise ValueError(f"at most {ROUND_SHIFT} feeds can be polled")
     return [(rank, *f) for rank, f in enumerate(ranked) if f[0] % buckets == bucket]
