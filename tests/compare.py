@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 
 import duckdb
 
-TABLES = ["raw_quotes", "ticks", "feeds", "sink_records", "subscriptions", "series_defs", "endpoint_answers"]
+TABLES = ["raw_quotes", "ticks", "feeds", "sink_records", "subscriptions", "series_defs", "endpoint_answers", "disconnects"]
 
 
 def data_root(sf: str) -> str:

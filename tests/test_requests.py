@@ -99,3 +99,16 @@ def test_follow_and_fold_with_a_row_labelled_far_ahead(spark):
                                  "requested_ms long, cutoff_ms long")
     got = sorted(r.close for r in requests.fold(reqs, stored).collect())
     assert got == [1.0, 2.0, 3.0]
+
+
+def test_only_chosen_changes_of_a_session_are_sent(spark):
+    # Made-up session and changes: one before the request, three within the session, one after its end.
+    at = lambda seconds: dt.datetime(2025, 2, 3, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=seconds)
+    ms = int(at(10).timestamp() * 1000)
+    reqs = spark.createDataFrame([(1, "S", "A", at(10), ms, ms)], "request_id long, series string, tick string, requested_at timestamp, requested_ms long, cutoff_ms long")
+    ends = spark.createDataFrame([(1, at(90_000)), (1, at(95_000))], "request_id long, closed_at timestamp")
+    feed = spark.createDataFrame([(1, "insert", at(10)), (2, "replace", at(11)), (3, "delete", at(50)), (4, "insert", at(90_000)), (5, "replace", at(90_001))],
+                                 "seq long, op string, written_at timestamp").selectExpr("*", "'S' series", "'A' tick", f"{ms} + seq ts")
+    seqs = lambda **kept: sorted(r.seq for r in requests.follow_until(reqs, ends, feed, **kept).collect())
+    assert seqs() == [2, 3, 4] and seqs(ops=["insert", "delete"]) == [3, 4]
+    assert sorted(r.seq for r in requests.follow(reqs, feed, ops=["replace"]).collect()) == [2, 5]

@@ -25,6 +25,8 @@ SCHEMAS = {
     # client requests to the serving channels
     "subscriptions": ("request_id bigint, client_id string, channel string, ticker string, "
                       "frequency string, backfill string, requested_at timestamp"),
+    # when the sessions of client requests ended
+    "disconnects": "request_id bigint, closed_at timestamp, reason string",
     # the seven served series
     "series_defs": ("series string, kind string, minutes int, advance_minutes int, "
                     "label string, emit string, channel string"),
