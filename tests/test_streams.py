@@ -66,7 +66,10 @@ def test_candles_and_averages_resume_across_batches(spark, root, scratch):
         expected = batch_candles.candles(clocked_ticks(ticks), minutes)
         assert same_rows(rows(got), rows(expected)) is None
     run(averages.start(stream_table(spark, scratch, "ticks", 1), f"{scratch}/a5", f"{scratch}/a5/ck", 5))
+    averages.close(spark, f"{scratch}/a5", 5)
     got = averages.stored(spark, f"{scratch}/a5")
+    written = spark.read.parquet(f"{scratch}/a5/store").select("tick", "ts").unionAll(spark.read.parquet(f"{scratch}/a5/closed").select("tick", "ts"))
+    assert written.count() == written.distinct().count() == got.count()  # every window written once
     assert got.groupBy("tick", "ts").count().where("count > 1").count() == 0
     expected = moving_average(clocked_ticks(ticks), 5)
     assert same_rows(rows(got), rows(expected)) is None
@@ -147,6 +150,7 @@ def test_records_out_of_order_are_not_lost(spark, root, scratch):
     run(candles.start(stream("ticks"), f"{scratch}/c", f"{scratch}/c/ck", 5, compact_every=2))
     assert same_rows(rows(candles.stored(spark, f"{scratch}/c")), rows(batch_candles.candles(clocked_ticks(ticks), 5))) is None
     run(averages.start(stream("ticks"), f"{scratch}/a", f"{scratch}/a/ck", 5))
+    averages.close(spark, f"{scratch}/a", 5)
     assert same_rows(rows(averages.stored(spark, f"{scratch}/a")), rows(moving_average(clocked_ticks(ticks), 5))) is None
     run(price.start(stream("sink_records"), f"{scratch}/u", f"{scratch}/u/ck"))
     width = store.seq_width(records)
@@ -165,6 +169,7 @@ def test_averages_wait_for_the_slower_ticker(spark, scratch):
             .write.mode("append").parquet(f"{scratch}/ticks.parquet")
         time.sleep(0.05)
     run(averages.start(stream_table(spark, scratch, "ticks", 1), f"{scratch}/a", f"{scratch}/a/ck", 5))
+    averages.close(spark, f"{scratch}/a", 5)
     got = rows(averages.stored(spark, f"{scratch}/a"))
     assert same_rows(got, rows(moving_average(clocked_ticks(read_table(spark, scratch, "ticks")), 5))) is None
     assert ("B", 60_000, 20.0) in got
@@ -179,6 +184,7 @@ def test_continuous_job_survives_batches_without_ticks(spark, scratch):
             .coalesce(1).write.mode("append").parquet(f"{scratch}/raw_quotes.parquet")
         time.sleep(0.05)
     run(pipeline.start(stream_table(spark, scratch, "raw_quotes", 1), f"{scratch}/j", f"{scratch}/j/ck"))
+    pipeline.close(spark, f"{scratch}/j")
     got = {(r.series, r.ts): r.asDict() for r in pipeline.serving_store(spark, f"{scratch}/j").collect()}
     assert got["STATS_1M", 0]["intra_avg"] == 6.0 and got["MOVING_5M_AVG", 300_000]["price"] == 6.0
     assert silver.dead_letters(spark, f"{scratch}/j/bronze").count() == 3

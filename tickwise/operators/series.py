@@ -25,10 +25,13 @@ def all_series(clocked: DataFrame, candle_grace_ms: int = DAY_MS, average_grace_
                stream_time: Column | None = None, scale: int = PRICE_SCALE,
                candle_series: dict[str, int] | None = None,
                average_series: dict[str, int] | None = None) -> DataFrame:
-    """Candle and final moving-average series as one long table with a series column."""
-    candle_series = candle_series or CANDLE_SERIES
-    average_series = average_series or AVERAGE_SERIES
-    longest = max(average_series.values())
+    """Candle and final moving-average series as one long table with a series column.
+
+    ``candle_series`` and ``average_series`` choose series by name and minutes; an empty one leaves its kind out.
+    """
+    candle_series = CANDLE_SERIES if candle_series is None else candle_series
+    average_series = AVERAGE_SERIES if average_series is None else average_series
+    longest = max(average_series.values(), default=0)
     if stream_time is None:
         stream_time = clocked.agg(F.max("ts_ms")).scalar()
 
@@ -42,8 +45,9 @@ def all_series(clocked: DataFrame, candle_grace_ms: int = DAY_MS, average_grace_
                         F.lit(0).cast("long").alias("k2")))
         for name, n in candle_series.items()
     ]
-    copies.append(F.when(first_open <= minute + longest,
-                         F.struct(F.lit("").alias("series"), minute.alias("k1"), first_open.alias("k2"))))
+    if average_series:
+        copies.append(F.when(first_open <= minute + longest,
+                             F.struct(F.lit("").alias("series"), minute.alias("k1"), first_open.alias("k2"))))
     fanned = (clocked
               .select("ticker", "offset", "price", F.explode(F.array(*copies)).alias("c"))
               .where(F.col("c").isNotNull())
@@ -56,6 +60,8 @@ def all_series(clocked: DataFrame, candle_grace_ms: int = DAY_MS, average_grace_
     candles = combined.where(F.col("series") != "").select(
         "series", F.col("ticker").alias("tick"), F.col("k1").alias("ts"), "low", "high", "open", "close",
         mean_price(scale).alias("intra_avg"), F.lit(None).cast("double").alias("price"))
+    if not average_series:
+        return candles.select(*SERIES_COLUMNS)
 
     sizes = F.array(*[F.struct(F.lit(name).alias("series"), F.lit(n).cast("long").alias("minutes"))
                       for name, n in average_series.items()])

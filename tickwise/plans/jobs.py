@@ -60,4 +60,5 @@ def continuous_stats_job(spark: SparkSession, root: str) -> DataFrame:
     """Run the continuous job over the bronze table until drained; return the serving store."""
     folder = job_folder(spark, "continuous_stats_job", root)
     drain(pipeline.start(stream_table(spark, root, "raw_quotes"), folder, f"{folder}/checkpoint"))
+    pipeline.close(spark, folder)
     return pipeline.serving_store(spark, folder)

@@ -40,6 +40,7 @@ def publish_series_json(spark: SparkSession, root: str) -> DataFrame:
     """The newest keyed JSON record of every candle and average, each series in its own topic."""
     folder = job_folder(spark, "publish_series_json", root)
     drain(publish.start_series(stream_table(spark, root, "ticks"), folder, f"{folder}/checkpoint"))
+    publish.close_series(spark, folder)
     return publish.newest_records(spark, folder)
 
 
@@ -79,6 +80,7 @@ def stream_candles_60m(spark: SparkSession, root: str) -> DataFrame:
 def _stream_averages(spark: SparkSession, root: str, minutes: int) -> DataFrame:
     folder = job_folder(spark, f"stream_moving_avg_{minutes}m", root)
     drain(averages.start(stream_table(spark, root, "ticks"), folder, f"{folder}/checkpoint", minutes))
+    averages.close(spark, folder, minutes)
     return averages.stored(spark, folder)
 
 

@@ -1,84 +1,30 @@
-"""Final-only moving averages from a tick stream.
-
-Window sums per (ticker, window end) stay pending while a tick of the ticker can
-still count in them: until the ticker's own clock reaches the window's end. Then
-the window is put out, once. Reading the table of a drained stream adds the
-pending windows whose end the stream as a whole has passed.
-"""
+"""A final moving average of one size from a tick stream, each window written once."""
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickwise.functions.numbers import MEAN_PARTS, PRICE_SCALE, combined_sums, mean_price
-from tickwise.operators.averages import window_sums
-from tickwise.operators.clock import MINUTE_MS
-from tickwise.streaming import clock_state
-from tickwise.streaming.state import newest_generation, read_batches, read_generation, write_batch, write_generation
-
-PENDING_SCHEMA = "ticker string, e bigint, s bigint, k bigint, n bigint, d double"
-STORED_SCHEMA = "tick string, ts bigint, price double"
-
-
-def _end_ms():
-    return F.try_multiply(F.col("e"), F.lit(MINUTE_MS))
-
-
-def _means(windows: DataFrame, scale: int) -> DataFrame:
-    return windows.where("n > 0").select(F.col("ticker").alias("tick"), _end_ms().alias("ts"), mean_price(scale).alias("price"))
-
-
-def apply_clocked(clocked: DataFrame, clock: DataFrame, batch_id: int, *, minutes: int, root: str,
-                  scale: int = PRICE_SCALE) -> None:
-    """Advance the pending windows under ``root`` by a micro-batch of already clocked ticks.
-
-    ``clock`` is the per-ticker clock state after the batch.
-    """
-    prior = read_generation(clocked.sparkSession, f"{root}/state/pending", batch_id - 1, PENDING_SCHEMA)
-    merged = (clock_state.not_replayed(prior, clock, batch_id).unionByName(window_sums(clocked, minutes, 0, scale))
-              .groupBy("ticker", "e").agg(*combined_sums())
-              .join(clock.select("ticker", "clock_ms"), "ticker")
-              .withColumn("closed", F.coalesce(_end_ms() <= F.col("clock_ms"), F.lit(False))).persist())
-    write_batch(_means(merged.where("closed"), scale), f"{root}/emitted", batch_id)
-    write_generation(merged.where("not closed").select("ticker", "e", *MEAN_PARTS), f"{root}/state/pending", batch_id)
-    merged.unpersist()
+from tickwise.functions.numbers import PRICE_SCALE
+from tickwise.operators.averages import AVERAGE_COLUMNS
+from tickwise.streaming import live_series
 
 
-def process_batch(batch: DataFrame, batch_id: int, *, minutes: int, root: str, scale: int = PRICE_SCALE) -> None:
-    spark = batch.sparkSession
-    prior_clock = read_generation(spark, f"{root}/state/clock", batch_id - 1, clock_state.CLOCK_SCHEMA)
-    fresh = clock_state.land(batch, root, batch_id)
-    landed = read_batches(spark, f"{root}/ticks", clock_state.TICK_SCHEMA)
-    clocked, clock = clock_state.advance(fresh, prior_clock, landed, batch_id)
-    clock = clock.persist()
-    apply_clocked(clocked, clock, batch_id, minutes=minutes, root=root, scale=scale)
-    write_generation(clock, f"{root}/state/clock", batch_id)
-    clock.unpersist()
+def of_size(minutes: int, scale: int = PRICE_SCALE) -> live_series.SeriesSet:
+    return live_series.SeriesSet({}, {f"MOVING_{minutes}M_AVG": minutes}, scale=scale)
 
 
 def start(ticks: DataFrame, root: str, checkpoint: str, minutes: int, available_now: bool = True,
           scale: int = PRICE_SCALE) -> StreamingQuery:
-    """Start emitting final ``minutes`` moving averages from a tick stream under ``root``."""
-    writer = (ticks.select("offset", "ticker", "price", "ts_ms").writeStream
-              .foreachBatch(partial(process_batch, minutes=minutes, root=root, scale=scale))
-              .option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    """Start writing final ``minutes`` moving averages from a tick stream under ``root``."""
+    return live_series.start(ticks, root, checkpoint, of_size(minutes, scale), available_now)
 
 
-def stored(spark: SparkSession, root: str, clock_root: str | None = None, scale: int = PRICE_SCALE) -> DataFrame:
-    """Every window that has ended in the stream so far: tick, ts (window end), price."""
-    clock = clock_state.newest(spark, clock_root or root)
-    emitted = clock_state.counting(read_batches(spark, f"{root}/emitted", STORED_SCHEMA), clock).drop("batch_id")
-    return emitted.unionByName(ended(spark, root, clock, scale))
+def close(spark: SparkSession, root: str, minutes: int, scale: int = PRICE_SCALE) -> None:
+    """Write the last windows of quiet tickers once the stream is drained."""
+    live_series.close(spark, root, of_size(minutes, scale))
 
 
-def ended(spark: SparkSession, root: str, clock: DataFrame, scale: int = PRICE_SCALE) -> DataFrame:
-    """Pending windows whose end the stream as a whole has passed."""
-    pending = newest_generation(spark, f"{root}/state/pending", PENDING_SCHEMA)
-    return _means(pending, scale).where(F.col("ts") <= clock.agg(F.max("clock_ms")).scalar())
+def stored(spark: SparkSession, root: str) -> DataFrame:
+    """Every window written so far: tick, ts (window end), price."""
+    return live_series.stored(spark, root).select(*AVERAGE_COLUMNS)

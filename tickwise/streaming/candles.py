@@ -1,145 +1,37 @@
-"""Updating candle tables from a tick stream.
-
-Each micro-batch clocks its ticks against the per-ticker state, aggregates the
-admitted ticks per (ticker, window), merges them into the open candles (those
-whose window end plus grace is still ahead of the ticker's clock), writes the
-updated candles as that batch's changes, and keeps the still-open candles as
-the next state generation. A closed window can never admit another tick, so
-evicting it loses nothing. The stored table is the latest change per key;
-every ``compact_every`` batches the changes are folded into a snapshot of
-that table, so reading it costs the snapshot plus the changes since.
-"""
+"""An updating candle table of one size from a tick stream."""
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickwise.functions.numbers import MEAN_PARTS, PRICE_SCALE, combined_sums, mean_price, price_sums
-from tickwise.operators.candles import CANDLE_COLUMNS, admitted
-from tickwise.operators.clock import DAY_MS, MINUTE_MS
-from tickwise.streaming import clock_state
-from tickwise.streaming.state import (latest_snapshot, read_batches, read_generation, write_batch,
-                                      write_generation)
-
-OPEN_SCHEMA = ("ticker string, ts bigint, low double, high double, open_offset bigint, open double, "
-               "close_offset bigint, close double, s bigint, k bigint, n bigint, d double")
-
-
-def batch_aggregates(kept: DataFrame, scale: int = PRICE_SCALE) -> DataFrame:
-    """Per (ticker, window): the partial candle of a set of admitted ticks."""
-    first = F.min_by(F.struct("offset", "price"), "offset")
-    last = F.max_by(F.struct("offset", "price"), "offset")
-    return (kept.groupBy("ticker", "ts")
-            .agg(F.min("price").alias("low"), F.max("price").alias("high"),
-                 first.alias("_first"), last.alias("_last"), *price_sums("price", scale))
-            .select("ticker", "ts", "low", "high",
-                    F.col("_first.offset").alias("open_offset"), F.col("_first.price").alias("open"),
-                    F.col("_last.offset").alias("close_offset"), F.col("_last.price").alias("close"),
-                    *MEAN_PARTS))
-
-
-def merge(prior: DataFrame, delta: DataFrame) -> DataFrame:
-    """Combine open candles with a batch's partial candles; flags ``touched`` and ``was_open``."""
-    both = (prior.withColumn("_src", F.lit(0))
-            .unionByName(delta.withColumn("_src", F.lit(1))))
-    return (both.groupBy("ticker", "ts")
-            .agg(F.min("low").alias("low"), F.max("high").alias("high"),
-                 F.min_by(F.struct("open_offset", "open"), "open_offset").alias("_first"),
-                 F.max_by(F.struct("close_offset", "close"), "close_offset").alias("_last"),
-                 *combined_sums(),
-                 F.max(F.col("_src") == 1).alias("touched"),
-                 F.max(F.col("_src") == 0).alias("was_open"))
-            .select("ticker", "ts", "low", "high",
-                    F.col("_first.open_offset").alias("open_offset"), F.col("_first.open").alias("open"),
-                    F.col("_last.close_offset").alias("close_offset"), F.col("_last.close").alias("close"),
-                    *MEAN_PARTS, "touched", "was_open"))
-
+from tickwise.functions.numbers import PRICE_SCALE
+from tickwise.operators.candles import CANDLE_COLUMNS
+from tickwise.operators.clock import DAY_MS
+from tickwise.streaming import live_series
+from tickwise.streaming.state import read_batches
 
-def as_changes(merged: DataFrame, scale: int = PRICE_SCALE) -> DataFrame:
-    """Updated candles in the stored shape, labelled insert or replace."""
-    return (merged.where(F.col("touched"))
-            .select(F.col("ticker").alias("tick"), "ts",
-                    F.when(F.col("was_open"), "replace").otherwise("insert").alias("op"),
-                    "low", "high", "open", "close", mean_price(scale).alias("intra_avg")))
 
-
-def apply_clocked(clocked: DataFrame, clock: DataFrame, batch_id: int, *, minutes: int, grace_ms: int,
-                  root: str, scale: int = PRICE_SCALE) -> None:
-    """Advance the open candles under ``root`` by a micro-batch of already clocked ticks.
-
-    ``clock`` is the per-ticker clock state after the batch.
-    """
-    spark = clocked.sparkSession
-    size = minutes * MINUTE_MS
-    prior_open = clock_state.not_replayed(
-        read_generation(spark, f"{root}/state/open", batch_id - 1, OPEN_SCHEMA), clock, batch_id)
-    merged = merge(prior_open, batch_aggregates(admitted(clocked, minutes, grace_ms), scale)).persist()
-    write_batch(as_changes(merged, scale), f"{root}/changes", batch_id)
-    still_open = (merged.join(clock.select("ticker", "clock_ms"), "ticker")
-                  .where(F.coalesce(F.try_add(F.col("ts"), F.lit(size + grace_ms)) > F.col("clock_ms"),
-                                    F.lit(True)))
-                  .select(*[c.split()[0] for c in OPEN_SCHEMA.split(", ")]))
-    write_generation(still_open, f"{root}/state/open", batch_id)
-    merged.unpersist()
+def of_size(minutes: int, grace_ms: int = DAY_MS, scale: int = PRICE_SCALE) -> live_series.SeriesSet:
+    return live_series.SeriesSet({f"STATS_{minutes}M": minutes}, {}, grace_ms, scale)
 
 
 def process_batch(batch: DataFrame, batch_id: int, *, minutes: int, grace_ms: int, root: str,
                   scale: int = PRICE_SCALE, compact_every: int | None = None) -> None:
-    spark = batch.sparkSession
-    prior_clock = read_generation(spark, f"{root}/state/clock", batch_id - 1, clock_state.CLOCK_SCHEMA)
-    fresh = clock_state.land(batch, root, batch_id)
-    landed = read_batches(spark, f"{root}/ticks", clock_state.TICK_SCHEMA)
-    clocked, clock = clock_state.advance(fresh, prior_clock, landed, batch_id)
-    clock = clock.persist()
-    apply_clocked(clocked, clock, batch_id, minutes=minutes, grace_ms=grace_ms, root=root, scale=scale)
-    write_generation(clock, f"{root}/state/clock", batch_id)
-    clock.unpersist()
-    if compact_every and (batch_id + 1) % compact_every == 0:
-        compact(spark, root, batch_id)
+    live_series.process_batch(batch, batch_id, root=root, kept=of_size(minutes, grace_ms, scale), compact_every=compact_every)
 
 
 def start(ticks: DataFrame, root: str, checkpoint: str, minutes: int, grace_ms: int = DAY_MS,
           available_now: bool = True, scale: int = PRICE_SCALE, compact_every: int | None = 100) -> StreamingQuery:
     """Start maintaining ``minutes`` candles from a tick stream under ``root``."""
-    writer = (ticks.select("offset", "ticker", "price", "ts_ms").writeStream
-              .foreachBatch(partial(process_batch, minutes=minutes, grace_ms=grace_ms, root=root, scale=scale,
-                                    compact_every=compact_every))
-              .option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return live_series.start(ticks, root, checkpoint, of_size(minutes, grace_ms, scale), available_now, compact_every)
 
 
 def changes(spark: SparkSession, root: str) -> DataFrame:
-    """Every emitted candle change with its micro-batch id."""
-    return read_batches(spark, f"{root}/changes", f"{STORED_SCHEMA}, op string")
-
-
-STORED_SCHEMA = ("tick string, ts bigint, low double, high double, open double, close double, "
-                 "intra_avg double")
-
-
-def _latest(spark: SparkSession, root: str, before_batch: int, clock_root: str) -> DataFrame:
-    """Per key, the latest candle written by batches below ``before_batch``, with that batch id."""
-    upto = latest_snapshot(spark, f"{root}/compacted", before_batch)
-    rows = changes(spark, root).where(F.col("batch_id") < before_batch).drop("op")
-    if upto is not None:
-        snapshot = spark.read.schema(f"{STORED_SCHEMA}, batch_id bigint").parquet(f"{root}/compacted/upto={upto}")
-        rows = rows.where(F.col("batch_id") > upto).unionByName(snapshot)
-    latest = clock_state.counting(rows, clock_state.newest(spark, clock_root)).groupBy("tick", "ts").agg(
-        F.max_by(F.struct(*CANDLE_COLUMNS[2:], "batch_id"), "batch_id").alias("_c"))
-    return latest.select("tick", "ts", "_c.*")
-
-
-def compact(spark: SparkSession, root: str, upto_batch: int, clock_root: str | None = None) -> None:
-    """Fold the changes of batches up to ``upto_batch`` into a snapshot of the candle table."""
-    _latest(spark, root, upto_batch + 1, clock_root or root).write.mode("overwrite").parquet(f"{root}/compacted/upto={upto_batch}")
+    """Every candle change with its micro-batch; ``gone`` marks a candle that lost all its ticks."""
+    return read_batches(spark, f"{root}/store", live_series.ROW_SCHEMA).select(*CANDLE_COLUMNS, "gone", "batch_id")
 
 
-def stored(spark: SparkSession, root: str, clock_root: str | None = None) -> DataFrame:
-    """The candle table: per key, the latest change. ``clock_root`` is where the clocks are kept, if not under ``root``."""
-    return _latest(spark, root, 2 ** 62, clock_root or root).select("tick", "ts", *CANDLE_COLUMNS[2:])
+def stored(spark: SparkSession, root: str) -> DataFrame:
+    """The candle table: per key, the latest change."""
+    return live_series.stored(spark, root).select(*CANDLE_COLUMNS)

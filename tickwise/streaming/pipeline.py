@@ -1,11 +1,8 @@
 """The whole continuous job: bronze quotes to the seven served series.
 
-One query reads bronze records. Each micro-batch decodes them once into
-silver ticks (and dead letters), clocks the new ticks once against the
-per-ticker clock state, then advances four updating candle tables and three
-final-only moving averages from those clocked ticks, each with its own state
-generations under a folder named after its series. The serving store is the
-set of those folders: per series and key, the latest change.
+One query reads bronze records. Each micro-batch decodes them once into silver
+ticks (and dead letters), then brings the four candle and three average series
+up to date with the new ticks, in one keyed store.
 """
 
 from __future__ import annotations
@@ -13,46 +10,19 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwise.operators import decode
 from tickwise.operators.clock import DAY_MS
-from tickwise.operators.store import DOC_FIELDS
-from tickwise.streaming import averages, candles, clock_state, silver
-from tickwise.streaming.state import read_batch, read_generation, write_generation
-
-CANDLE_SERIES = {"STATS_1M": 1, "STATS_5M": 5, "STATS_30M": 30, "STATS_60M": 60}
-AVERAGE_SERIES = {"MOVING_5M_AVG": 5, "MOVING_15M_AVG": 15, "MOVING_30M_AVG": 30}
+from tickwise.streaming import live_series, silver
+from tickwise.streaming.state import read_batch
 
 
 def process_batch(batch: DataFrame, batch_id: int, *, root: str, candle_grace_ms: int = DAY_MS,
                   compact_every: int | None = None) -> None:
     silver.process_batch(batch, batch_id, root=f"{root}/bronze")
-    spark = batch.sparkSession
-    fresh = read_batch(spark, f"{root}/bronze/{silver.GOOD}", silver.TICK_SCHEMA, batch_id)
-    advance_series(fresh, silver.silver_rows(spark, f"{root}/bronze"), batch_id, root=root,
-                   candle_grace_ms=candle_grace_ms, compact_every=compact_every)
-
-
-def advance_series(fresh: DataFrame, landed: DataFrame, batch_id: int, *, root: str, candle_grace_ms: int = DAY_MS,
-                   compact_every: int | None = None) -> None:
-    """Advance the seven series under ``root`` by a micro-batch of new ticks; ``landed`` has all ticks so far."""
-    spark = fresh.sparkSession
-    prior_clock = read_generation(spark, f"{root}/state/clock", batch_id - 1, clock_state.CLOCK_SCHEMA)
-    clocked, clock = clock_state.advance(fresh, prior_clock, landed, batch_id)
-    clocked, clock = clocked.persist(), clock.persist()
-    for series, minutes in CANDLE_SERIES.items():
-        candles.apply_clocked(clocked, clock, batch_id, minutes=minutes, grace_ms=candle_grace_ms,
-                              root=f"{root}/store/{series}")
-    for series, minutes in AVERAGE_SERIES.items():
-        averages.apply_clocked(clocked, clock, batch_id, minutes=minutes, root=f"{root}/store/{series}")
-    write_generation(clock, f"{root}/state/clock", batch_id)
-    clocked.unpersist()
-    clock.unpersist()
-    if compact_every and (batch_id + 1) % compact_every == 0:
-        for series in CANDLE_SERIES:
-            candles.compact(spark, f"{root}/store/{series}", batch_id, root)
+    fresh = read_batch(batch.sparkSession, f"{root}/bronze/{silver.GOOD}", silver.TICK_SCHEMA, batch_id)
+    live_series.process_batch(fresh, batch_id, root=root, kept=live_series.SeriesSet(grace_ms=candle_grace_ms), compact_every=compact_every)
 
 
 def start(raw: DataFrame, root: str, checkpoint: str, available_now: bool = True,
@@ -66,14 +36,11 @@ def start(raw: DataFrame, root: str, checkpoint: str, available_now: bool = True
     return writer.start()
 
 
+def close(spark: SparkSession, root: str) -> None:
+    """Store the last averages of quiet tickers once the stream is drained."""
+    live_series.close(spark, root, live_series.SeriesSet())
+
+
 def serving_store(spark: SparkSession, root: str) -> DataFrame:
     """All seven served series as one table: series, tick, ts and the six document fields."""
-    parts = []
-    for series in CANDLE_SERIES:
-        parts.append(candles.stored(spark, f"{root}/store/{series}", root).withColumn("series", F.lit(series)))
-    for series in AVERAGE_SERIES:
-        parts.append(averages.stored(spark, f"{root}/store/{series}", root).withColumn("series", F.lit(series)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out.select("series", "tick", "ts", *DOC_FIELDS)
+    return live_series.stored(spark, root)

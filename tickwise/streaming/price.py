@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwise.operators import price_feed, store
-from tickwise.streaming.clock_state import counting
 from tickwise.streaming.state import (newest_generation, not_landed, read_batch, read_batches, read_generation,
                                       write_batch, write_generation)
 
@@ -89,8 +88,9 @@ def start(records: DataFrame, root: str, checkpoint: str, available_now: bool =
 
 def stored(spark: SparkSession, root: str) -> DataFrame:
     """Every update so far."""
-    updates = read_batches(spark, f"{root}/updates", UPDATE_SCHEMA)
-    return counting(updates, newest_generation(spark, f"{root}/state/order", ORDER_SCHEMA)).select(*UPDATE_COLUMNS)
+    replayed = newest_generation(spark, f"{root}/state/order", ORDER_SCHEMA).where("since > 0").select(F.col("ticker").alias("tick"), "since")
+    return (read_batches(spark, f"{root}/updates", UPDATE_SCHEMA).join(replayed, "tick", "left")
+            .where(F.col("since").isNull() | (F.col("batch_id") >= F.col("since"))).select(*UPDATE_COLUMNS))
 
 
 def gate_state(spark: SparkSession, root: str) -> DataFrame:

@@ -4,11 +4,12 @@ A record is a key column and a JSON object of chosen fields, with nulls
 written as JSON null so every record carries the same fields. Ticks are
 keyed by ticker. The seven series go to a topic each, keyed by ticker and time:
 a candle again whenever it changes, an average once, when its window is final.
+A window that lost all its ticks is taken back by a record without a value.
 """
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +17,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickwise.operators.serving import row_id
 from tickwise.operators.store import CANDLE_FIELDS
-from tickwise.streaming import averages, candles, clock_state
-from tickwise.streaming.pipeline import AVERAGE_SERIES, CANDLE_SERIES, advance_series
+from tickwise.streaming import live_series
 from tickwise.streaming.state import not_landed, read_batch, read_batches, write_batch
 
 RECORD_SCHEMA = "offset bigint, key string, value string"
 
-TOPIC_SCHEMA = "topic string, tick string, key string, value string"
+TOPIC_SCHEMA = "topic string, key string, value string"
+
+ALL_SERIES = live_series.SeriesSet()
 
 TICK_FIELDS = ["ticker", "price", "ts_ms"]
 
@@ -57,19 +59,17 @@ def records(spark: SparkSession, root: str) -> DataFrame:
     return read_batches(spark, f"{root}/records", RECORD_SCHEMA).select("offset", "key", "value")
 
 
-def series_records(rows: DataFrame, series: str) -> DataFrame:
-    """Rows of one series as records of its topic: key = tick_ts, value = tick, ts and the series' own fields."""
-    fields = ["price"] if series in AVERAGE_SERIES else CANDLE_FIELDS
-    return to_records(rows.withColumn("key", row_id()), "key", ["tick", "ts", *fields], keep=[F.lit(series).alias("topic"), "tick"])
+def series_records(rows: DataFrame) -> DataFrame:
+    """Rows of the series as records of their topics: key = tick_ts, value = tick, ts and the series' own fields."""
+    as_json = lambda *fields: F.to_json(F.struct("tick", "ts", *fields), {"ignoreNullFields": "false"})
+    value = F.when(~F.col("gone"), F.when(ALL_SERIES.is_average(), as_json("price")).otherwise(as_json(*CANDLE_FIELDS)))
+    return rows.select(F.col("series").alias("topic"), row_id().alias("key"), value.alias("value"))
 
 
 def process_series_batch(batch: DataFrame, batch_id: int, *, root: str) -> None:
-    spark = batch.sparkSession
-    fresh = clock_state.land(batch, root, batch_id)
-    advance_series(fresh, read_batches(spark, f"{root}/ticks", clock_state.TICK_SCHEMA), batch_id, root=root)
-    changed = [series_records(read_batch(spark, f"{root}/store/{s}/changes", candles.STORED_SCHEMA, batch_id), s) for s in CANDLE_SERIES]
-    final = [series_records(read_batch(spark, f"{root}/store/{s}/emitted", averages.STORED_SCHEMA, batch_id), s) for s in AVERAGE_SERIES]
-    write_batch(reduce(DataFrame.unionByName, changed + final), f"{root}/topics", batch_id, ["topic"])
+    live_series.process_batch(batch, batch_id, root=root, kept=ALL_SERIES)
+    written = read_batch(batch.sparkSession, f"{root}/store", live_series.ROW_SCHEMA, batch_id)
+    write_batch(series_records(written), f"{root}/topics", 2 * batch_id, ["topic"])
 
 
 def start_series(ticks: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -81,10 +81,16 @@ def start_series(ticks: DataFrame, root: str, checkpoint: str, available_now: bo
     return writer.start()
 
 
+def close_series(spark: SparkSession, root: str) -> None:
+    """Publish the last averages of quiet tickers once the stream is drained."""
+    batch_id = live_series.close(spark, root, ALL_SERIES)
+    if batch_id is not None:
+        # Odd numbers stand between the micro-batches' even ones.
+        write_batch(series_records(read_batch(spark, f"{root}/closed", live_series.ROW_SCHEMA, batch_id)), f"{root}/topics", 2 * batch_id + 1, ["topic"])
+
+
 def newest_records(spark: SparkSession, root: str) -> DataFrame:
-    """The newest record of each topic and key, with averages that only await further ticks of their ticker."""
-    clock = clock_state.newest(spark, root)
-    sent = clock_state.counting(read_batches(spark, f"{root}/topics", TOPIC_SCHEMA), clock)
-    newest = sent.groupBy("topic", "key").agg(F.max_by("value", "batch_id").alias("value"))
-    ended = [series_records(averages.ended(spark, f"{root}/store/{s}", clock), s).drop("tick") for s in AVERAGE_SERIES]
-    return reduce(DataFrame.unionByName, ended, newest)
+    """The newest record of each topic and key that has a value."""
+    newest = F.max_by(F.struct("value"), "batch_id").alias("newest")
+    return (read_batches(spark, f"{root}/topics", TOPIC_SCHEMA).groupBy("topic", "key").agg(newest)
+            .select("topic", "key", "newest.value").where("value is not null"))

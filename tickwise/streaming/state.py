@@ -29,9 +29,14 @@ def read_generation(spark: SparkSession, root: str, gen: int, schema: StructType
     return spark.read.schema(schema).parquet(path)
 
 
+def newest_number(spark: SparkSession, root: str) -> int | None:
+    """The last micro-batch that finished writing its state, or None."""
+    return _newest(spark, root, "gen=", 2 ** 62)
+
+
 def newest_generation(spark: SparkSession, root: str, schema: StructType | str) -> DataFrame:
     """The state after the last finished micro-batch; empty if there is none."""
-    gen = _newest(spark, root, "gen=", 2 ** 62)
+    gen = newest_number(spark, root)
     return read_generation(spark, root, -1 if gen is None else gen, schema)
 
 
