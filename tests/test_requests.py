@@ -1,6 +1,7 @@
 """Request arguments and point-in-time snapshots."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -112,3 +113,59 @@ def test_only_chosen_changes_of_a_session_are_sent(spark):
     seqs = lambda **kept: sorted(r.seq for r in requests.follow_until(reqs, ends, feed, **kept).collect())
     assert seqs() == [2, 3, 4] and seqs(ops=["insert", "delete"]) == [3, 4]
     assert sorted(r.seq for r in requests.follow(reqs, feed, ops=["replace"]).collect()) == [2, 5]
+
+
+WRITES = ("seq long, series string, tick string, ts long, doc struct<low:double,high:double,open:double,close:double,"
+          "intra_avg:double,price:double>, written_at timestamp")
+REQUESTS = "request_id long, series string, tick string, requested_at timestamp, requested_ms long, cutoff_ms long"
+
+
+def random_writes_and_requests(seed):
+    """Keys labelled up to two days before or after their writes, a third of them deleted at times, and requests of two days."""
+    rng = random.Random(seed)
+    t = int(T0.timestamp() * 1000)
+    at = lambda minutes: T0 + dt.timedelta(minutes=minutes)
+    writes = []
+    for seq in range(400):
+        minute = seq * 7
+        ts = t + (minute + rng.choice([-1, -3, -50, -2000, 0, 5, 100, 1500, 2500]) // 5 * 5) * 60000
+        doc = None if rng.random() < 0.3 else (1.0, 2.0, 1.0, float(seq), 1.5, None)
+        writes.append((seq, "STATS_1M", rng.choice("XY"), ts, doc, at(minute)))
+    requests_ = []
+    for i in range(60):
+        minute = rng.randrange(2900)
+        requests_.append((i, "STATS_1M", rng.choice("XYZ"), at(minute), t + minute * 60000, t + (minute - rng.choice([60, 120, 5, -90])) * 60000))
+    return writes, requests_
+
+
+def stored_at(writes, request):
+    """ts -> close of the request's ticker at request time."""
+    state = {}
+    for _, _, tick, ts, doc, written_at in writes:
+        if tick == request[2] and written_at <= request[3]:
+            state[ts] = doc and doc[3]
+    return {ts: close for ts, close in state.items() if close is not None}
+
+
+def test_snapshots_hold_keys_labelled_before_and_after_their_writes(spark):
+    writes, reqs = random_writes_and_requests(1)
+    got = requests.snapshot(spark.createDataFrame(reqs, REQUESTS), spark.createDataFrame(writes, WRITES)).collect()
+    want = sorted((r[0], ts, close) for r in reqs for ts, close in stored_at(writes, r).items() if ts >= r[5])
+    assert sorted((r.request_id, r.ts, r.doc.close) for r in got) == want
+
+
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def small_requests_and_writes(spark):
+    reqs = spark.sql("select id request_id, 'STATS_1M' series, 'X' tick, timestamp_seconds(id) requested_at, id * 1000 requested_ms, "
+                     "id * 1000 - 3600000 cutoff_ms from range(10)")
+    writes = spark.createDataFrame([(1, "STATS_1M", "X", 0, None, T0)], WRITES)
+    return reqs, writes
+
+
+def test_requests_copied_into_bands_are_not_broadcast(spark):
+    reqs, writes = small_requests_and_writes(spark)
+    for df in (requests.probes(reqs, writes), requests.follow(reqs, writes)):
+        assert not [line for line in plan(df).splitlines() if "BroadcastHashJoin" in line and "_band" in line]
