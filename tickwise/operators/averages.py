@@ -10,6 +10,10 @@ panes keyed by (ticker, minute, first window the tick counts in). Each pane is
 then copied into its windows and the copies summed (Li et al., "No Pane, No
 Gain", SIGMOD Record 2005). Sums are exact integers of scaled prices, so the
 pane route gives the same numbers as summing ticks directly.
+
+Panes are shuffled by ticker and block of window ends before they are copied,
+so all panes of a window are in one task: the copies are summed where they are
+made, for all sizes at once, and never shuffled.
 """
 
 from __future__ import annotations
@@ -22,22 +26,50 @@ from tickwise.operators.clock import DAY_MS, MINUTE_MS
 
 AVERAGE_COLUMNS = ["tick", "ts", "price"]
 
+# Window ends that are summed together. A pane is shuffled once for each block that its windows lie in.
+BLOCK_MINUTES = 240
+
+
+def _block(minute: Column) -> Column:
+    return F.floor(minute / BLOCK_MINUTES).cast("long")
 
-def window_sums(clocked: DataFrame, minutes: int, grace_ms: int = 0, scale: int = PRICE_SCALE) -> DataFrame:
-    """Per (ticker, window end in minutes): the mean parts of the counted ticks."""
+
+def panes(clocked: DataFrame, longest: int, grace_ms: int = 0, scale: int = PRICE_SCALE) -> DataFrame:
+    """Mean parts per ticker, minute ``m`` and first window end ``f`` (in minutes) that the ticks count in."""
     minute = F.floor(F.col("ts_ms") / MINUTE_MS).cast("long")
     # first whole minute e with e * 60000 + grace > clock
     first_open = F.floor((F.col("clock_ms") - grace_ms) / MINUTE_MS).cast("long") + 1
-    panes = (clocked
-             .select("ticker", minute.alias("m"), "price", "clock_ms")
-             .select("ticker", "m", F.greatest(F.col("m") + 1, first_open).alias("f"), "price")
-             .where(F.col("f") <= F.col("m") + minutes)
-             .groupBy("ticker", "m", "f")
-             .agg(*price_sums("price", scale)))
-    return (panes
-            .select("ticker", F.explode(F.sequence("f", F.col("m") + minutes)).alias("e"), *MEAN_PARTS)
-            .groupBy("ticker", "e")
-            .agg(*combined_sums()))
+    return (clocked
+            .select("ticker", minute.alias("m"), "price", "clock_ms")
+            .select("ticker", "m", F.greatest(F.col("m") + 1, first_open).alias("f"), "price")
+            .where(F.col("f") <= F.col("m") + longest)
+            .groupBy("ticker", "m", "f")
+            .agg(*price_sums("price", scale)))
+
+
+def window_sums(panes: DataFrame, sizes: dict[str, int], stream_time: Column | None = None) -> DataFrame:
+    """Per ticker and window end ``ts``: a struct of mean parts for each size, by name; its ``n`` is null if no tick counts.
+
+    With ``stream_time``, only windows that end by then.
+    """
+    last = F.col("m") + max(sizes.values())
+    first_end = F.col("block") * BLOCK_MINUTES
+    ends = F.sequence(F.greatest("f", first_end), F.least(last, first_end + (BLOCK_MINUTES - 1)))
+    copies = (panes.where(F.col("f") <= last)
+              .withColumn("block", F.explode(F.sequence(_block(F.col("f")), _block(last))))
+              .repartition("ticker", "block")
+              .select("ticker", "block", "m", *MEAN_PARTS, F.explode(ends).alias("e")))
+    ts = F.try_multiply(F.col("e"), F.lit(MINUTE_MS))
+    if stream_time is not None:
+        copies = copies.where(ts <= stream_time)
+    sums = copies.groupBy("ticker", "block", "e").agg(
+        *[part for name, minutes in sizes.items() for part in combined_sums(F.col("e") <= F.col("m") + minutes, f"{name}_")])
+    return sums.select("ticker", ts.alias("ts"), *[F.struct(*[F.col(f"{name}_{part}").alias(part) for part in MEAN_PARTS]).alias(name) for name in sizes])
+
+
+def mean_of(name: str, scale: int = PRICE_SCALE) -> Column:
+    """The mean price of one size of ``window_sums``."""
+    return mean_price(scale, *[f"{name}.{part}" for part in MEAN_PARTS])
 
 
 def moving_average(clocked: DataFrame, minutes: int, grace_ms: int = 0, final_only: bool = True,
@@ -49,14 +81,12 @@ def moving_average(clocked: DataFrame, minutes: int, grace_ms: int = 0, final_on
     Pass ``stream_time`` (for example ``clock.event_time_high(ticks)``) to read
     that maximum from a plain scan instead of from the clocked ticks.
     """
-    sums = window_sums(clocked, minutes, grace_ms, scale)
-    out = sums.select(F.col("ticker").alias("tick"), F.try_multiply(F.col("e"), F.lit(MINUTE_MS)).alias("ts"),
-                      mean_price(scale).alias("price"))
-    if final_only:
-        if stream_time is None:
-            stream_time = clocked.agg(F.max("ts_ms")).scalar()
-        out = out.where(F.col("ts") <= stream_time)
-    return out
+    if not final_only:
+        stream_time = None
+    elif stream_time is None:
+        stream_time = clocked.agg(F.max("ts_ms")).scalar()
+    sums = window_sums(panes(clocked, minutes, grace_ms, scale), {"window": minutes}, stream_time)
+    return sums.select(F.col("ticker").alias("tick"), "ts", mean_of("window", scale).alias("price"))
 
 
 def moving_average_all_windows(clocked: DataFrame, minutes: int, grace_ms: int = DAY_MS,
