@@ -6,7 +6,7 @@ import re
 from pytest import approx
 from pyspark.sql import functions as F
 
-from tickwise.operators import averages, series
+from tickwise.operators import averages, series, signals
 
 SIZES = {"MOVING_5M_AVG": 5, "MOVING_15M_AVG": 15, "MOVING_30M_AVG": 30}
 
@@ -37,5 +37,6 @@ def test_windows_across_blocks(spark):
 
 def test_copies_of_panes_are_summed_before_any_shuffle(spark):
     clocked = spark.createDataFrame(clocked_rows(), "offset long, ticker string, price double, ts_ms long, clock_ms long")
-    df = averages.moving_average(clocked, 30, stream_time=F.lit(2 ** 50))
-    assert not re.search(r"hashpartitioning\([^)]*\be#", df._jdf.queryExecution().executedPlan().toString())
+    high = F.lit(2 ** 50)
+    for df in (averages.moving_average(clocked, 30, stream_time=high), signals.crossovers(clocked, 5, 30, high)):
+        assert not re.search(r"hashpartitioning\([^)]*\be#", df._jdf.queryExecution().executedPlan().toString())

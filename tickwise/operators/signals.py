@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.numbers import MEAN_PARTS, PRICE_SCALE, mean_price, price_sums, scaled_price
-from tickwise.operators.averages import moving_average
+from tickwise.operators.averages import mean_of, panes, window_sums
 from tickwise.operators.clock import DAY_MS, MINUTE_MS
-from tickwise.operators.scan import Scan, chunk_width, prefix_scan
+from tickwise.operators.scan import Chunking, Scan, chunk_width, prefix_scan
 
 SIZES = [1, 5, 30, 60]
 SAME_AVERAGE = 1e-9
@@ -39,17 +39,21 @@ def restatements(clocked: DataFrame, minutes: list[int] = SIZES, grace_ms: int =
         "low", "high", "close", mean_price().alias("intra_avg"))
 
 
-def crossovers(clocked: DataFrame, short: int, long: int, stream_time=None) -> DataFrame:
+def crossovers(clocked: DataFrame, short: int, long: int, stream_time=None, width: int | Chunking | None = None) -> DataFrame:
     """Minutes at which a ticker's ``short`` average is on another side of its ``long`` one than before.
 
-    Minutes where the two are equal (to a billionth) are passed over.
+    Minutes where the two are equal (to a billionth) are passed over. ``width`` sets the event time chunks (size it from the raw ticks).
     """
-    quick = moving_average(clocked, short, stream_time=stream_time).withColumnRenamed("price", "quick")
-    slow = moving_average(clocked, long, stream_time=stream_time).withColumnRenamed("price", "slow")
-    sides = quick.join(slow, ["tick", "ts"]).where(F.abs(F.col("quick") - F.col("slow")) > SAME_AVERAGE * F.abs("slow")) \
+    if stream_time is None:
+        stream_time = clocked.agg(F.max("ts_ms")).scalar()
+    if width is None:
+        width = chunk_width(clocked.select("ts_ms"), "ts_ms")
+    both = window_sums(panes(clocked, max(short, long)), {"short": short, "long": long}, stream_time) \
+        .where("short.n is not null and long.n is not null") \
+        .select(F.col("ticker").alias("tick"), "ts", mean_of("short").alias("quick"), mean_of("long").alias("slow"))
+    sides = both.where(F.abs(F.col("quick") - F.col("slow")) > SAME_AVERAGE * F.abs("slow")) \
         .withColumn("above", F.col("quick") > F.col("slow"))
-    found = prefix_scan(sides, ["tick"], "ts", [Scan("was_above", F.col("above"), "last", exclusive=True)],
-                        chunk_width(clocked.select("ts_ms"), "ts_ms"))
+    found = prefix_scan(sides, ["tick"], "ts", [Scan("was_above", F.col("above"), "last", exclusive=True)], width)
     return found.where(F.col("above") != F.col("was_above")).select(
         "tick", "ts", F.when(F.col("above"), "up").otherwise("down").alias("direction"),
         F.col("quick").alias(f"avg_{short}m"), F.col("slow").alias(f"avg_{long}m"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.operators import averages, candles, series, signals
-from tickwise.operators.clock import DAY_MS, clocked_ticks, event_time_high
+from tickwise.operators.clock import DAY_MS, clocked_ticks, event_time_high, usable_ticks
 from tickwise.operators.scan import chunk_width
 from tickwise.sources.tables import read_table
 
@@ -100,4 +100,4 @@ def candle_restatements(spark: SparkSession, root: str) -> DataFrame:
 def average_crossovers(spark: SparkSession, root: str) -> DataFrame:
     """Where the 5-minute moving average crosses the 30-minute one."""
     ticks = read_table(spark, root, "ticks")
-    return signals.crossovers(clocked_ticks(ticks), 5, 30, event_time_high(ticks))
+    return signals.crossovers(clocked_ticks(ticks), 5, 30, event_time_high(ticks), chunk_width(usable_ticks(ticks).select("ts_ms"), "ts_ms"))
