@@ -169,3 +169,20 @@ def test_requests_copied_into_bands_are_not_broadcast(spark):
     reqs, writes = small_requests_and_writes(spark)
     for df in (requests.probes(reqs, writes), requests.follow(reqs, writes)):
         assert not [line for line in plan(df).splitlines() if "BroadcastHashJoin" in line and "_band" in line]
+
+
+def test_latest_price_looks_behind_deleted_keys(spark):
+    writes, reqs = random_writes_and_requests(2)
+    got = requests.latest_at_request(spark.createDataFrame(reqs, REQUESTS), spark.createDataFrame(writes, WRITES)).collect()
+    want = sorted((r[0], *max(stored.items())) for r in reqs if (stored := stored_at(writes, r)))
+    assert sorted((r.request_id, r.ts, r.doc.close) for r in got) == want
+
+
+def test_latest_price_probes_only_requests_whose_newest_key_was_deleted(spark, monkeypatch):
+    probed = []
+    monkeypatch.setattr(requests, "probes", lambda reqs, *rest, of=requests.probes: probed.append(reqs) or of(reqs, *rest))
+    row = (1.0, 2.0, 1.0, 5.0, 1.5, None)
+    writes = spark.createDataFrame([(1, "STATS_1M", "X", 0, row, T0), (2, "STATS_1M", "Y", 0, row, T0), (3, "STATS_1M", "Y", 60000, None, T0)], WRITES)
+    reqs = spark.createDataFrame([(i, "STATS_1M", tick, T0, 0, 0) for i, tick in enumerate("XYZ")], REQUESTS)
+    assert sorted(r.request_id for r in requests.latest_at_request(reqs, writes).collect()) == [0, 1]
+    assert [r.request_id for r in probed[0].collect()] == [1]
