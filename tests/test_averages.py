@@ -38,5 +38,5 @@ def test_windows_across_blocks(spark):
 def test_copies_of_panes_are_summed_before_any_shuffle(spark):
     clocked = spark.createDataFrame(clocked_rows(), "offset long, ticker string, price double, ts_ms long, clock_ms long")
     high = F.lit(2 ** 50)
-    for df in (averages.moving_average(clocked, 30, stream_time=high), signals.crossovers(clocked, 5, 30, high)):
+    for df in (averages.moving_average(clocked, 30, stream_time=high), series.all_series(clocked, stream_time=high), signals.crossovers(clocked, 5, 30, high)):
         assert not re.search(r"hashpartitioning\([^)]*\be#", df._jdf.queryExecution().executedPlan().toString())

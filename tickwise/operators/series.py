@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions.numbers import MEAN_PARTS, PRICE_SCALE, combined_sums, mean_price, price_sums
+from tickwise.functions.numbers import MEAN_PARTS, PRICE_SCALE, mean_price, price_sums
+from tickwise.operators.averages import mean_of, window_sums
 from tickwise.operators.clock import DAY_MS, MINUTE_MS
 
 CANDLE_SERIES = {"STATS_1M": 1, "STATS_5M": 5, "STATS_30M": 30, "STATS_60M": 60}
@@ -63,19 +64,13 @@ def all_series(clocked: DataFrame, candle_grace_ms: int = DAY_MS, average_grace_
     if not average_series:
         return candles.select(*SERIES_COLUMNS)
 
-    sizes = F.array(*[F.struct(F.lit(name).alias("series"), F.lit(n).cast("long").alias("minutes"))
-                      for name, n in average_series.items()])
-    panes = (combined.where(F.col("series") == "")
-             .select("ticker", F.col("k1").alias("m"), F.col("k2").alias("f"), *MEAN_PARTS,
-                     F.explode(sizes).alias("size"))
-             .where(F.col("f") <= F.col("m") + F.col("size.minutes")))
-    windows = (panes.select(F.col("size.series").alias("series"), "ticker",
-                            F.explode(F.sequence("f", F.col("m") + F.col("size.minutes"))).alias("e"), *MEAN_PARTS)
-               .where(F.try_multiply(F.col("e"), F.lit(MINUTE_MS)) <= stream_time)
-               .groupBy("series", "ticker", "e")
-               .agg(*combined_sums()))
-    averages = windows.select(
-        "series", F.col("ticker").alias("tick"), F.try_multiply(F.col("e"), F.lit(MINUTE_MS)).alias("ts"),
-        *[F.lit(None).cast("double").alias(c) for c in ["low", "high", "open", "close", "intra_avg"]],
-        mean_price(scale).alias("price"))
+    panes = combined.where(F.col("series") == "").select("ticker", F.col("k1").alias("m"), F.col("k2").alias("f"), *MEAN_PARTS)
+    by_size = F.array(*[F.struct(F.lit(name).alias("series"), F.col(name).alias("of")) for name in average_series])
+    averages = (window_sums(panes, average_series, stream_time)
+                .select("ticker", "ts", F.explode(by_size).alias("window"))
+                .select("window.series", F.col("ticker").alias("tick"), "ts", "window.of")
+                .where(F.col("of.n").isNotNull())
+                .select("series", "tick", "ts",
+                        *[F.lit(None).cast("double").alias(c) for c in ["low", "high", "open", "close", "intra_avg"]],
+                        mean_of("of", scale).alias("price")))
     return candles.unionByName(averages).select(*SERIES_COLUMNS)
