@@ -40,3 +40,13 @@ def test_copies_of_panes_are_summed_before_any_shuffle(spark):
     high = F.lit(2 ** 50)
     for df in (averages.moving_average(clocked, 30, stream_time=high), series.all_series(clocked, stream_time=high), signals.crossovers(clocked, 5, 30, high)):
         assert not re.search(r"hashpartitioning\([^)]*\be#", df._jdf.queryExecution().executedPlan().toString())
+
+
+def test_more_ticks_are_summed_in_more_tasks(spark):
+    clocked = spark.createDataFrame(clocked_rows(), "offset long, ticker string, price double, ts_ms long, clock_ms long")
+    high = F.lit(2 ** 50)
+    expected = {(r.ts, r.price) for r in averages.moving_average(clocked, 30, stream_time=high).collect()}
+    for ticks, tasks in ((300, 1), (2 * averages.COPIES_PER_TASK, 60)):
+        df = averages.moving_average(clocked, 30, stream_time=high, ticks=ticks)
+        assert df.rdd.getNumPartitions() == tasks
+        assert {(r.ts, r.price) for r in df.collect()} == expected

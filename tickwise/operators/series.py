@@ -25,10 +25,13 @@ SERIES_COLUMNS = ["series", "tick", "ts", "low", "high", "open", "close", "intra
 def all_series(clocked: DataFrame, candle_grace_ms: int = DAY_MS, average_grace_ms: int = 0,
                stream_time: Column | None = None, scale: int = PRICE_SCALE,
                candle_series: dict[str, int] | None = None,
-               average_series: dict[str, int] | None = None) -> DataFrame:
+               average_series: dict[str, int] | None = None,
+               ticks: int | None = None, mark: Column | None = None) -> DataFrame:
     """Candle and final moving-average series as one long table with a series column.
 
     ``candle_series`` and ``average_series`` choose series by name and minutes; an empty one leaves its kind out.
+    ``ticks`` is the number of ticks, if known (see ``window_sums``). With ``mark``, a condition on ticks, a column ``marked``
+    tells the candles that took such a tick; it is null for averages.
     """
     candle_series = CANDLE_SERIES if candle_series is None else candle_series
     average_series = AVERAGE_SERIES if average_series is None else average_series
@@ -49,28 +52,31 @@ def all_series(clocked: DataFrame, candle_grace_ms: int = DAY_MS, average_grace_
     if average_series:
         copies.append(F.when(first_open <= minute + longest,
                              F.struct(F.lit("").alias("series"), minute.alias("k1"), first_open.alias("k2"))))
+    marks = [] if mark is None else ["marked"]
     fanned = (clocked
-              .select("ticker", "offset", "price", F.explode(F.array(*copies)).alias("c"))
+              .select("ticker", "offset", "price", *[mark.alias(m) for m in marks], F.explode(F.array(*copies)).alias("c"))
               .where(F.col("c").isNotNull())
-              .select("ticker", "offset", "price", "c.*"))
+              .select("ticker", "offset", "price", *marks, "c.*"))
     combined = fanned.groupBy("series", "ticker", "k1", "k2").agg(
         F.min("price").alias("low"), F.max("price").alias("high"),
         F.min_by("price", "offset").alias("open"), F.max_by("price", "offset").alias("close"),
-        *price_sums("price", scale))
+        *price_sums("price", scale), *[F.max(m).alias(m) for m in marks])
 
     candles = combined.where(F.col("series") != "").select(
         "series", F.col("ticker").alias("tick"), F.col("k1").alias("ts"), "low", "high", "open", "close",
-        mean_price(scale).alias("intra_avg"), F.lit(None).cast("double").alias("price"))
+        mean_price(scale).alias("intra_avg"), F.lit(None).cast("double").alias("price"), *marks)
     if not average_series:
-        return candles.select(*SERIES_COLUMNS)
+        return candles.select(*SERIES_COLUMNS, *marks)
 
     panes = combined.where(F.col("series") == "").select("ticker", F.col("k1").alias("m"), F.col("k2").alias("f"), *MEAN_PARTS)
     by_size = F.array(*[F.struct(F.lit(name).alias("series"), F.col(name).alias("of")) for name in average_series])
-    averages = (window_sums(panes, average_series, stream_time)
+    averages = (window_sums(panes, average_series, stream_time, ticks)
                 .select("ticker", "ts", F.explode(by_size).alias("window"))
                 .select("window.series", F.col("ticker").alias("tick"), "ts", "window.of")
                 .where(F.col("of.n").isNotNull())
                 .select("series", "tick", "ts",
                         *[F.lit(None).cast("double").alias(c) for c in ["low", "high", "open", "close", "intra_avg"]],
-                        mean_of("of", scale).alias("price")))
-    return candles.unionByName(averages).select(*SERIES_COLUMNS)
+                        mean_of("of", scale).alias("price"), *[F.lit(None).cast("boolean").alias(m) for m in marks]))
+    if not candle_series:
+        return averages.select(*SERIES_COLUMNS, *marks)
+    return candles.unionByName(averages).select(*SERIES_COLUMNS, *marks)

@@ -39,16 +39,17 @@ def restatements(clocked: DataFrame, minutes: list[int] = SIZES, grace_ms: int =
         "low", "high", "close", mean_price().alias("intra_avg"))
 
 
-def crossovers(clocked: DataFrame, short: int, long: int, stream_time=None, width: int | Chunking | None = None) -> DataFrame:
+def crossovers(clocked: DataFrame, short: int, long: int, stream_time=None, width: int | Chunking | None = None, ticks: int | None = None) -> DataFrame:
     """Minutes at which a ticker's ``short`` average is on another side of its ``long`` one than before.
 
     Minutes where the two are equal (to a billionth) are passed over. ``width`` sets the event time chunks (size it from the raw ticks).
+    ``ticks`` is the number of ticks, if known (see ``window_sums``).
     """
     if stream_time is None:
         stream_time = clocked.agg(F.max("ts_ms")).scalar()
     if width is None:
         width = chunk_width(clocked.select("ts_ms"), "ts_ms")
-    both = window_sums(panes(clocked, max(short, long)), {"short": short, "long": long}, stream_time) \
+    both = window_sums(panes(clocked, max(short, long)), {"short": short, "long": long}, stream_time, ticks) \
         .where("short.n is not null and long.n is not null") \
         .select(F.col("ticker").alias("tick"), "ts", mean_of("short").alias("quick"), mean_of("long").alias("slow"))
     sides = both.where(F.abs(F.col("quick") - F.col("slow")) > SAME_AVERAGE * F.abs("slow")) \

@@ -10,11 +10,16 @@ from tickwise.operators.scan import chunk_width
 from tickwise.sources.tables import read_table
 
 
-
 def _clocked(spark: SparkSession, root: str) -> DataFrame:
     return clocked_ticks(read_table(spark, root, "ticks"))
 
 
+def _moving_avg(spark: SparkSession, root: str, minutes: int) -> DataFrame:
+    ticks = read_table(spark, root, "ticks")
+    width = chunk_width(ticks.select("offset"), "offset")
+    return averages.moving_average(clocked_ticks(ticks, width), minutes, stream_time=event_time_high(ticks), ticks=width.rows)
+
+
 def candles_1m(spark: SparkSession, root: str) -> DataFrame:
     """1-minute candles over the whole tick history, 24 hours of grace."""
     return candles.candles(_clocked(spark, root), 1)
@@ -54,25 +59,24 @@ def candle_changes_1m(spark: SparkSession, root: str) -> DataFrame:
 
 def moving_avg_5m(spark: SparkSession, root: str) -> DataFrame:
     """Final 5-minute moving averages, zero grace."""
-    ticks = read_table(spark, root, "ticks")
-    return averages.moving_average(clocked_ticks(ticks), 5, stream_time=event_time_high(ticks))
+    return _moving_avg(spark, root, 5)
 
 
 def moving_avg_15m(spark: SparkSession, root: str) -> DataFrame:
     """Final 15-minute moving averages, zero grace."""
-    ticks = read_table(spark, root, "ticks")
-    return averages.moving_average(clocked_ticks(ticks), 15, stream_time=event_time_high(ticks))
+    return _moving_avg(spark, root, 15)
 
 
 def moving_avg_30m(spark: SparkSession, root: str) -> DataFrame:
     """Final 30-minute moving averages, zero grace."""
-    ticks = read_table(spark, root, "ticks")
-    return averages.moving_average(clocked_ticks(ticks), 30, stream_time=event_time_high(ticks))
+    return _moving_avg(spark, root, 30)
 
 
 def moving_avg_5m_all_windows(spark: SparkSession, root: str) -> DataFrame:
     """Every 5-minute moving-average window, 24 hours of grace, closed or not."""
-    return averages.moving_average_all_windows(_clocked(spark, root), 5)
+    ticks = read_table(spark, root, "ticks")
+    width = chunk_width(ticks.select("offset"), "offset")
+    return averages.moving_average_all_windows(clocked_ticks(ticks, width), 5, ticks=width.rows)
 
 
 def latest_price_from_ticks(spark: SparkSession, root: str) -> DataFrame:
@@ -81,15 +85,16 @@ def latest_price_from_ticks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def series_from_clocked(clocked: DataFrame, candle_grace_ms: int = DAY_MS, average_grace_ms: int = 0,
-                        stream_time=None) -> DataFrame:
+                        stream_time=None, ticks: int | None = None) -> DataFrame:
     """The four candle series and three final average series as one long table, in one pass."""
-    return series.all_series(clocked, candle_grace_ms, average_grace_ms, stream_time)
+    return series.all_series(clocked, candle_grace_ms, average_grace_ms, stream_time, ticks=ticks)
 
 
 def all_series(spark: SparkSession, root: str) -> DataFrame:
     """All seven served series computed from ticks, with a series column."""
     ticks = read_table(spark, root, "ticks")
-    return series_from_clocked(clocked_ticks(ticks), stream_time=event_time_high(ticks))
+    width = chunk_width(ticks.select("offset"), "offset")
+    return series_from_clocked(clocked_ticks(ticks, width), stream_time=event_time_high(ticks), ticks=width.rows)
 
 
 def candle_restatements(spark: SparkSession, root: str) -> DataFrame:
@@ -100,4 +105,5 @@ def candle_restatements(spark: SparkSession, root: str) -> DataFrame:
 def average_crossovers(spark: SparkSession, root: str) -> DataFrame:
     """Where the 5-minute moving average crosses the 30-minute one."""
     ticks = read_table(spark, root, "ticks")
-    return signals.crossovers(clocked_ticks(ticks), 5, 30, event_time_high(ticks), chunk_width(usable_ticks(ticks).select("ts_ms"), "ts_ms"))
+    width = chunk_width(usable_ticks(ticks).select("ts_ms"), "ts_ms")
+    return signals.crossovers(clocked_ticks(ticks), 5, 30, event_time_high(ticks), width, width.rows)
