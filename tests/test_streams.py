@@ -13,7 +13,7 @@ from tickwise.operators.averages import moving_average
 from tickwise.operators.clock import clocked_ticks
 from tickwise.sources.tables import read_table, stream_table
 from tickwise.streaming import averages, candles, pipeline, price, publish, silver, sink
-from tickwise.streaming.state import latest_snapshot
+from tickwise.streaming.state import empty, latest_snapshot, newest_of_keys
 
 
 def write_parts(df, order_col, folder, parts, name):
@@ -188,3 +188,15 @@ def test_continuous_job_survives_batches_without_ticks(spark, scratch):
     got = {(r.series, r.ts): r.asDict() for r in pipeline.serving_store(spark, f"{scratch}/j").collect()}
     assert got["STATS_1M", 0]["intra_avg"] == 6.0 and got["MOVING_5M_AVG", 300_000]["price"] == 6.0
     assert silver.dead_letters(spark, f"{scratch}/j/bronze").count() == 3
+
+
+def test_later_records_replace_older_ones_without_shuffling_these(spark, scratch):
+    schema = "k string, v long, batch_id long"
+    spark.createDataFrame([("a", 1, 0), ("b", 2, 0), ("c", 3, 0)], schema).write.parquet(f"{scratch}/base")
+    spark.createDataFrame([("b", 4, 1), ("b", 5, 2), ("d", 6, 1)], schema).write.parquet(f"{scratch}/later")
+    base, later = (spark.read.schema(schema).parquet(f"{scratch}/{name}") for name in ("base", "later"))
+    newest = newest_of_keys(base, later, ["k"], "batch_id")
+    assert {tuple(r) for r in newest.collect()} == {("a", 1, 0), ("b", 5, 2), ("c", 3, 0), ("d", 6, 1)}
+    assert "BroadcastHashJoin" in newest._jdf.queryExecution().executedPlan().toString()
+    untouched = newest_of_keys(base, empty(spark, schema), ["k"], "batch_id")
+    assert untouched.count() == 3 and "Join" not in untouched._jdf.queryExecution().optimizedPlan().toString()

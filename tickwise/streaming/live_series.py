@@ -17,7 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,7 +26,7 @@ from tickwise.operators.clock import DAY_MS, MINUTE_MS, usable_ticks, with_clock
 from tickwise.operators.scan import chunk_width
 from tickwise.operators.series import AVERAGE_SERIES, CANDLE_SERIES, SERIES_COLUMNS, all_series
 from tickwise.operators.store import DOC_FIELDS
-from tickwise.streaming.state import (folders_from, latest_snapshot, newest_number, read_batches, read_folders, read_generation,
+from tickwise.streaming.state import (folders_from, latest_snapshot, newest_number, newest_of_keys, read_batches, read_folders, read_generation,
                                       write_batch, write_generation, write_once)
 
 HOUR_MS = 60 * MINUTE_MS
@@ -61,18 +61,10 @@ class SeriesSet:
     def is_average(self):
         return F.col("series").isin(list(self.averages))
 
-    def rows(self, clocked: DataFrame) -> DataFrame:
-        """Every window with a counted tick, ended or not."""
+    def rows(self, clocked: DataFrame, ticks: int | None = None, mark: Column | None = None) -> DataFrame:
+        """Every window with a counted tick, ended or not. ``ticks`` and ``mark`` as in ``all_series``."""
         return all_series(clocked, self.grace_ms, stream_time=F.lit(_END_OF_TIME), scale=self.scale,
-                          candle_series=self.candles, average_series=self.averages).withColumn("gone", F.lit(False))
-
-    def touched(self, clocked: DataFrame) -> DataFrame:
-        """The candles that admit one of these ticks."""
-        sizes = F.array(*[F.struct(F.lit(name).alias("series"), F.lit(n * MINUTE_MS).alias("size")) for name, n in self.candles.items()])
-        start = F.col("ts_ms") - F.pmod("ts_ms", F.col("of.size"))
-        in_time = F.coalesce(F.try_add(start, F.col("of.size") + self.grace_ms) > F.col("clock_ms"), F.lit(True))
-        return (clocked.select("ticker", "ts_ms", "clock_ms", F.explode(sizes).alias("of")).where(in_time)
-                .select("of.series", F.col("ticker").alias("tick"), start.alias("ts")).distinct())
+                          candle_series=self.candles, average_series=self.averages, ticks=ticks, mark=mark).withColumn("gone", F.lit(False))
 
 
 def _hour_start(ms):
@@ -138,21 +130,14 @@ def clocked_stretch(spark: SparkSession, root: str, stretch: DataFrame, batch_id
     return with_clock(ticks, chunk_width(ticks.select("offset"), "offset"))
 
 
-def changed_rows(spark: SparkSession, root: str, stretch: DataFrame, batch_id: int, kept: SeriesSet) -> DataFrame:
+def changed_rows(spark: SparkSession, root: str, clocked: DataFrame, stretch: DataFrame, batch_id: int, kept: SeriesSet) -> DataFrame:
     """What a micro-batch writes: changed candles, averages that became final, and ``gone`` for windows that lost all their ticks."""
-    clocked = clocked_stretch(spark, root, stretch, batch_id).persist()
     # A candle is labelled by its start, an average by its end.
     begins = F.col("ts") - F.when(kept.is_average(), 1).otherwise(0)
-    rows = kept.rows(clocked).join(stretch.withColumnRenamed("ticker", "tick"), "tick").where(begins >= F.col("from_ms"))
+    rows = kept.rows(clocked, clocked.count(), F.col("batch_id") == batch_id).join(stretch.withColumnRenamed("ticker", "tick"), "tick").where(begins >= F.col("from_ms"))
     final = kept.is_average() & (F.col("ts") <= F.col("high_ms"))
     due = final & F.coalesce(F.col("ts") > F.col("prior_ms"), F.lit(True))
-    on_time = rows.where("not late")
-    if kept.candles:
-        touched = kept.touched(clocked.where(F.col("batch_id") == batch_id)).withColumn("touched", F.lit(True))
-        on_time = on_time.join(touched, KEY, "left").where(due | F.col("touched"))
-    else:
-        on_time = on_time.where(due)
-    out = on_time.select(*ROW)
+    out = rows.where("not late").where(due | F.col("marked")).select(*ROW)
     closed = read_batches(spark, f"{root}/closed", ROW_SCHEMA).where(F.col("batch_id") < batch_id)
     if kept.averages and not closed.isEmpty():
         out = out.subtract(_newest_rows(closed, "batch_id").select(*ROW))
@@ -172,8 +157,11 @@ def process_batch(batch: DataFrame, batch_id: int, *, root: str, kept: SeriesSet
     ticks = land(batch, batch_id, root, tickers)
     spans = read_batches(spark, f"{root}/state/spans", SPAN_SCHEMA).where(F.col("batch_id") < batch_id)
     stretch = stretches(ticks, tickers, spans, kept.reach_ms).persist()
-    if not stretch.isEmpty():
-        write_batch(changed_rows(spark, root, stretch, batch_id, kept), f"{root}/store", batch_id)
+    # Counted in whole, so that its size is known and joins needn't shuffle the ticks.
+    if stretch.count():
+        clocked = clocked_stretch(spark, root, stretch, batch_id).persist()
+        write_batch(changed_rows(spark, root, clocked, stretch, batch_id, kept), f"{root}/store", batch_id)
+        clocked.unpersist()
     seen = ticks.groupBy("ticker").agg(F.max("offset").alias("last"), F.min("ts_ms").alias("low_ms"), F.max("ts_ms").alias("high_ms"))
     write_batch(seen.select("ticker", "last", "low_ms"), f"{root}/state/spans", batch_id)
     write_generation(tickers.unionByName(seen.drop("low_ms")).groupBy("ticker").agg(F.max("last").alias("last"), F.max("high_ms").alias("high_ms")),
@@ -219,15 +207,18 @@ def _newest_rows(rows: DataFrame, step: str) -> DataFrame:
 
 def latest(spark: SparkSession, root: str, before_batch: int = _END_OF_TIME) -> DataFrame:
     """The last row of each key written before a micro-batch, with its ``step``: the batch, and a half more if written on closing."""
+    def written(lowest: int, below: int) -> DataFrame:
+        folders = [f for f in folders_from(spark, f"{root}/store", "batch_id", lowest) if int(f.rsplit("=", 1)[1]) < below]
+        return read_folders(spark, f"{root}/store", f"{ROW_SCHEMA}, batch_id bigint", folders).withColumn("step", F.col("batch_id").cast("double")).drop("batch_id")
+
     upto = latest_snapshot(spark, f"{root}/compacted", before_batch)
-    schema = f"{ROW_SCHEMA}, batch_id bigint"
-    stored = read_folders(spark, f"{root}/store", schema, folders_from(spark, f"{root}/store", "batch_id", -1 if upto is None else upto + 1))
-    closed = read_batches(spark, f"{root}/closed", ROW_SCHEMA)
-    rows = stored.withColumn("step", F.col("batch_id").cast("double")).unionByName(closed.withColumn("step", F.col("batch_id") + F.lit(0.5))) \
-        .where(F.col("batch_id") < before_batch).drop("batch_id")
-    if upto is not None:
-        rows = rows.where(F.col("step") > upto).unionByName(spark.read.schema(rows.schema).parquet(f"{root}/compacted/upto={upto}"))
-    return _newest_rows(rows, "step")
+    if upto is None:
+        base, later = written(0, min(1, before_batch)), written(1, before_batch)
+    else:
+        base, later = spark.read.schema(f"{ROW_SCHEMA}, step double").parquet(f"{root}/compacted/upto={upto}"), written(upto + 1, before_batch)
+    closed = read_batches(spark, f"{root}/closed", ROW_SCHEMA).where(F.col("batch_id") < before_batch) \
+        .withColumn("step", F.col("batch_id") + F.lit(0.5)).where(F.col("step") > (-1 if upto is None else upto)).drop("batch_id")
+    return newest_of_keys(base, later.unionByName(closed), KEY, "step")
 
 
 def stored(spark: SparkSession, root: str) -> DataFrame:

@@ -18,11 +18,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tickwise.operators.serving import row_id
 from tickwise.operators.store import CANDLE_FIELDS
 from tickwise.streaming import live_series
-from tickwise.streaming.state import not_landed, read_batch, read_batches, write_batch
+from tickwise.streaming.state import folders_from, newest_of_keys, not_landed, read_batch, read_batches, read_folders, write_batch
 
 RECORD_SCHEMA = "offset bigint, key string, value string"
 
-TOPIC_SCHEMA = "topic string, key string, value string"
+TOPIC_SCHEMA = "topic string, key string, value string, batch_id bigint"
 
 ALL_SERIES = live_series.SeriesSet()
 
@@ -91,6 +91,7 @@ def close_series(spark: SparkSession, root: str) -> None:
 
 def newest_records(spark: SparkSession, root: str) -> DataFrame:
     """The newest record of each topic and key that has a value."""
-    newest = F.max_by(F.struct("value"), "batch_id").alias("newest")
-    return (read_batches(spark, f"{root}/topics", TOPIC_SCHEMA).groupBy("topic", "key").agg(newest)
-            .select("topic", "key", "newest.value").where("value is not null"))
+    path = f"{root}/topics"
+    folders = [f for topic in (*ALL_SERIES.candles, *ALL_SERIES.averages) for f in folders_from(spark, f"{path}/topic={topic}", "batch_id", 0)]
+    first, later = (read_folders(spark, path, TOPIC_SCHEMA, [f for f in folders if f.endswith("/batch_id=0") == is_first]) for is_first in (True, False))
+    return newest_of_keys(first, later, ["topic", "key"], "batch_id").select("topic", "key", "value").where("value is not null")

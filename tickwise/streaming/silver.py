@@ -25,11 +25,12 @@ DEAD_LETTER_SCHEMA = "offset bigint, value string, error string"
 def process_batch(batch: DataFrame, batch_id: int, *, root: str) -> None:
     """Land a micro-batch's new records with one write, good ones and dead letters in folders of their own."""
     spark = batch.sparkSession
-    batch = batch.persist()
+    # Only dead letters keep their body.
+    batch = batch.withColumn("value", F.when(F.col("error").isNotNull(), F.col("value"))).persist()
     landed = silver_rows(spark, root).select("offset", "batch_id") \
         .unionByName(read_batches(spark, f"{root}/{REJECTED}", DEAD_LETTER_SCHEMA).select("offset", "batch_id"))
     fresh = not_landed(batch, landed, batch_id).withColumn("rejected", F.col("error").isNotNull())
-    write_batch(fresh.withColumn("value", F.when(F.col("rejected"), F.col("value"))), f"{root}/decoded", batch_id, ["rejected"])
+    write_batch(fresh, f"{root}/decoded", batch_id, ["rejected"])
     batch.unpersist()
 
 

@@ -15,6 +15,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """No rows. The optimizer can tell, so that joins with it cost nothing."""
+    fields = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    return spark.range(0).where(F.lit(False)).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+
+
 def generation_path(root: str, gen: int) -> str:
     return f"{root}/gen={gen}"
 
@@ -22,7 +28,7 @@ def generation_path(root: str, gen: int) -> str:
 def read_generation(spark: SparkSession, root: str, gen: int, schema: StructType | str) -> DataFrame:
     """State as written by micro-batch ``gen``; empty before the first batch, an error if it is missing later."""
     if gen < 0:
-        return spark.createDataFrame([], schema)
+        return empty(spark, schema)
     path = generation_path(root, gen)
     if not path_exists(spark, f"{path}/_SUCCESS"):
         raise FileNotFoundError(f"the state of micro-batch {gen} is missing: {path}")
@@ -63,14 +69,25 @@ def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """Everything written by ``write_batch`` under ``root``, with its ``batch_id``; empty if nothing was."""
     schema = f"{schema}, batch_id bigint"
     if not path_exists(spark, root):
-        return spark.createDataFrame([], schema)
+        return empty(spark, schema)
     return spark.read.schema(schema).parquet(root)
 
 
 def read_batch(spark: SparkSession, root: str, schema: str, batch_id: int) -> DataFrame:
     """What micro-batch ``batch_id`` wrote, from its own folder."""
     path = f"{root}/batch_id={batch_id}"
-    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else empty(spark, schema)
+
+
+def newest_of_keys(base: DataFrame, later: DataFrame, key: list[str], number: str) -> DataFrame:
+    """Per key, the row with the greatest ``number``, all columns kept.
+
+    ``base`` holds one row per key, older than those of ``later``: a snapshot or the first micro-batch, which takes in
+    all that was there at the start. If ``later`` is small, ``base`` isn't shuffled.
+    """
+    rest = [c for c in later.columns if c not in key]
+    newest = later.groupBy(*key).agg(F.max_by(F.struct(*rest), number).alias("_newest")).select(*key, "_newest.*")
+    return base.join(later.select(*key), key, "left_anti").select(*later.columns).unionByName(newest)
 
 
 def not_landed(batch: DataFrame, landed: DataFrame, batch_id: int, number: str = "offset") -> DataFrame:
@@ -106,7 +123,7 @@ def folders_from(spark: SparkSession, root: str, column: str, lowest: int) -> li
 
 def read_folders(spark: SparkSession, root: str, schema: str, folders: list[str]) -> DataFrame:
     """Rows of some of the partition folders under ``root``."""
-    return spark.read.schema(schema).option("basePath", root).parquet(*folders) if folders else spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(*folders) if folders else empty(spark, schema)
 
 
 def _newest(spark: SparkSession, folder: str, prefix: str, below: int) -> int | None:
