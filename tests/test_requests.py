@@ -186,3 +186,14 @@ def test_latest_price_probes_only_requests_whose_newest_key_was_deleted(spark, m
     reqs = spark.createDataFrame([(i, "STATS_1M", tick, T0, 0, 0) for i, tick in enumerate("XYZ")], REQUESTS)
     assert sorted(r.request_id for r in requests.latest_at_request(reqs, writes).collect()) == [0, 1]
     assert [r.request_id for r in probed[0].collect()] == [1]
+
+
+def test_follow_reads_the_changes_once_even_if_some_are_labelled_far_ahead(spark):
+    day = requests.LONG_BAND_MS
+    asked = spark.sql(f"select 1L request_id, 'S' series, 'X' tick, timestamp_millis({9 * day}) requested_at, {9 * day}L requested_ms, {9 * day - 60000}L cutoff_ms")
+    labels = [9 * day - 60001, 9 * day - 60000, 10 * day, 10 * day + 1, 40 * day]
+    feed = spark.createDataFrame([(seq, "S", "X", ts, "insert") for seq, ts in enumerate(labels)], "seq long, series string, tick string, ts long, op string") \
+        .withColumn("written_at", F.timestamp_millis(F.lit(9 * day + 1)))
+    followed = requests.follow(asked, feed)
+    assert sorted(r.seq for r in followed.collect()) == [1, 2, 3, 4]
+    assert followed._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
