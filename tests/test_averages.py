@@ -50,3 +50,13 @@ def test_more_ticks_are_summed_in_more_tasks(spark):
         df = averages.moving_average(clocked, 30, stream_time=high, ticks=ticks)
         assert df.rdd.getNumPartitions() == tasks
         assert {(r.ts, r.price) for r in df.collect()} == expected
+
+
+def test_all_series_split_by_ticks_and_marked(spark):
+    clocked = spark.createDataFrame(clocked_rows(), "offset long, ticker string, price double, ts_ms long, clock_ms long")
+    plain = series.all_series(clocked)
+    split = series.all_series(clocked, ticks=2 * averages.COPIES_PER_TASK, mark=F.col("offset") == 299)
+    assert split.rdd.getNumPartitions() >= 60
+    found = split.collect()
+    assert {tuple(r)[:-1] for r in found} == {tuple(r) for r in plain.collect()}
+    assert sorted(r.series for r in found if r.marked) == ["STATS_1M", "STATS_30M", "STATS_5M", "STATS_60M"]

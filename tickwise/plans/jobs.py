@@ -49,8 +49,8 @@ def rebuild_serving_from_bronze(spark: SparkSession, root: str) -> DataFrame:
     raw = read_table(spark, root, "raw_quotes")
     defs = read_table(spark, root, "series_defs")
     ticks = decode.to_ticks(raw)
-    clocked = with_clock(ticks, chunk_width(raw.select("offset"), "offset"))
-    rows = series_from_clocked(clocked, stream_time=ticks.agg(F.max("ts_ms")).scalar())
+    width = chunk_width(raw.select("offset"), "offset")
+    rows = series_from_clocked(with_clock(ticks, width), stream_time=ticks.agg(F.max("ts_ms")).scalar(), ticks=width.rows)
     path = f"{job_folder(spark, 'rebuild_serving_from_bronze', root)}/table"
     write_routed(serving.routed(rows, defs), path)
     return read_routed(spark, path).drop("date", "kind")
