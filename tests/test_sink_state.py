@@ -5,8 +5,10 @@ import os
 import time
 
 import pytest
+from pyspark.sql import Row
 
 from tests.compare import duckdb_rows, same_rows
+from tickwise.operators import store
 from tickwise.plans import reference_sql, serving
 from tickwise.sources.tables import read_table, stream_table
 from tickwise.streaming import channels, sink
@@ -32,6 +34,44 @@ def test_a_full_state_remembers_whether_the_key_was_present():
     assert sink.relabelled(state, [(6, None, None, None)], kept=2)[1] == [(6, None, None, "delete")]
 
 
+class Stored:
+    """State of one group, counting how often it is reached."""
+
+    def __init__(self):
+        self.rows, self.reached = [], []
+
+    def getListState(self, name, schema):
+        return self
+
+    def get(self):
+        self.reached.append("get")
+        return iter([(ts, seq, doc and Row(**dict(zip(store.DOC_FIELDS, doc))), *rest) for ts, seq, doc, *rest in self.rows])
+
+    def appendList(self, rows):
+        self.reached.append("append")
+        self.rows = [*self.rows, *rows]
+
+    def put(self, rows):
+        self.reached.append("put")
+        self.rows = list(rows)
+
+
+def test_keys_of_a_block_share_one_state():
+    doc = Row(low=1.0, high=2.0, open=1.0, close=2.0, intra_avg=1.5, price=None)
+    stored, labels = Stored(), sink.LabelWrites()
+    labels.init(stored)
+
+    def applied(*writes):
+        rows = [Row(seq=seq, series="S", tick="A", ts=ts, doc=of, written_us=seq) for seq, ts, of in writes]
+        return {(r.ts, r.seq): r.op for r in labels.handleInputRows(("S", "A", 0), iter(rows), None)}
+
+    assert applied(*[(ts + 1, ts, doc) for ts in range(100)]) == {(ts, ts + 1): "insert" for ts in range(100)}
+    assert applied((201, 7, None), (202, 8, doc), (1, 0, doc)) == {(7, 201): "delete", (8, 202): "replace"}
+    assert stored.reached == ["get", "append"] * 2
+    assert applied((150, 7, None)) == {(7, 150): "delete", (7, 201): None}
+    assert stored.reached[4:] == ["get", "put"] and len(stored.rows) == 103
+
+
 def test_channels_follow_the_feed_over_restarts(spark, data_dir, scratch):
     root = os.path.join(data_dir, "sf0.001")
     records, defs = read_table(spark, root, "sink_records"), read_table(spark, root, "series_defs")

@@ -1,11 +1,12 @@
 """The serving sink as a stream: keyed whole-row upserts with a change feed.
 
-Bad writes are dead-lettered with a reason. Good ones go to the state of their
-key, which Spark keeps: it knows the key's last writes, so a copy is recognised
-and every new write labelled insert, replace or delete without a look at
-earlier batches. The labelled writes are appended to a log, which is both the
-change feed, for readers who follow it, and the store: a table is the last write
-of each key.
+Bad writes are dead-lettered with a reason. Good ones go to state that Spark
+keeps: it knows the last writes of each key, so a copy is recognised and every
+new write labelled insert, replace or delete without a look at earlier batches.
+A series' keys of the same ticker and six hours share one state, as reaching a
+state costs far more than a write does. The labelled writes are appended to a
+log, which is both the change feed, for readers who follow it, and the store: a
+table is the last write of each key.
 
 A write that comes after later ones of its key takes its place among them. If
 that changes the label of the next one, that one is appended again; the newest
@@ -18,6 +19,7 @@ snapshot and the log written after it.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 
@@ -33,8 +35,10 @@ DOC = "struct<low:double,high:double,open:double,close:double,intra_avg:double,p
 LOG_SCHEMA = f"seq bigint, series string, tick string, ts bigint, doc {DOC}, written_at timestamp, op string"
 LOG_COLUMNS = ["seq", *store.KEY, "doc", "written_at", "op"]
 # As in the log, with the time in microseconds: the state holds plain values only.
-STATE_SCHEMA = f"seq bigint, doc {DOC}, written_us bigint, op string"
+STATE_SCHEMA = f"ts bigint, seq bigint, doc {DOC}, written_us bigint, op string"
 DEAD_LETTER_SCHEMA = "seq bigint, series string, tick string, ts bigint, error string"
+# Keys whose ts lie in the same span share a state.
+BLOCK_MS = 6 * 60 * 60 * 1000
 # Writes of a key that its state keeps. One that comes after so many later ones changes nothing.
 WRITES_KEPT = 1000
 
@@ -65,18 +69,30 @@ def _values(doc: Row | None) -> tuple | None:
 
 
 class LabelWrites(StatefulProcessor):
-    """Labels the writes of each key by what the key's writes before them left."""
+    """Labels the writes of each key by what the key's writes before them left; a group is a block of one ticker's keys."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.writes = handle.getListState("writes", STATE_SCHEMA)
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        known = [(seq, _values(doc), *rest) for seq, doc, *rest in self.writes.get()] if self.writes.exists() else []
-        state, changed = relabelled(known, [(r.seq, _values(r.doc), r.written_us, None) for r in rows])
-        if changed:
-            self.writes.put(state)
-        for seq, doc, written_us, op in changed:
-            yield Row(**dict(zip(store.KEY, key)), seq=seq, doc=doc and Row(**dict(zip(store.DOC_FIELDS, doc))), written_us=written_us, op=op)
+        known, arrived = defaultdict(list), defaultdict(list)
+        for ts, seq, doc, *rest in self.writes.get():
+            known[ts].append((seq, _values(doc), *rest))
+        for r in rows:
+            arrived[r.ts].append((r.seq, _values(r.doc), r.written_us, None))
+        series, tick, _ = key
+        added, only_added = [], True
+        for ts, writes in arrived.items():
+            state, changed = relabelled(known[ts], writes)
+            only_added &= state == known[ts] + changed
+            known[ts] = state
+            added += [(ts, *write) for write in changed]
+        if added and only_added:
+            self.writes.appendList(added)
+        elif added:
+            self.writes.put([(ts, *write) for ts, state in known.items() for write in state])
+        for ts, seq, doc, written_us, op in added:
+            yield Row(series=series, tick=tick, ts=ts, seq=seq, doc=doc and Row(**dict(zip(store.DOC_FIELDS, doc))), written_us=written_us, op=op)
 
     def close(self) -> None:
         pass
@@ -118,7 +134,8 @@ def start(records: DataFrame, series_defs: DataFrame, root: str, checkpoint: str
     """Start applying a stream of keyed writes to the serving store under ``root``."""
     checked = store.with_validity(records, series_defs)
     good = checked.where("error is null").select("seq", *store.KEY, "doc", F.unix_micros("written_at").alias("written_us"))
-    labelled = good.groupBy(*store.KEY).transformWithState(LabelWrites(), f"series string, tick string, ts bigint, {STATE_SCHEMA}", "Append", "None") \
+    blocks = good.withColumn("block", F.floor(F.col("ts") / BLOCK_MS)).groupBy("series", "tick", "block")
+    labelled = blocks.transformWithState(LabelWrites(), f"series string, tick string, {STATE_SCHEMA}", "Append", "None") \
         .withColumn("written_at", F.timestamp_micros("written_us")).select(*LOG_COLUMNS)
     both = labelled.unionByName(checked.where("error is not null").select("seq", *store.KEY, "error"), allowMissingColumns=True)
     writer = both.writeStream.foreachBatch(partial(process_batch, root=root, compact_every=compact_every)).option("checkpointLocation", checkpoint)
