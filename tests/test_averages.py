@@ -7,6 +7,8 @@ from pytest import approx
 from pyspark.sql import functions as F
 
 from tickwise.operators import averages, series, signals
+from tickwise.streaming import averages as live_averages
+from tickwise.streaming import live_series
 
 SIZES = {"MOVING_5M_AVG": 5, "MOVING_15M_AVG": 15, "MOVING_30M_AVG": 30}
 
@@ -60,3 +62,13 @@ def test_all_series_split_by_ticks_and_marked(spark):
     found = split.collect()
     assert {tuple(r)[:-1] for r in found} == {tuple(r) for r in plain.collect()}
     assert sorted(r.series for r in found if r.marked) == ["STATS_1M", "STATS_30M", "STATS_5M", "STATS_60M"]
+
+
+def test_closing_sizes_tasks_by_the_ticks_it_reads(spark, scratch, monkeypatch):
+    rows = [(1, "QUIET", 2.0, 60_000), (2, "QUIET", 4.0, 90_000), (3, "BUSY", 5.0, 7_200_000)]
+    kept, sized, all_rows = live_averages.of_size(5), [], live_series.SeriesSet.rows
+    live_series.process_batch(spark.createDataFrame(rows, "offset long, ticker string, price double, ts_ms long"), 0, root=scratch, kept=kept)
+    monkeypatch.setattr(live_series.SeriesSet, "rows", lambda self, clocked, ticks=None, mark=None: sized.append(ticks) or all_rows(self, clocked, ticks, mark))
+    live_series.close(spark, scratch, kept)
+    assert sized == [2]
+    assert {(r.tick, r.ts, r.price) for r in live_series.stored(spark, scratch).collect()} == {("QUIET", e * 60_000, 3.0) for e in range(2, 7)}

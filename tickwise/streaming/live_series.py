@@ -194,10 +194,12 @@ def close(spark: SparkSession, root: str, kept: SeriesSet) -> int | None:
     quiet = tickers.where(F.col("high_ms") < now).select("ticker", F.col("high_ms").alias("prior_ms"), F.lit(None).cast("long").alias("low_ms"),
                                                          _hour_start(F.col("high_ms")).alias("from_ms"))
     if now is not None and not quiet.isEmpty():
-        rows = kept.rows(clocked_stretch(spark, root, quiet, batch_id)).where(kept.is_average() & (F.col("ts") <= now))
+        clocked = clocked_stretch(spark, root, quiet, batch_id).persist()
+        rows = kept.rows(clocked, clocked.count()).where(kept.is_average() & (F.col("ts") <= now))
         rows = rows.join(quiet.select(F.col("ticker").alias("tick"), "prior_ms"), "tick").where(F.col("ts") > F.col("prior_ms")).select(*ROW)
         earlier = _newest_rows(read_batches(spark, f"{root}/closed", ROW_SCHEMA).where(F.col("batch_id") < batch_id), "batch_id")
         write_once(rows.subtract(earlier.select(*ROW)), f"{root}/closed", batch_id)
+        clocked.unpersist()
     return batch_id
 
 
