@@ -171,6 +171,11 @@ def test_requests_copied_into_bands_are_not_broadcast(spark):
         assert not [line for line in plan(df).splitlines() if "BroadcastHashJoin" in line and "_band" in line]
 
 
+def test_small_requests_with_many_changes_are_followed_in_many_tasks(spark):
+    writes, reqs = random_writes_and_requests(3)
+    assert requests.follow(spark.createDataFrame(reqs, REQUESTS), spark.createDataFrame(writes, WRITES)).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_latest_price_looks_behind_deleted_keys(spark):
     writes, reqs = random_writes_and_requests(2)
     got = requests.latest_at_request(spark.createDataFrame(reqs, REQUESTS), spark.createDataFrame(writes, WRITES)).collect()
