@@ -6,6 +6,7 @@ import time
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql.types import StructType
 
 from tests.compare import duckdb_rows, same_rows
 from tickwise.operators import store
@@ -72,6 +73,18 @@ def test_keys_of_a_block_share_one_state():
     assert stored.reached[4:] == ["get", "put"] and len(stored.rows) == 103
 
 
+def test_state_holds_plain_values_and_documents_come_back_exactly(spark, scratch):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    # Made-up documents with numbers at the edges of a double, and one without any.
+    docs = [(0.1 + 0.2, -0.0, 5e-324, 1.7976931348623157e308, float("inf"), None), (1e-7, 123456789.12345678, float("nan"), 1 / 3, 1e23, -1e16), (None,) * 6]
+    rows = [(seq, 1, "STATS_1M", "A", seq, doc, None) for seq, doc in enumerate(docs)]
+    spark.createDataFrame(rows, read_table(spark, root, "sink_records").schema).write.parquet(f"{scratch}/sink_records.parquet")
+    sink.start(stream_table(spark, scratch, "sink_records"), read_table(spark, root, "series_defs"), f"{scratch}/s", f"{scratch}/s/ck").awaitTermination()
+    got = sink.tables(spark, f"{scratch}/s").orderBy("ts").select(*store.DOC_FIELDS).collect()
+    assert [repr(tuple(r)) for r in got] == [repr(doc) for doc in docs]
+    assert not any(hasattr(field.dataType, "fields") for field in StructType.fromDDL(sink.STATE_SCHEMA))
+
+
 def test_channels_follow_the_feed_over_restarts(spark, data_dir, scratch):
     root = os.path.join(data_dir, "sf0.001")
     records, defs = read_table(spark, root, "sink_records"), read_table(spark, root, "series_defs")

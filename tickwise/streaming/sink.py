@@ -34,8 +34,9 @@ from tickwise.streaming.state import latest_snapshot, read_batches, write_once
 DOC = "struct<low:double,high:double,open:double,close:double,intra_avg:double,price:double>"
 LOG_SCHEMA = f"seq bigint, series string, tick string, ts bigint, doc {DOC}, written_at timestamp, op string"
 LOG_COLUMNS = ["seq", *store.KEY, "doc", "written_at", "op"]
-# As in the log, with the time in microseconds: the state holds plain values only.
-STATE_SCHEMA = f"ts bigint, seq bigint, doc {DOC}, written_us bigint, op string"
+# As in the log, with the time in microseconds and the document as JSON: labelling needn't look into documents, and a state
+# takes plain values much faster than nested ones.
+STATE_SCHEMA = "ts bigint, seq bigint, doc string, written_us bigint, op string"
 DEAD_LETTER_SCHEMA = "seq bigint, series string, tick string, ts bigint, error string"
 # Keys whose ts lie in the same span share a state.
 BLOCK_MS = 6 * 60 * 60 * 1000
@@ -64,8 +65,7 @@ def relabelled(known: list[tuple], arrived: list[tuple], kept: int = WRITES_KEPT
     return writes[-kept:], changed
 
 
-def _values(doc: Row | None) -> tuple | None:
-    return None if doc is None else tuple(doc[field] for field in store.DOC_FIELDS)
+Labelled = Row("series", "tick", "ts", "seq", "doc", "written_us", "op")
 
 
 class LabelWrites(StatefulProcessor):
@@ -76,10 +76,10 @@ class LabelWrites(StatefulProcessor):
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
         known, arrived = defaultdict(list), defaultdict(list)
-        for ts, seq, doc, *rest in self.writes.get():
-            known[ts].append((seq, _values(doc), *rest))
+        for ts, *write in self.writes.get():
+            known[ts].append(tuple(write))
         for r in rows:
-            arrived[r.ts].append((r.seq, _values(r.doc), r.written_us, None))
+            arrived[r.ts].append((r.seq, r.doc, r.written_us, None))
         series, tick, _ = key
         added, only_added = [], True
         for ts, writes in arrived.items():
@@ -91,8 +91,8 @@ class LabelWrites(StatefulProcessor):
             self.writes.appendList(added)
         elif added:
             self.writes.put([(ts, *write) for ts, state in known.items() for write in state])
-        for ts, seq, doc, written_us, op in added:
-            yield Row(series=series, tick=tick, ts=ts, seq=seq, doc=doc and Row(**dict(zip(store.DOC_FIELDS, doc))), written_us=written_us, op=op)
+        for write in added:
+            yield Labelled(series, tick, *write)
 
     def close(self) -> None:
         pass
@@ -133,10 +133,10 @@ def start(records: DataFrame, series_defs: DataFrame, root: str, checkpoint: str
           available_now: bool = True, compact_every: int | None = 100) -> StreamingQuery:
     """Start applying a stream of keyed writes to the serving store under ``root``."""
     checked = store.with_validity(records, series_defs)
-    good = checked.where("error is null").select("seq", *store.KEY, "doc", F.unix_micros("written_at").alias("written_us"))
+    good = checked.where("error is null").select("seq", *store.KEY, F.to_json("doc").alias("doc"), F.unix_micros("written_at").alias("written_us"))
     blocks = good.withColumn("block", F.floor(F.col("ts") / BLOCK_MS)).groupBy("series", "tick", "block")
     labelled = blocks.transformWithState(LabelWrites(), f"series string, tick string, {STATE_SCHEMA}", "Append", "None") \
-        .withColumn("written_at", F.timestamp_micros("written_us")).select(*LOG_COLUMNS)
+        .withColumn("doc", F.from_json("doc", DOC)).withColumn("written_at", F.timestamp_micros("written_us")).select(*LOG_COLUMNS)
     both = labelled.unionByName(checked.where("error is not null").select("seq", *store.KEY, "error"), allowMissingColumns=True)
     writer = both.writeStream.foreachBatch(partial(process_batch, root=root, compact_every=compact_every)).option("checkpointLocation", checkpoint)
     if available_now:
