@@ -71,7 +71,8 @@ def test_stream_lands_rounds_as_they_fall_due(spark, scratch):
             assert query.exception() is None, query.exception()
             if os.path.exists(f"{scratch}/bronze") and any(
                     n.endswith(".parquet") for n in os.listdir(f"{scratch}/bronze")):
-                if spark.read.parquet(f"{scratch}/bronze").select("offset").distinct().count() >= 4:
+                # Files that the stream hasn't committed yet have no schema to infer.
+                if spark.read.schema("offset long").parquet(f"{scratch}/bronze").select("offset").distinct().count() >= 4:
                     break
     finally:
         query.stop()
